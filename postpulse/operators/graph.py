@@ -1,9 +1,10 @@
 """Iterative graph algorithms on DataFrames: connected components, PageRank.
 
-Each round is a join and an aggregation over edge and vertex tables. Lineage is
-cut with ``checkpoint()`` into the session's shared checkpoint folder, so a lost
-executor recomputes at most the rounds since the last checkpoint and plans stay
-small however many rounds run.
+Each round is a join and an aggregation over edge and vertex tables. Every
+round's result is written with a reliable ``checkpoint()`` into the session's
+shared checkpoint folder: the next round reads it twice (as the join side and as
+the previous state), so without the cut the plan would double every round, and
+a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -11,16 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 3
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    """Checkpoint every few rounds (reliable, into spark.checkpoint.dir)."""
-    if round_no % CHECKPOINT_EVERY == 0:
-        return df.checkpoint(eager=True)
-    return df
-
-
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Components of an undirected graph given as ``src``, ``dst`` string columns.
 
@@ -36,7 +27,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         F.least(F.min("dst"), F.first("src")).alias("component")
     )
     labels = labels.checkpoint(eager=True)
-    for r in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offered = both.join(labels, both.src == labels.node).select(
             F.col("dst").alias("node"), F.col("component").alias("offer")
         )
@@ -46,9 +37,66 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
             (F.col("offer") < F.col("component")).alias("_changed"),
         )
-        nxt = nxt.checkpoint(eager=True) if r % CHECKPOINT_EVERY == 0 else nxt.cache()
+        nxt = nxt.checkpoint(eager=True)
         changed = nxt.filter(F.col("_changed")).limit(1).count()
         labels = nxt.select("node", "component")
         if changed == 0:
             break
     return labels
+
+
+def pagerank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-10,
+    max_rounds: int = 300,
+) -> DataFrame:
+    """PageRank with weighted edges and dangling nodes.
+
+    ``nodes``: one row per ``node``; ``edges``: ``src``, ``dst``, ``weight``.
+    The fixed point of rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v) / W(u)
+    + sum of dangling ranks / N), with ranks summing to 1. Each round is one
+    join and one aggregation; the dangling mass and the change between rounds
+    come back to the driver as two numbers.
+    Returns ``node``, ``rank``, ``out_weight``, ``in_weight``.
+    """
+    n = nodes.count()
+    if n == 0:
+        return nodes.select(
+            "node", F.lit(0.0).alias("rank"), F.lit(0).cast("long").alias("out_weight"),
+            F.lit(0).cast("long").alias("in_weight"),
+        )
+    out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
+    in_w = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("in_weight"))
+    base = (
+        nodes.join(out_w, "node", "left").join(in_w, "node", "left")
+        .select("node", F.coalesce("out_weight", F.lit(0)).cast("long").alias("out_weight"),
+                F.coalesce("in_weight", F.lit(0)).cast("long").alias("in_weight"))
+    ).checkpoint(eager=True)
+    share = (
+        edges.join(base.select(F.col("node").alias("src"), "out_weight"), "src")
+        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
+    ).checkpoint(eager=True)
+    ranks = base.select("node", "out_weight", F.lit(1.0 / n).alias("rank"))
+    ranks = ranks.checkpoint(eager=True)
+    dangling = ranks.filter(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
+    for _ in range(max_rounds):
+        contrib = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
+            F.col("dst").alias("node")
+        ).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
+        nxt = ranks.join(contrib, "node", "left").select(
+            "node", "out_weight",
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
+            F.col("rank").alias("_prev"),
+        )
+        nxt = nxt.checkpoint(eager=True)
+        stats = nxt.agg(
+            F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
+            F.sum(F.when(F.col("out_weight") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
+        ).first()
+        ranks = nxt.select("node", "out_weight", "rank")
+        dangling = stats["dangling"] or 0.0
+        if stats["delta"] < tol:
+            break
+    return ranks.join(base.select("node", "in_weight"), "node").select("node", "rank", "out_weight", "in_weight")
