@@ -20,35 +20,38 @@ from postpulse.functions.labels import NEGATIVE_AT, POSITIVE_AT, sentiment_label
 from postpulse.functions.text import outer_trim_token, whitespace_tokens
 from postpulse.functions.time import utc_hour
 from postpulse.operators.joins import join_side_table
-from postpulse.operators.posts import current_authors, kept_posts
+from postpulse.operators.posts import KEPT_KEY_COLUMNS, current_authors, kept_posts, with_score_column
 
-SCORE = F.col("sentiment_score")
+
+def score_col() -> Column:
+    """The sentiment score column."""
+    return F.col("sentiment_score")
 
 
 def score_stats() -> list[Column]:
     """scored and mean_score over non-null scores."""
-    return [F.count(SCORE).alias("scored"), F.avg(SCORE).alias("mean_score")]
+    return [F.count(score_col()).alias("scored"), F.avg(score_col()).alias("mean_score")]
 
 
 def label_counts() -> list[Column]:
     """Counts of positive, neutral and negative scores; null scores count in none."""
     return [
-        F.count_if(SCORE >= POSITIVE_AT).alias("positive"),
-        F.count_if((SCORE > NEGATIVE_AT) & (SCORE < POSITIVE_AT)).alias("neutral"),
-        F.count_if(SCORE <= NEGATIVE_AT).alias("negative"),
+        F.count_if(score_col() >= POSITIVE_AT).alias("positive"),
+        F.count_if((score_col() > NEGATIVE_AT) & (score_col() < POSITIVE_AT)).alias("neutral"),
+        F.count_if(score_col() <= NEGATIVE_AT).alias("negative"),
     ]
 
 
 def labelled(posts: DataFrame) -> DataFrame:
     """Each row's post_id, event_date, score and label (every row, repeats kept)."""
     return posts.select(
-        "post_id", "event_date", "sentiment_score", sentiment_label(SCORE).alias("label")
+        "post_id", "event_date", "sentiment_score", sentiment_label(score_col()).alias("label")
     )
 
 
 def sentiment_daily(posts: DataFrame) -> DataFrame:
     """Per event_date: posts, scored, mean score and label counts of kept rows."""
-    kept = kept_posts(posts.select("post_id", "event_date", "created_at", *_ORDER_COUNTERS, "sentiment_score"))
+    kept = _kept(posts)
     return kept.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("posts"), *score_stats(), *label_counts()
     )
@@ -57,7 +60,7 @@ def sentiment_daily(posts: DataFrame) -> DataFrame:
 def sentiment_hourly(posts: DataFrame) -> DataFrame:
     """Per UTC hour of creation: posts, scored, mean score and label counts.
     Rows without a creation time are skipped."""
-    kept = kept_posts(posts.select("post_id", "event_date", "created_at", *_ORDER_COUNTERS, "sentiment_score"))
+    kept = _kept(posts)
     return (
         kept.filter(F.col("created_at").isNotNull())
         .groupBy(utc_hour("created_at").alias("hour_start"))
@@ -69,10 +72,10 @@ _ORDER_COUNTERS = ["favourites_count", "reblogs_count", "replies_count", "quotes
 
 
 def _kept(posts: DataFrame, *cols: str) -> DataFrame:
-    """Kept rows projected to the ordering columns plus ``cols`` (column pruning)."""
-    need = ["post_id", "event_date", "created_at", *_ORDER_COUNTERS, "sentiment_score"]
-    need += [c for c in cols if c not in need]
-    return kept_posts(posts.select(*need))
+    """Kept rows of the small key and tie-break columns plus ``cols``: large
+    columns (text, tags) are read only by the reports that use them."""
+    need = list(KEPT_KEY_COLUMNS) + [c for c in cols if c not in KEPT_KEY_COLUMNS]
+    return kept_posts(with_score_column(posts).select(*need))
 
 
 def post_tags(kept: DataFrame) -> DataFrame:
@@ -113,7 +116,7 @@ def trending_tags_daily(posts: DataFrame, k: int = 10) -> DataFrame:
     per_day = (
         post_tags(_kept(posts, "tags"))
         .groupBy("event_date", "tag_name")
-        .agg(F.count(F.lit(1)).alias("posts"), F.avg(SCORE).alias("mean_score"))
+        .agg(F.count(F.lit(1)).alias("posts"), F.avg(score_col()).alias("mean_score"))
     )
     w = Window.partitionBy("event_date").orderBy(F.desc("posts"), F.asc("tag_name"))
     return (
@@ -201,7 +204,7 @@ def bot_vs_human_daily(posts: DataFrame) -> DataFrame:
 def client_app_daily(posts: DataFrame) -> DataFrame:
     """Per day and client application: kept posts, share of the day, mean score."""
     per_app = _kept(posts, "application_name").groupBy("event_date", "application_name").agg(
-        F.count(F.lit(1)).alias("posts"), F.avg(SCORE).alias("mean_score")
+        F.count(F.lit(1)).alias("posts"), F.avg(score_col()).alias("mean_score")
     )
     day_total = F.sum("posts").over(Window.partitionBy("event_date"))
     return per_app.select(

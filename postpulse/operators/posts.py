@@ -20,6 +20,14 @@ KEPT_ORDER = [
     "event_date", "created_at", "favourites_count", "reblogs_count",
     "replies_count", "quotes_count", "sentiment_score",
 ]
+# Remaining ties go to the greatest of these small columns, in this order, so
+# every report over kept rows picks the same copy whatever else it projects.
+TIE_BREAK = [
+    "author_id", "author_acct", "author_name", "author_followers_count",
+    "author_following_count", "author_statuses_count", "is_bot",
+    "application_name", "visibility", "language",
+]
+KEPT_KEY_COLUMNS = ["post_id", *KEPT_ORDER, *TIE_BREAK]
 
 
 def with_score_column(posts: DataFrame) -> DataFrame:
@@ -33,18 +41,21 @@ def kept_posts(posts: DataFrame) -> DataFrame:
     """One row per non-null post_id: the copy greatest in (event_date, created_at,
     favourites, reblogs, replies, quotes), then greatest score, nulls lowest.
 
-    Remaining ties go to the greatest whole row, so the choice is deterministic
-    and a merge of the same input is idempotent. Rows with a null post_id are
-    not posts of the table and are left out.
+    Remaining ties go to the greatest of ``TIE_BREAK`` and then of the other
+    columns, so the choice is deterministic and a merge of the same input is
+    idempotent. Rows with a null post_id are not posts of the table and are
+    left out.
     """
     posts = with_score_column(posts)
-    rest = [c for c in posts.columns if c not in KEPT_ORDER and c != "post_id"]
-    ordered = F.struct(*[F.col(c) for c in KEPT_ORDER + rest])
+    ties = [c for c in TIE_BREAK if c in posts.columns]
+    rest = [c for c in posts.columns if c not in KEPT_ORDER and c not in ties and c != "post_id"]
+    fields = KEPT_ORDER + ties + rest
+    ordered = F.struct(*[F.col(c) for c in fields])
     return (
         posts.filter(F.col("post_id").isNotNull())
         .groupBy("post_id")
         .agg(F.max(ordered).alias("_k"))
-        .select("post_id", *[F.col(f"_k.{c}").alias(c) for c in KEPT_ORDER + rest])
+        .select("post_id", *[F.col(f"_k.{c}").alias(c) for c in fields])
         .select(*posts.columns)
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schemas
 from postpulse.operators import bronze, posts, sentiment, silver
-from postpulse.operators.analytics import SCORE
+from postpulse.operators.analytics import score_col
 from postpulse.sources.tables import read_layer
 
 
@@ -117,7 +117,7 @@ def hourly_sentiment_agg(scored_stream: DataFrame) -> DataFrame:
     return (
         scored_stream.filter(F.col("created_at").isNotNull())
         .groupBy(F.window("created_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("posts"), F.count(SCORE).alias("scored"), F.avg(SCORE).alias("mean_score"))
+        .agg(F.count(F.lit(1)).alias("posts"), F.count(score_col()).alias("scored"), F.avg(score_col()).alias("mean_score"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "posts", "scored", "mean_score")
     )
