@@ -1,4 +1,4 @@
-"""Lexicon-based sentiment scoring as Spark SQL expressions.
+"""Lexicon-based sentiment scoring as Spark jobs.
 
 The scorer follows the published rule-based method of Hutto and Gilbert
 ("VADER: A Parsimonious Rule-based Model for Sentiment Analysis of Social Media
@@ -6,29 +6,33 @@ Text", ICWSM 2014): word valences from a lexicon, adjusted by degree words,
 negations, capitals, a contrastive conjunction and exclamation marks, summed and
 normalised into [-1, 1].
 
-The lexicon is reference data of checked, bounded size. It is shipped to the
-tasks as two map literals (token -> kind, token -> valence), so scoring is a
-narrow per-row projection: post text is never shuffled, and equal texts get
-equal scores by construction. A lexicon above the size bound is joined instead
-(``score_texts_by_join``).
+Plan, per distinct text (rows are keyed by a SHA-256 digest of their text, so a
+text repeated across many posts is scored once and a hot text never lands
+whole in one task):
+
+1. deduplicate texts by digest (map-side combined);
+2. explode each text into positioned tokens and hash-join them with the
+   lexicon (broadcast when a count proves it small, shuffled otherwise);
+3. regroup the looked-up tokens by digest, sort by position, and apply the
+   rules in one left-to-right ``aggregate`` pass that carries the three
+   previous tokens, so the cost is linear in the text's length;
+4. join the scores back to the rows by digest (AQE splits a skewed digest).
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import outer_trim_token, whitespace_tokens
-
-# Lexicons up to this many entries travel inside the plan as map literals.
-MAP_LIMIT = 200_000
+from postpulse.operators.joins import join_side_table
 
 WORD, EMOTICON = "word", "emoticon"
 BOOSTER, DAMPENER, NEGATION, CONTRAST = "booster", "dampener", "negation", "contrast"
+TEXT_KEY = "_text_key"
+ENTRY_TYPE = "struct<pos:int,raw:string,kind:string,valence:double,caps:boolean>"
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class RuleParams:
     caps_boost: float = 0.733          # added to the magnitude of an all-caps word
     decay: tuple = (1.0, 0.95, 0.9)    # degree-word effect at distance 1, 2, 3
     before_contrast: float = 0.5       # factor for words before the contrast word
+    after_contrast: float = 1.5        # factor after it, unless the lexicon gives one
     exclamation_weight: float = 0.292  # per '!' (at most ``max_exclamations``)
     max_exclamations: int = 4
     question_weight: float = 0.18      # per '?' when there are 2 or 3
@@ -45,130 +50,141 @@ class RuleParams:
     alpha: float = 15.0                # normalisation: s / sqrt(s^2 + alpha)
 
 
-@dataclass(frozen=True)
-class Lexicon:
-    """A valence lexicon held as two map literals (token -> kind, token -> valence).
-
-    Each map is one JSON string literal parsed by ``from_json``; the optimizer
-    folds it into a single constant, so the plan carries the lexicon once.
-    """
+def text_key(text: Column) -> Column:
+    """The digest that identifies a text."""
+    return F.sha2(F.coalesce(text, F.lit("")), 256)
 
-    kinds_json: str
-    valences_json: str
-
-    @property
-    def kinds(self) -> Column:
-        return F.from_json(F.lit(self.kinds_json), "map<string,string>")
-
-    @property
-    def valences(self) -> Column:
-        return F.from_json(F.lit(self.valences_json), "map<string,double>")
-
-    @staticmethod
-    def from_table(lexicon: DataFrame, limit: int = MAP_LIMIT) -> "Lexicon":
-        """Builds the maps from a (token, kind, valence) table of at most ``limit`` rows."""
-        rows = lexicon.select("token", "kind", "valence").filter(F.col("token").isNotNull())
-        small = rows.limit(limit + 1).toPandas()
-        if len(small) > limit:
-            raise ValueError(f"lexicon has more than {limit} entries; use score_texts_by_join")
-        return Lexicon.from_pandas(small)
-
-    @staticmethod
-    def from_pandas(pdf: pd.DataFrame) -> "Lexicon":
-        kinds = {str(t): str(k) for t, k in zip(pdf["token"], pdf["kind"])}
-        vals = {str(t): float(v) for t, v in zip(pdf["token"], pdf["valence"])}
-        return Lexicon(json.dumps(kinds), json.dumps(vals))
-
-
-def _lookup(kinds: Column, valences: Column, raw: Column) -> Column:
-    """One token -> struct(raw, kind, valence, caps). Emoticons match exactly;
-    other tokens match after trimming outer punctuation and lower-casing."""
-    raw_kind = F.try_element_at(kinds, raw)
-    is_emo = raw_kind == F.lit(EMOTICON)
-    norm = F.lower(outer_trim_token(raw))
-    norm_kind = F.try_element_at(kinds, norm)
-    kind = F.when(is_emo, F.lit(EMOTICON)).when(norm_kind != F.lit(EMOTICON), norm_kind)
-    valence = F.when(is_emo, F.try_element_at(valences, raw)).otherwise(
-        F.try_element_at(valences, norm)
-    )
-    caps = (raw == F.upper(raw)) & (raw != F.lower(raw))
-    return F.struct(
-        raw.alias("raw"), kind.alias("kind"),
-        F.when(kind.isNotNull(), valence).alias("valence"), caps.alias("caps"),
-    )
 
+def _count_char(text: Column, ch: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
-def with_token_entries(df: DataFrame, text: Column, lex: Lexicon, out: str = "_entries") -> DataFrame:
-    """Adds column ``out``: the text's white-space tokens, each looked up in the lexicon.
 
-    The maps are placed in a projection of their own and referenced by name,
-    so the lookup expression is built once per token, not once per use.
+def token_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Distinct texts (``_text_key``, ``text``) -> ``_text_key`` and
+    ``entries``: the text's tokens in order, each with its lexicon kind and
+    valence. Emoticons match the token exactly; other kinds match it after
+    trimming outer punctuation and lower-casing. Texts without tokens give no row.
     """
-    staged = df.withColumn("_lex_k", lex.kinds).withColumn("_lex_v", lex.valences).withColumn(
-        "_tokens", whitespace_tokens(text)
+    lex = lexicon.select("token", "kind", "valence").filter(F.col("token").isNotNull())
+    emoticons = lex.filter(F.col("kind") == EMOTICON).select(
+        F.col("token").alias("raw"), F.col("valence").alias("_emo_valence")
     )
-    kinds, valences = F.col("_lex_k"), F.col("_lex_v")
-    return staged.withColumn(
-        out, F.transform(F.col("_tokens"), lambda t: _lookup(kinds, valences, t))
-    ).drop("_lex_k", "_lex_v", "_tokens")
-
-
-def lexicon_score(entries: Column, alpha: float = 15.0) -> Column:
-    """struct(matched, score): word and emoticon valences summed, then
-    s / sqrt(s^2 + alpha) rounded to 4 places; 0.0 when nothing matches."""
-    hits = F.filter(entries, lambda e: e["kind"].isin(WORD, EMOTICON))
-    s = F.aggregate(hits, F.lit(0.0), lambda acc, e: acc + e["valence"])
-    score = F.when(F.size(hits) > 0, F.round(s / F.sqrt(s * s + F.lit(alpha)), 4)).otherwise(F.lit(0.0))
-    return F.struct(F.size(hits).alias("matched"), score.alias("score"))
-
+    others = lex.filter(F.col("kind") != EMOTICON).select(
+        F.col("token").alias("norm"), F.col("kind").alias("_kind"), F.col("valence").alias("_valence")
+    )
+    tokens = texts.select(TEXT_KEY, F.posexplode(whitespace_tokens("text")).alias("pos", "raw")).withColumn(
+        "norm", F.lower(outer_trim_token(F.col("raw")))
+    )
+    looked = join_side_table(join_side_table(tokens, emoticons, "raw", "left"), others, "norm", "left")
+    is_emo = F.col("_emo_valence").isNotNull()
+    kind = F.when(is_emo, F.lit(EMOTICON)).otherwise(F.col("_kind"))
+    valence = F.when(is_emo, F.col("_emo_valence")).otherwise(F.col("_valence"))
+    caps = (F.col("raw") == F.upper("raw")) & (F.col("raw") != F.lower("raw"))
+    entry = F.struct(
+        F.col("pos").cast("int").alias("pos"), F.col("raw"), kind.alias("kind"),
+        valence.alias("valence"), caps.alias("caps"),
+    )
+    return looked.groupBy(TEXT_KEY).agg(F.array_sort(F.collect_list(entry)).alias("entries"))
 
-def _count_char(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
+def _rule_pass(entries: Column, text: Column, p: RuleParams) -> Column:
+    """The compound score from ordered entries in one left-to-right pass.
 
-def compound_score(text: Column, entries: Column, p: RuleParams = RuleParams()) -> Column:
-    """The rule-based compound score in [-1, 1] of a text and its looked-up
-    tokens (``with_token_entries``); blank text scores 0.0."""
-    n = F.size(entries)
-    n_caps = F.size(F.filter(entries, lambda e: e["caps"]))
-    mixed_case = (n_caps > 0) & (n_caps < n)
-    contrast_at = F.array_position(F.transform(entries, lambda e: e["kind"] == F.lit(CONTRAST)), True)
-    after_contrast = F.coalesce(
-        F.try_element_at(entries, F.greatest(contrast_at.cast("int"), F.lit(1)))["valence"], F.lit(1.5)
+    The accumulator keeps the three previous tokens, whether the first
+    contrast word was passed, and the summed word valences before and after it,
+    split into a part without and a part with the capitals boost; whether the
+    boost applies (mixed-case text) is known only at the end, and every rule is
+    linear in it, so the two parts are combined in the final step.
+    """
+    null_entry = F.lit(None).cast(ENTRY_TYPE)
+    init = F.struct(
+        null_entry.alias("p1"), null_entry.alias("p2"), null_entry.alias("p3"),
+        F.lit(False).alias("after"), F.lit(p.after_contrast).alias("cw"),
+        F.lit(0.0).alias("ab"), F.lit(0.0).alias("bb"), F.lit(0.0).alias("aa"), F.lit(0.0).alias("ba"),
+        F.lit(0).alias("n"), F.lit(0).alias("ncaps"),
     )
 
-    def word_valence(e: Column, i: Column) -> Column:
+    def step(acc: Column, e: Column) -> Column:
         is_word = e["kind"].isin(WORD, EMOTICON)
         v0 = F.coalesce(e["valence"], F.lit(0.0))
         sign = F.when(v0 < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
-        v = v0 + F.when(e["caps"] & mixed_case & (v0 != 0), sign * p.caps_boost).otherwise(0.0)
-        for dist in (1, 2, 3):
-            prev = F.get(entries, i - dist)
-            degree = prev["kind"].isin(BOOSTER, DAMPENER)
-            scalar = F.coalesce(prev["valence"], F.lit(0.0)) * sign + F.when(
-                prev["caps"] & mixed_case, sign * p.caps_boost
-            ).otherwise(0.0)
-            v = v + F.when(degree & (i >= dist), scalar * p.decay[dist - 1]).otherwise(0.0)
-        for dist in (1, 2, 3):
-            prev = F.get(entries, i - dist)
-            v = v * F.when((i >= dist) & (prev["kind"] == F.lit(NEGATION)), prev["valence"]).otherwise(1.0)
-        factor = (
-            F.when(contrast_at == 0, F.lit(1.0))
-            .when(i < contrast_at - 1, F.lit(p.before_contrast))
-            .when(i > contrast_at - 1, after_contrast)
-            .otherwise(F.lit(1.0))
+        a = v0
+        b = F.when(e["caps"] & (v0 != 0), sign * p.caps_boost).otherwise(F.lit(0.0))
+        mult = F.lit(1.0)
+        for d, prev in enumerate((acc["p1"], acc["p2"], acc["p3"])):
+            degree = F.coalesce(prev["kind"].isin(BOOSTER, DAMPENER), F.lit(False))
+            a = a + F.when(degree, prev["valence"] * sign * p.decay[d]).otherwise(0.0)
+            b = b + F.when(degree & prev["caps"], sign * p.caps_boost * p.decay[d]).otherwise(0.0)
+            negation = F.coalesce(prev["kind"] == F.lit(NEGATION), F.lit(False))
+            mult = mult * F.when(negation, prev["valence"]).otherwise(1.0)
+        a = F.when(is_word, a * mult).otherwise(0.0)
+        b = F.when(is_word, b * mult).otherwise(0.0)
+        is_contrast = F.coalesce(e["kind"] == F.lit(CONTRAST), F.lit(False))
+        first_contrast = is_contrast & ~acc["after"]
+        return F.struct(
+            e.alias("p1"), acc["p1"].alias("p2"), acc["p2"].alias("p3"),
+            (acc["after"] | is_contrast).alias("after"),
+            F.when(first_contrast, F.coalesce(e["valence"], F.lit(p.after_contrast))).otherwise(acc["cw"]).alias("cw"),
+            F.when(acc["after"], acc["ab"]).otherwise(acc["ab"] + a).alias("ab"),
+            F.when(acc["after"], acc["bb"]).otherwise(acc["bb"] + b).alias("bb"),
+            F.when(acc["after"], acc["aa"] + a).otherwise(acc["aa"]).alias("aa"),
+            F.when(acc["after"], acc["ba"] + b).otherwise(acc["ba"]).alias("ba"),
+            (acc["n"] + 1).alias("n"),
+            (acc["ncaps"] + F.when(e["caps"], 1).otherwise(0)).alias("ncaps"),
         )
-        return F.when(is_word, v * factor).otherwise(F.lit(0.0))
 
-    total = F.aggregate(F.transform(entries, word_valence), F.lit(0.0), lambda a, x: a + x)
-    bangs = F.least(_count_char(text, "!"), F.lit(p.max_exclamations)) * p.exclamation_weight
-    q = _count_char(text, "?")
-    quest = F.when(q > 3, F.lit(p.many_questions)).when(q > 1, q * p.question_weight).otherwise(0.0)
-    emphasis = bangs + quest
-    s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
-    compound = F.round(s / F.sqrt(s * s + F.lit(p.alpha)), 4)
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound))
-    return F.when(n == 0, F.lit(0.0)).otherwise(F.coalesce(clamped, F.lit(0.0)))
+    def finish(acc: Column) -> Column:
+        mixed = F.when((acc["ncaps"] > 0) & (acc["ncaps"] < acc["n"]), F.lit(1.0)).otherwise(F.lit(0.0))
+        before = acc["ab"] + mixed * acc["bb"]
+        after = acc["aa"] + mixed * acc["ba"]
+        total = F.when(acc["after"], before * p.before_contrast + after * acc["cw"]).otherwise(before)
+        bangs = F.least(_count_char(text, "!"), F.lit(p.max_exclamations)) * p.exclamation_weight
+        q = _count_char(text, "?")
+        quest = F.when(q > 3, F.lit(p.many_questions)).when(q > 1, q * p.question_weight).otherwise(0.0)
+        emphasis = bangs + quest
+        s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
+        compound = F.round(s / F.sqrt(s * s + F.lit(p.alpha)), 4)
+        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound))
+
+    return F.aggregate(entries, init, step, finish)
+
+
+def text_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "clean_content",
+                params: RuleParams = RuleParams()) -> DataFrame:
+    """One row per distinct text of ``text_col``: ``_text_key``; ``rule_score``,
+    the compound score; ``valence_sum`` and ``matched``, the summed valences
+    and count of word and emoticon tokens; ``lexicon_score``, that sum
+    normalised and rounded; ``positive_words``, ``negative_words``, ``negations``."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = posts.select(text_key(text).alias(TEXT_KEY), text.alias("text")).groupBy(TEXT_KEY).agg(
+        F.first("text").alias("text")
+    )
+    entries = token_entries(texts, lexicon).join(texts, TEXT_KEY)
+    e = F.col("entries")
+    words = F.filter(e, lambda x: x["kind"].isin(WORD, EMOTICON))
+    s = F.aggregate(words, F.lit(0.0), lambda a, x: a + x["valence"])
+    matched = F.size(words)
+    return entries.select(
+        TEXT_KEY,
+        F.coalesce(_rule_pass(e, F.col("text"), params), F.lit(0.0)).alias("rule_score"),
+        s.alias("valence_sum"),
+        matched.alias("matched"),
+        F.when(matched > 0, F.round(s / F.sqrt(s * s + F.lit(params.alpha)), 4)).otherwise(F.lit(0.0)).alias("lexicon_score"),
+        F.size(F.filter(words, lambda x: x["valence"] > 0)).cast("double").alias("positive_words"),
+        F.size(F.filter(words, lambda x: x["valence"] < 0)).cast("double").alias("negative_words"),
+        F.size(F.filter(e, lambda x: x["kind"] == F.lit(NEGATION))).cast("double").alias("negations"),
+    )
+
+
+def with_text_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "clean_content",
+                     params: RuleParams = RuleParams()) -> DataFrame:
+    """``posts`` plus every column of ``text_scores`` for its text (blank
+    text: zero scores and counts)."""
+    scores = text_scores(posts, lexicon, text_col, params)
+    keyed = posts.withColumn(TEXT_KEY, text_key(F.col(text_col)))
+    joined = keyed.join(scores, TEXT_KEY, "left").drop(TEXT_KEY)
+    zeros = ["rule_score", "valence_sum", "lexicon_score", "positive_words", "negative_words", "negations"]
+    return joined.fillna(0.0, subset=zeros).fillna(0, subset=["matched"])
 
 
 def score_sentiment(
@@ -177,23 +193,15 @@ def score_sentiment(
     """Adds ``sentiment_score``: the compound score of ``text_col``.
 
     Null, empty and white-space-only text scores exactly 0.0, and a text the
-    rules cannot score (e.g. an arithmetic failure) scores 0.0 instead of
-    failing the job. Row count and all other columns are unchanged.
+    rules cannot score scores 0.0 instead of failing the job. Row count and all
+    other columns are unchanged; equal texts get equal scores.
     """
-    lex = Lexicon.from_table(lexicon)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    staged = with_token_entries(posts, text, lex)
-    score = F.coalesce(compound_score(text, F.col("_entries"), params), F.lit(0.0))
-    return staged.withColumn("sentiment_score", score).drop("_entries")
+    scored = with_text_scores(posts.drop("sentiment_score"), lexicon, text_col, params)
+    return scored.withColumn("sentiment_score", F.col("rule_score")).select(*posts.drop("sentiment_score").columns, "sentiment_score")
 
 
 def token_valence_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "clean_content") -> DataFrame:
     """Word-valence-only score per row: post_id, event_date, matched tokens and
     the normalised sum of their valences (no rules)."""
-    lex = Lexicon.from_table(lexicon)
-    staged = with_token_entries(posts, F.coalesce(F.col(text_col), F.lit("")), lex)
-    r = lexicon_score(F.col("_entries"))
-    return staged.select(
-        "post_id", "event_date", r["matched"].cast("int").alias("matched"),
-        r["score"].alias("lexicon_score"),
-    )
+    scored = with_text_scores(posts.select("post_id", "event_date", text_col), lexicon, text_col)
+    return scored.select("post_id", "event_date", F.col("matched").cast("int").alias("matched"), "lexicon_score")

@@ -167,14 +167,9 @@ def start_scoring(
     """Score each micro-batch of clean posts and write it idempotently to
     ``path/batch_id=N/event_date=...``: a replayed batch overwrites its own
     partition, so a restart neither loses nor repeats rows."""
-    lex = sentiment.Lexicon.from_table(lexicon)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        text = F.coalesce(F.col("clean_content"), F.lit(""))
-        staged = sentiment.with_token_entries(batch, text, lex)
-        scored = staged.withColumn(
-            "sentiment_score", F.coalesce(sentiment.compound_score(text, F.col("_entries")), F.lit(0.0))
-        ).select(*schemas.ENRICHED_COLUMNS)
+        scored = sentiment.score_sentiment(batch, lexicon).select(*schemas.ENRICHED_COLUMNS)
         scored.write.mode("overwrite").partitionBy("event_date").parquet(f"{path}/batch_id={batch_id}")
 
     writer = silver_stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
