@@ -29,10 +29,13 @@ def post_bucket(post_id, buckets: int = BUCKETS):
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds table data (a visible file or partition folder)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
 def upsert_posts(spark: SparkSession, incoming: DataFrame, path: str, buckets: int = BUCKETS) -> None:
