@@ -74,8 +74,10 @@ _ORDER_COUNTERS = ["favourites_count", "reblogs_count", "replies_count", "quotes
 def _kept(posts: DataFrame, *cols: str) -> DataFrame:
     """Kept rows of the small key and tie-break columns plus ``cols``: large
     columns (text, tags) are read only by the reports that use them."""
-    need = list(KEPT_KEY_COLUMNS) + [c for c in cols if c not in KEPT_KEY_COLUMNS]
-    return kept_posts(with_score_column(posts).select(*need))
+    posts = with_score_column(posts)
+    need = [c for c in KEPT_KEY_COLUMNS if c in posts.columns]
+    need += [c for c in cols if c not in need]
+    return kept_posts(posts.select(*need))
 
 
 def post_tags(kept: DataFrame) -> DataFrame:
