@@ -38,11 +38,11 @@ def heavy_tags(posts: DataFrame, min_share: float = 0.01) -> DataFrame:
     skipped) is at least ``min_share`` of all such counts, with their share.
 
     Counting is one pass of map-side combined aggregation: the shuffle carries
-    at most one partial count per distinct tag and partition, and the total is
-    one more aggregate over those partial counts.
+    at most one partial count per distinct tag and partition. The total comes
+    back to the driver as one number and becomes the threshold of the filter.
     """
     tags = posts.select(F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("tag_name"))
-    counts = tags.groupBy("tag_name").agg(F.count(F.lit(1)).alias("count_estimate")).cache()
+    counts = tags.groupBy("tag_name").agg(F.count(F.lit(1)).alias("count_estimate"))
     total = counts.agg(F.sum("count_estimate").alias("t")).first()["t"] or 0
     return counts.filter(F.col("count_estimate") >= F.lit(min_share * total)).select(
         "tag_name", "count_estimate", (F.col("count_estimate") / F.lit(max(total, 1))).alias("share")

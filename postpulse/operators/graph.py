@@ -50,15 +50,22 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-10,
-    max_rounds: int = 300,
+    max_rounds: int = 500,
+    checkpoint_every: int = 10,
 ) -> DataFrame:
     """PageRank with weighted edges and dangling nodes.
 
     ``nodes``: one row per ``node``; ``edges``: ``src``, ``dst``, ``weight``.
     The fixed point of rank(v) = (1-d)/N + d * (sum_u rank(u) w(u,v) / W(u)
-    + sum of dangling ranks / N), with ranks summing to 1. Each round is one
-    join and one aggregation; the dangling mass and the change between rounds
-    come back to the driver as two numbers.
+    + sum of dangling ranks / N), with ranks summing to 1, by power iteration
+    until the L1 change is below ``tol``.
+
+    Each round joins the edge shares with the previous ranks once and sums per
+    target; the static node table supplies every node, so the previous ranks
+    appear once in the new plan and lineage grows by one step per round. Rounds
+    are cached, and every ``checkpoint_every`` rounds the ranks are written with
+    a reliable checkpoint. The dangling mass and the change between rounds come
+    back to the driver as two numbers per round.
     Returns ``node``, ``rank``, ``out_weight``, ``in_weight``.
     """
     n = nodes.count()
@@ -78,24 +85,24 @@ def pagerank(
         edges.join(base.select(F.col("node").alias("src"), "out_weight"), "src")
         .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
     ).checkpoint(eager=True)
-    ranks = base.select("node", "out_weight", F.lit(1.0 / n).alias("rank"))
-    ranks = ranks.checkpoint(eager=True)
+    ranks = base.select("node", "out_weight", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
     dangling = ranks.filter(F.col("out_weight") == 0).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    for r in range(1, max_rounds + 1):
         contrib = share.join(ranks.select(F.col("node").alias("src"), "rank"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("rank") * F.col("share")).alias("_in"))
-        nxt = ranks.join(contrib, "node", "left").select(
+        teleport = (1 - damping) / n + damping * dangling / n
+        nxt = base.join(contrib, "node", "left").select(
             "node", "out_weight",
-            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n))).alias("rank"),
-            F.col("rank").alias("_prev"),
+            (F.lit(teleport) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("rank"),
         )
-        nxt = nxt.checkpoint(eager=True)
-        stats = nxt.agg(
+        nxt = nxt.checkpoint(eager=True) if r % checkpoint_every == 0 else nxt.cache()
+        stats = nxt.join(ranks.select("node", F.col("rank").alias("_prev")), "node").agg(
             F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("delta"),
             F.sum(F.when(F.col("out_weight") == 0, F.col("rank")).otherwise(0.0)).alias("dangling"),
         ).first()
-        ranks = nxt.select("node", "out_weight", "rank")
+        ranks.unpersist()
+        ranks = nxt
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
