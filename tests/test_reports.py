@@ -200,3 +200,11 @@ def test_topic_clusters_cover_kept_posts(spark, data_root):
     kept = analytics._kept(spark.read.parquet(f"{root}/enriched_posts.parquet"))
     assert got.agg(F.sum("posts")).first()[0] == kept.count()
     assert got.filter(F.size("top_terms") == 0).count() == 0
+
+
+def test_models_score_after_an_observed_write(spark, data_root, scratch):
+    # An observed write leaves session state that must not travel with a model.
+    from postpulse.plans import ingest
+    root = str(data_root / "sf0.001")
+    ingest.enrich_posts_batch(spark, root, out=f"{scratch}/enrich")
+    assert models.learn_bot_detector(spark, root, out=scratch).count() >= 0
