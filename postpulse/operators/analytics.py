@@ -233,17 +233,30 @@ def top_engaged_posts_daily(posts: DataFrame, k: int = 5) -> DataFrame:
 
 def preview_posts(posts: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest distinct rows: created_at desc (nulls last), post_id desc
-    (longer greater, nulls last), favourites desc; numbered from 1."""
-    distinct = posts.select(*schemas.ENRICHED_COLUMNS).distinct()
-    order = [
-        F.col("created_at").desc_nulls_last(),
-        F.length("post_id").desc_nulls_last(),
-        F.col("post_id").desc_nulls_last(),
-        F.col("favourites_count").desc_nulls_last(),
-    ]
-    top = distinct.orderBy(*order).limit(n)
-    w = Window.orderBy(*order)
-    return top.withColumn("rank", F.row_number().over(w)).select("rank", *schemas.ENRICHED_COLUMNS)
+    (longer greater, nulls last), favourites desc; numbered from 1.
+
+    Exact duplicates share their ordering key, so the ``n`` greatest distinct
+    keys (a top-k over three small columns) bound the candidates: only rows at
+    or above the n-th key are deduplicated and ranked, never the whole table.
+    """
+    rows = with_score_column(posts).select(*schemas.ENRICHED_COLUMNS)
+    key = F.struct(
+        F.col("created_at").isNotNull().alias("has_time"), F.col("created_at").alias("t"),
+        F.col("post_id").isNotNull().alias("has_id"), F.length("post_id").alias("len"), F.col("post_id").alias("id"),
+        F.col("favourites_count").isNotNull().alias("has_fav"), F.col("favourites_count").alias("fav"),
+    )
+    keyed = rows.withColumn("_key", key)
+    top_keys = keyed.select("_key").distinct().orderBy(F.desc("_key")).limit(n).agg(F.min("_key").alias("k")).first()
+    if top_keys is None or top_keys["k"] is None:
+        return rows.limit(0).select(F.lit(0).alias("rank"), *schemas.ENRICHED_COLUMNS)
+    threshold = F.struct(*[F.lit(v).alias(f) for f, v in top_keys["k"].asDict().items()])
+    candidates = keyed.filter(F.col("_key") >= threshold.cast(keyed.schema["_key"].dataType)).distinct()
+    w = Window.orderBy(F.desc("_key"))
+    return (
+        candidates.orderBy(F.desc("_key")).limit(n)
+        .withColumn("rank", F.row_number().over(w))
+        .select("rank", *schemas.ENRICHED_COLUMNS)
+    )
 
 
 def repeated_text_posts(posts: DataFrame, min_authors: int = 3) -> DataFrame:
