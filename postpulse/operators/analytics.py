@@ -274,3 +274,23 @@ def repeated_text_posts(posts: DataFrame, min_authors: int = 3) -> DataFrame:
              F.min("created_at").alias("first_seen"))
         .filter(F.col("authors") >= min_authors)
     )
+
+
+def author_posting_sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of activity per author: a kept post starts a new session when more
+    than ``gap_minutes`` passed since the author's previous post. One row per
+    session: first and last post time, posts, mean non-null score.
+
+    Uses Spark's session windows (sorted merging of per-post windows, which
+    spills instead of buffering an author's posts). A session window joins posts
+    closer than its gap, so the gap is widened by one microsecond to keep posts
+    exactly ``gap_minutes`` apart in one session.
+    """
+    kept = _kept(posts).filter(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
+    window = F.session_window("created_at", f"{gap_minutes} minutes 1 microsecond")
+    return kept.groupBy("author_id", window.alias("_s")).agg(
+        F.min("created_at").alias("session_start"),
+        F.max("created_at").alias("session_end"),
+        F.count(F.lit(1)).alias("posts"),
+        F.avg(score_col()).alias("mean_score"),
+    ).select("author_id", "session_start", "session_end", "posts", "mean_score")

@@ -66,6 +66,9 @@ PROFILE = ["author_acct", "author_name", "author_followers_count", "author_follo
 HISTORY_COLUMNS = ["author_id", "version", *PROFILE, "valid_from", "valid_to", "is_current"]
 
 
+BLOCK_SECONDS = 600
+
+
 def _order_key():
     """Order of an author's rows: event_date, created_at (nulls first), post_id
     (longer greater), then the profile values ascending, nulls first."""
@@ -75,77 +78,127 @@ def _order_key():
     )
 
 
-def profile_versions(posts: DataFrame) -> DataFrame:
-    """Runs of consecutive rows with one profile, per author (exact duplicate
-    rows count once). Returns author_id, the profile, valid_from, the order key
-    of the run's first and last rows, in order.
+def _profile():
+    return F.struct(*[F.col(c) for c in PROFILE])
+
 
-    The run boundaries come from a ``lag`` over each author's ordered rows.
+def profile_versions(posts: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Runs of consecutive rows with one profile per author, numbered from 1
+    (exact duplicate rows count once). Returns author_id, version, the profile,
+    valid_from, and the order keys of the run's first and last rows.
+
+    An author's rows are cut into blocks that are contiguous in row order (event
+    date, then ``block_seconds`` of creation time; rows without a time first).
+    Run boundaries are found inside each block with a ``lag`` window, so a task
+    sorts one author-block, never all of a prolific author's rows. Blocks are
+    then stitched in order: a block whose first profile equals the previous
+    block's last profile continues that version, and version numbers are
+    prefix sums of new runs over the author's blocks.
     """
-    rows = posts.filter(F.col("author_id").isNotNull()).select(
-        "author_id", "event_date", "created_at", "post_id", *PROFILE
-    ).distinct().withColumn("_k", _order_key())
-    w = Window.partitionBy("author_id").orderBy("_k")
-    prof = F.struct(*[F.col(c) for c in PROFILE])
-    prev = F.lag(prof).over(w)
-    starts = rows.withColumn(
-        "_new", F.when(prev.isNull(), 1).when(~prof.eqNullSafe(prev), 1).otherwise(0)
-    ).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return starts.groupBy("author_id", "_run").agg(
+    bucket = F.coalesce(
+        F.floor(F.unix_seconds("created_at") / F.lit(block_seconds)), F.lit(-(2**62))
+    ).cast("long")
+    rows = (
+        posts.filter(F.col("author_id").isNotNull())
+        .select("author_id", "event_date", "created_at", "post_id", *PROFILE)
+        .distinct()
+        .withColumn("_k", _order_key())
+        .withColumn("_block", F.struct(F.col("event_date"), bucket.alias("b")))
+    )
+    in_block = Window.partitionBy("author_id", "_block").orderBy("_k")
+    prev = F.lag(_profile()).over(in_block)
+    runs = rows.withColumn(
+        "_new", F.when(prev.isNull() | ~_profile().eqNullSafe(prev), 1).otherwise(0)
+    ).withColumn("_j", F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    local = runs.groupBy("author_id", "_block", "_j").agg(
         F.min("_k").alias("_first"), F.max("_k").alias("_last"),
         *[F.first(c).alias(c) for c in PROFILE],
-    ).select("author_id", "_run", *PROFILE, F.col("_first.event_date").alias("valid_from"), "_first", "_last")
+    )
+    blocks = local.groupBy("author_id", "_block").agg(
+        F.max("_j").alias("_runs"),
+        F.min_by(_profile(), "_j").alias("_head"),
+        F.max_by(_profile(), "_j").alias("_tail"),
+    )
+    by_author = Window.partitionBy("author_id").orderBy("_block")
+    prev_tail = F.lag("_tail").over(by_author)
+    blocks = blocks.withColumn(
+        "_cont", F.when(prev_tail.isNotNull() & F.col("_head").eqNullSafe(prev_tail), 1).otherwise(0)
+    ).withColumn(
+        "_before",
+        F.coalesce(F.sum(F.col("_runs") - F.col("_cont")).over(by_author.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    numbered = local.join(blocks.select("author_id", "_block", "_cont", "_before"), ["author_id", "_block"]).withColumn(
+        "version", (F.col("_before") + F.col("_j") - F.col("_cont")).cast("int")
+    )
+    return numbered.groupBy("author_id", "version").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+        *[F.min_by(c, "_first").alias(c) for c in PROFILE],
+    ).select("author_id", "version", *PROFILE, F.col("_first.event_date").alias("valid_from"), "_first", "_last")
 
 
-def _finish_history(versions: DataFrame) -> DataFrame:
-    """Numbers versions from 1 and sets valid_to and is_current."""
-    w = Window.partitionBy("author_id").orderBy("_first")
-    return versions.select(
-        "author_id", F.row_number().over(w).cast("int").alias("version"), *PROFILE, "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
-        F.lead("valid_from").over(w).isNull().alias("is_current"),
-        "_first", "_last",
+def _link_versions(versions: DataFrame) -> DataFrame:
+    """valid_to (the next version's valid_from) and is_current, by an equi-join
+    of each version with version + 1 of the same author."""
+    nxt = versions.select(
+        "author_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+    )
+    return versions.join(nxt, ["author_id", "version"], "left").select(
+        "author_id", "version", *PROFILE, "valid_from", "valid_to",
+        F.col("valid_to").isNull().alias("is_current"), "_first", "_last",
     )
 
 
 def author_history(posts: DataFrame) -> DataFrame:
     """The full author history computed from ``posts``."""
-    return _finish_history(profile_versions(posts))
+    return _link_versions(profile_versions(posts))
 
 
 def merge_author_history(spark: SparkSession, posts: DataFrame, path: str) -> None:
-    """Merge new rows into the history at ``path``: for each author, rows after
-    the last merged row extend the open version when the profile is unchanged,
-    otherwise the open version is closed and new versions are inserted. Rows
-    at or before the last merged row were merged before and change nothing.
+    """Merge new rows into the history at ``path``.
+
+    Rows at or before an author's last merged row were merged before and change
+    nothing, so a repeated merge is a no-op. Newer rows form versions after the
+    author's open version: when the first has the open version's profile it
+    extends it; otherwise the open version is closed at the new version's
+    valid_from. Only open versions are rewritten in place; versions are keyed
+    by (author_id, version), so no window spans an author's whole history.
     """
     if not _table_exists(spark, path):
         author_history(posts).checkpoint(eager=True).write.mode("overwrite").parquet(path)
         return
     history = spark.read.parquet(path)
-    last = history.groupBy("author_id").agg(F.max("_last").alias("_seen"))
+    current = history.filter("is_current").select(
+        "author_id", F.col("version").alias("_cur_version"), _profile().alias("_cur_profile"),
+        F.col("_last").alias("_seen"),
+    )
     fresh = (
         posts.filter(F.col("author_id").isNotNull())
-        .withColumn("_k", _order_key())
-        .join(last, "author_id", "left")
-        .filter(F.col("_seen").isNull() | (F.col("_k") > F.col("_seen")))
-        .drop("_k", "_seen")
+        .join(current.select("author_id", "_seen"), "author_id", "left")
+        .filter(F.col("_seen").isNull() | (_order_key() > F.col("_seen")))
+        .drop("_seen")
     )
-    new_versions = profile_versions(fresh)
-    old = history.select("author_id", *PROFILE, "valid_from", "_first", "_last")
-    combined = old.unionByName(new_versions.drop("_run"))
-    # Consecutive versions with one profile (an open version continued by new rows) merge.
-    w = Window.partitionBy("author_id").orderBy("_first")
-    prof = F.struct(*[F.col(c) for c in PROFILE])
-    prev = F.lag(prof).over(w)
-    runs = combined.withColumn(
-        "_new", F.when(prev.isNull() | ~prof.eqNullSafe(prev), 1).otherwise(0)
-    ).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = runs.groupBy("author_id", "_run").agg(
-        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
-        *[F.first(c).alias(c) for c in PROFILE], F.min_by("valid_from", "_first").alias("valid_from"),
+    new = profile_versions(fresh).join(current, "author_id", "left")
+    cont = (F.col("version") == 1) & _profile().eqNullSafe(F.col("_cur_profile"))
+    offset = F.coalesce(F.col("_cur_version"), F.lit(0))
+    first_new = new.filter(F.col("version") == 1).select(
+        "author_id", cont.alias("_cont"), F.col("_last").alias("_new_last")
+    )
+    shifted = (
+        new.join(first_new.select("author_id", "_cont"), "author_id")
+        .filter(~((F.col("version") == 1) & F.col("_cont")))
+        .withColumn("version", (offset + F.col("version") - F.col("_cont").cast("int")).cast("int"))
+        .select("author_id", "version", *PROFILE, "valid_from", "_first", "_last")
+    )
+    old = history.select("author_id", "version", *PROFILE, "valid_from", "_first", "_last")
+    extended = old.join(first_new, "author_id", "left").join(
+        current.select("author_id", "_cur_version"), "author_id", "left"
+    ).select(
+        "author_id", "version", *PROFILE, "valid_from", "_first",
+        F.when((F.col("version") == F.col("_cur_version")) & F.coalesce(F.col("_cont"), F.lit(False)),
+               F.col("_new_last")).otherwise(F.col("_last")).alias("_last"),
     )
-    _finish_history(merged).checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    merged = _link_versions(extended.unionByName(shifted))
+    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

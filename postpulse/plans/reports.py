@@ -91,6 +91,11 @@ def repeated_text_posts(spark: SparkSession, root: str) -> DataFrame:
     return analytics.repeated_text_posts(_scored(spark, root))
 
 
+def author_posting_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of posts per account separated by more than thirty minutes."""
+    return analytics.author_posting_sessions(_scored(spark, root))
+
+
 def current_authors(spark: SparkSession, root: str) -> DataFrame:
     """One row per author with their latest profile."""
     return posts.current_authors(_scored(spark, root))

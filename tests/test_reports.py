@@ -208,3 +208,38 @@ def test_models_score_after_an_observed_write(spark, data_root, scratch):
     root = str(data_root / "sf0.001")
     ingest.enrich_posts_batch(spark, root, out=f"{scratch}/enrich")
     assert models.learn_bot_detector(spark, root, out=scratch).count() >= 0
+
+
+def test_author_posting_sessions(spark, root):
+    kept = _kept(root)
+    kept = kept[kept.author_id.notna() & kept.created_at.notna()]
+    rows = []
+    for author, g in kept.groupby("author_id"):
+        times = sorted((brute.utc(t), sc) for t, sc in zip(g.created_at, g.sentiment_score))
+        session = None
+        for t, sc in times:
+            if session is None or (t - session["end"]).total_seconds() > 1800:
+                if session:
+                    rows.append(session)
+                session = {"author_id": author, "start": t, "end": t, "n": 0, "scores": []}
+            session["end"] = t
+            session["n"] += 1
+            if not pd.isna(sc):
+                session["scores"].append(sc)
+        rows.append(session)
+    want = pd.DataFrame(
+        [(r["author_id"], r["start"], r["end"], r["n"],
+          sum(r["scores"]) / len(r["scores"]) if r["scores"] else None) for r in rows],
+        columns=["author_id", "session_start", "session_end", "posts", "mean_score"])
+    assert_same(reports.author_posting_sessions(spark, root), want)
+
+
+def test_sessions_split_only_beyond_the_gap(spark):
+    # Made-up posts 30 minutes apart (same session), then 30 minutes and 1 second later (new session).
+    rows = [("1", "a", "2024-03-01 10:00:00"), ("2", "a", "2024-03-01 10:30:00"), ("3", "a", "2024-03-01 11:00:01")]
+    df = spark.createDataFrame(rows, "post_id string, author_id string, created_at string").select(
+        "post_id", "author_id", F.col("created_at").cast("timestamp").alias("created_at"),
+        F.lit("2024-03-01").cast("date").alias("event_date"), F.lit(None).cast("double").alias("sentiment_score"),
+        *[F.lit(0).alias(c) for c in ("favourites_count", "reblogs_count", "replies_count", "quotes_count")])
+    got = sorted((str(r.session_start), r.posts) for r in analytics.author_posting_sessions(df).collect())
+    assert got == [("2024-03-01 10:00:00", 2), ("2024-03-01 11:00:01", 1)]
