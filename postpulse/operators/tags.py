@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.analytics import _kept, post_tags, score_stats
+from postpulse.operators.analytics import _kept, post_tags
 from postpulse.operators.graph import connected_components
 
 
