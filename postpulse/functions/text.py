@@ -86,3 +86,9 @@ def outer_trim_token(token: Column | str) -> Column:
 def text_normal_form(text: Column | str) -> Column:
     """Lower-cased text with white space runs collapsed and ends trimmed."""
     return collapse_whitespace(F.lower(_c(text)))
+
+
+def is_blank(text: Column | str) -> Column:
+    """True for null, empty or white-space-only text (any Unicode white space)."""
+    c = _c(text)
+    return c.isNull() | (F.regexp_replace(c, WHITESPACE_RUN, "") == "")

@@ -19,6 +19,11 @@ def drop_null_keys(table: DataFrame, key: str) -> DataFrame:
     return table.filter(F.col(key).isNotNull())
 
 
+def tagged_posts(posts: DataFrame) -> DataFrame:
+    """Posts with at least one tag; empty and null tag arrays both go."""
+    return posts.filter(F.coalesce(F.size("tags"), F.lit(0)) > 0)
+
+
 def dim_authors(posts: DataFrame) -> DataFrame:
     """Distinct author snapshots (all seven author columns) with a known id."""
     return drop_null_keys(posts, "author_id").select(*schemas.AUTHOR_COLUMNS).distinct()

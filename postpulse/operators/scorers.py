@@ -64,3 +64,13 @@ def scorer_drift_daily(scores: DataFrame) -> DataFrame:
         F.avg(s).alias("mean_score"),
         F.when(F.count(s) > 0, F.count_if(s >= 0.05) / F.count(s)).alias("positive_share"),
     )
+
+
+def stamp_scores(scored: DataFrame, version: str, scored_at=None, score_col: str = "sentiment_score") -> DataFrame:
+    """Scores of a scorer run in the shape of stored scores (post_id,
+    model_version, score, scored_at), so a new scorer can be compared with
+    earlier versions by ``compare_scorer_versions``."""
+    at = F.current_timestamp() if scored_at is None else F.lit(scored_at).cast("timestamp")
+    return scored.filter(F.col("post_id").isNotNull()).select(
+        "post_id", F.lit(version).alias("model_version"), F.col(score_col).alias("score"), at.alias("scored_at")
+    )

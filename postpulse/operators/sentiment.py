@@ -21,8 +21,10 @@ whole in one task):
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -205,3 +207,38 @@ def token_valence_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "
     the normalised sum of their valences (no rules)."""
     scored = with_text_scores(posts.select("post_id", "event_date", text_col), lexicon, text_col)
     return scored.select("post_id", "event_date", F.col("matched").cast("int").alias("matched"), "lexicon_score")
+
+
+def enrich_with(
+    posts: DataFrame,
+    make_scorer,
+    text_col: str = "clean_content",
+    out_col: str = "sentiment_score",
+    default: float = 0.0,
+) -> DataFrame:
+    """Adds ``out_col`` by applying a Python text scorer to every row.
+
+    ``make_scorer()`` is called once per task (not per row) and returns a
+    function ``str -> float``; texts reach it in Arrow batches through an
+    iterator pandas UDF. A text whose scoring raises, and a blank text, gets
+    ``default`` and the job goes on. Use it to plug in a model the lexicon
+    rules do not cover; the built-in scorer (``score_sentiment``) stays in
+    the JVM.
+    """
+    @F.pandas_udf("double")
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scorer = make_scorer()
+
+        def one(text):
+            if text is None or not str(text).strip():
+                return default
+            try:
+                value = float(scorer(text))
+            except Exception:
+                return default
+            return value if value == value else default
+
+        for batch in batches:
+            yield batch.map(one).astype("float64")
+
+    return posts.withColumn(out_col, apply(F.col(text_col)))

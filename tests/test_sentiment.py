@@ -108,3 +108,37 @@ def test_ids_and_times(spark):
          ("2024-13-01T00:00:00Z",), (None,)], "s string")
     got = ts.select(time.utc_date(time.parse_created_at("s")).alias("d")).collect()
     assert [None if r.d is None else r.d.isoformat() for r in got] == ["2024-01-02", "2024-03-01", None, None, None, None]
+
+
+def _flaky_scorer():
+    # Made-up scorer for the test: fails on texts that mention "boom".
+    def score(t):
+        if "boom" in t:
+            raise ValueError("cannot score")
+        return len(t) / 100.0
+    return score
+
+
+def test_python_scorer_failures_get_the_default(spark):
+    df = spark.createDataFrame([(1, "fine text"), (2, "boom"), (3, None), (4, "  "), (5, "ok")],
+                               "id int, clean_content string")
+    got = {r.id: r.sentiment_score for r in sentiment.enrich_with(df, _flaky_scorer).collect()}
+    assert got == {1: 0.09, 2: 0.0, 3: 0.0, 4: 0.0, 5: 0.02}
+
+
+def test_blank_and_tagged(spark):
+    from postpulse.operators import gold
+    df = spark.createDataFrame([(None, None), ("", []), (" \n", ["a"]), ("x", [None])],
+                               "t string, tags array<string>")
+    assert [r[0] for r in df.select(text.is_blank("t")).collect()] == [True, True, True, False]
+    assert gold.tagged_posts(df).count() == 2
+
+
+def test_stamped_scores_compare_with_stored(spark, data_root, lex):
+    from postpulse.operators import scorers
+    root = str(data_root / "sf0.001")
+    posts = spark.read.parquet(f"{root}/enriched_posts.parquet")
+    mine = scorers.stamp_scores(sentiment.score_sentiment(posts, lex), "rules-test", "2024-04-01 00:00:00")
+    stored = scorers.stamp_scores(posts, "stored", "2024-04-01 00:00:00")
+    pairs = scorers.compare_scorer_versions(mine.unionByName(stored)).collect()
+    assert len(pairs) == 1 and pairs[0].version_a == "rules-test" and pairs[0].posts > 0
