@@ -276,21 +276,48 @@ def repeated_text_posts(posts: DataFrame, min_authors: int = 3) -> DataFrame:
     )
 
 
-def author_posting_sessions(posts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def author_posting_sessions(posts: DataFrame, gap_minutes: int = 30, block_hours: int = 24) -> DataFrame:
     """Bursts of activity per author: a kept post starts a new session when more
     than ``gap_minutes`` passed since the author's previous post. One row per
     session: first and last post time, posts, mean non-null score.
 
-    Uses Spark's session windows (sorted merging of per-post windows, which
-    spills instead of buffering an author's posts). A session window joins posts
-    closer than its gap, so the gap is widened by one microsecond to keep posts
-    exactly ``gap_minutes`` apart in one session.
+    Sessions are cut inside blocks of one author and ``block_hours`` of time
+    (a ``lag`` window per block), then stitched: a block's first session
+    continues the previous block's last session when the gap between them is
+    within ``gap_minutes``, and session numbers are prefix sums over the
+    author's blocks. No task sorts all posts of a prolific author.
     """
     kept = _kept(posts).filter(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
-    window = F.session_window("created_at", f"{gap_minutes} minutes 1 microsecond")
-    return kept.groupBy("author_id", window.alias("_s")).agg(
-        F.min("created_at").alias("session_start"),
-        F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).alias("posts"),
-        F.avg(score_col()).alias("mean_score"),
+    gap_us = gap_minutes * 60 * 1_000_000
+    t = F.unix_micros("created_at")
+    rows = kept.select("author_id", t.alias("_t"), score_col().alias("_score")).withColumn(
+        "_block", F.floor(F.col("_t") / F.lit(block_hours * 3_600_000_000)).cast("long")
+    )
+    in_block = Window.partitionBy("author_id", "_block").orderBy("_t")
+    prev = F.lag("_t").over(in_block)
+    runs = rows.withColumn(
+        "_new", F.when(prev.isNull() | (F.col("_t") - prev > F.lit(gap_us)), 1).otherwise(0)
+    ).withColumn("_j", F.sum("_new").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+    local = runs.groupBy("author_id", "_block", "_j").agg(
+        F.min("_t").alias("_start"), F.max("_t").alias("_end"), F.count(F.lit(1)).alias("_n"),
+        F.sum("_score").alias("_sum"), F.count("_score").alias("_scored"),
+    )
+    blocks = local.groupBy("author_id", "_block").agg(
+        F.max("_j").alias("_runs"), F.min("_start").alias("_first"), F.max("_end").alias("_last")
+    )
+    by_author = Window.partitionBy("author_id").orderBy("_block")
+    prev_last = F.lag("_last").over(by_author)
+    blocks = blocks.withColumn(
+        "_cont", F.when(prev_last.isNotNull() & (F.col("_first") - prev_last <= F.lit(gap_us)), 1).otherwise(0)
+    ).withColumn(
+        "_before",
+        F.coalesce(F.sum(F.col("_runs") - F.col("_cont")).over(by_author.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    )
+    numbered = local.join(blocks.select("author_id", "_block", "_cont", "_before"), ["author_id", "_block"])
+    session = F.col("_before") + F.col("_j") - F.col("_cont")
+    return numbered.groupBy("author_id", session.alias("_session")).agg(
+        F.timestamp_micros(F.min("_start")).alias("session_start"),
+        F.timestamp_micros(F.max("_end")).alias("session_end"),
+        F.sum("_n").alias("posts"),
+        (F.sum("_sum") / F.sum("_scored")).alias("mean_score"),
     ).select("author_id", "session_start", "session_end", "posts", "mean_score")

@@ -243,3 +243,18 @@ def test_sessions_split_only_beyond_the_gap(spark):
         *[F.lit(0).alias(c) for c in ("favourites_count", "reblogs_count", "replies_count", "quotes_count")])
     got = sorted((str(r.session_start), r.posts) for r in analytics.author_posting_sessions(df).collect())
     assert got == [("2024-03-01 10:00:00", 2), ("2024-03-01 11:00:01", 1)]
+
+
+def test_sessions_stitch_across_blocks(spark):
+    # Made-up posts every 20 minutes across midnight and across one-hour blocks.
+    times = ["2024-03-01 23:20:00", "2024-03-01 23:40:00", "2024-03-02 00:00:00", "2024-03-02 00:20:00",
+             "2024-03-02 01:00:01", "2024-03-02 01:20:00"]
+    df = spark.createDataFrame([(str(i), "a", t) for i, t in enumerate(times)],
+                               "post_id string, author_id string, created_at string").select(
+        "post_id", "author_id", F.col("created_at").cast("timestamp").alias("created_at"),
+        F.lit("2024-03-01").cast("date").alias("event_date"), F.lit(0.5).alias("sentiment_score"),
+        *[F.lit(0).alias(c) for c in ("favourites_count", "reblogs_count", "replies_count", "quotes_count")])
+    for block_hours in (24, 1):
+        got = sorted((str(r.session_start), str(r.session_end), r.posts)
+                     for r in analytics.author_posting_sessions(df, block_hours=block_hours).collect())
+        assert got == [("2024-03-01 23:20:00", "2024-03-02 00:20:00", 4), ("2024-03-02 01:00:01", "2024-03-02 01:20:00", 2)]
