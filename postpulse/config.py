@@ -7,6 +7,7 @@ in ``spark.checkpoint.dir``; callers may also pass explicit paths.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -26,23 +27,32 @@ RECOMMENDED_CONF = {
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir`` (also used for
+    ``DataFrame.checkpoint``).
 
-    Raises when the session names none: a job that must persist state has no
-    safe default on a cluster.
+    On a cluster the session must name one: a job that persists state has no
+    safe default there, so this raises. Only a ``local`` master, where every
+    task runs on this machine, gets a fresh folder of its own when none is set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder "
-            "(e.g. on HDFS or object storage) or pass explicit output paths"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder "
+                "(e.g. on HDFS or object storage) or pass explicit output paths"
+            )
+        root = tempfile.mkdtemp(prefix="postpulse-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return str(root).rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job outputs (``ensure_checkpoint_dir``)."""
+    return ensure_checkpoint_dir(spark)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared root."""
     return f"{shared_root(spark)}/postpulse/{name}-{uuid.uuid4().hex[:12]}"

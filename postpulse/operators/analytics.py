@@ -49,9 +49,21 @@ def labelled(posts: DataFrame) -> DataFrame:
     )
 
 
+_ORDER_COUNTERS = ["favourites_count", "reblogs_count", "replies_count", "quotes_count"]
+
+
+def kept_rows(posts: DataFrame, *cols: str) -> DataFrame:
+    """Kept rows of the small key and tie-break columns plus ``cols``: large
+    columns (text, tags) are read only by the reports that use them."""
+    posts = with_score_column(posts)
+    need = [c for c in KEPT_KEY_COLUMNS if c in posts.columns]
+    need += [c for c in cols if c not in need]
+    return kept_posts(posts.select(*need))
+
+
 def sentiment_daily(posts: DataFrame) -> DataFrame:
     """Per event_date: posts, scored, mean score and label counts of kept rows."""
-    kept = _kept(posts)
+    kept = kept_rows(posts)
     return kept.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("posts"), *score_stats(), *label_counts()
     )
@@ -60,7 +72,7 @@ def sentiment_daily(posts: DataFrame) -> DataFrame:
 def sentiment_hourly(posts: DataFrame) -> DataFrame:
     """Per UTC hour of creation: posts, scored, mean score and label counts.
     Rows without a creation time are skipped."""
-    kept = _kept(posts)
+    kept = kept_rows(posts)
     return (
         kept.filter(F.col("created_at").isNotNull())
         .groupBy(utc_hour("created_at").alias("hour_start"))
@@ -68,18 +80,6 @@ def sentiment_hourly(posts: DataFrame) -> DataFrame:
     )
 
 
-_ORDER_COUNTERS = ["favourites_count", "reblogs_count", "replies_count", "quotes_count"]
-
-
-def _kept(posts: DataFrame, *cols: str) -> DataFrame:
-    """Kept rows of the small key and tie-break columns plus ``cols``: large
-    columns (text, tags) are read only by the reports that use them."""
-    posts = with_score_column(posts)
-    need = [c for c in KEPT_KEY_COLUMNS if c in posts.columns]
-    need += [c for c in cols if c not in need]
-    return kept_posts(posts.select(*need))
-
-
 def post_tags(kept: DataFrame) -> DataFrame:
     """(post row, tag_name) for each distinct non-null tag of each post."""
     return kept.withColumn(
@@ -89,14 +89,14 @@ def post_tags(kept: DataFrame) -> DataFrame:
 
 def sentiment_by_tag(posts: DataFrame) -> DataFrame:
     """Per tag (exact name): kept posts carrying it, scored, mean score."""
-    tagged = post_tags(_kept(posts, "tags"))
+    tagged = post_tags(kept_rows(posts, "tags"))
     return tagged.groupBy("tag_name").agg(F.count(F.lit(1)).alias("posts"), *score_stats())
 
 
 def sentiment_by_author(posts: DataFrame) -> DataFrame:
     """Per author: kept posts, scored, mean score and engagement totals, with the
     profile from ``current_authors`` (one row per author, so nothing multiplies)."""
-    kept = _kept(posts, "author_id").filter(F.col("author_id").isNotNull())
+    kept = kept_rows(posts, "author_id").filter(F.col("author_id").isNotNull())
     totals = kept.groupBy("author_id").agg(
         F.count(F.lit(1)).alias("posts"), *score_stats(),
         F.sum(F.col("reblogs_count").cast("long")).alias("reblogs"),
@@ -116,7 +116,7 @@ def sentiment_by_author(posts: DataFrame) -> DataFrame:
 def trending_tags_daily(posts: DataFrame, k: int = 10) -> DataFrame:
     """Per day, the ``k`` tags on most kept posts (ties by name), with mean score."""
     per_day = (
-        post_tags(_kept(posts, "tags"))
+        post_tags(kept_rows(posts, "tags"))
         .groupBy("event_date", "tag_name")
         .agg(F.count(F.lit(1)).alias("posts"), F.avg(score_col()).alias("mean_score"))
     )
@@ -130,7 +130,7 @@ def trending_tags_daily(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def calendar_rollup(posts: DataFrame) -> DataFrame:
     """Volume and mean score at day, month, year and total level (one rollup)."""
-    kept = _kept(posts).select(
+    kept = kept_rows(posts).select(
         F.year("event_date").cast("long").alias("year"),
         F.month("event_date").cast("long").alias("month"),
         F.dayofmonth("event_date").cast("long").alias("day"),
@@ -157,7 +157,7 @@ def slice_posts(
 ) -> DataFrame:
     """Kept posts with start <= event_date < end, optionally carrying ``tag``
     (exact) and by ``author_id``; each post once, with the fact columns."""
-    kept = _kept(posts, *schemas.FACT_POST_COLUMNS, "tags")
+    kept = kept_rows(posts, *schemas.FACT_POST_COLUMNS, "tags")
     cond = (F.col("event_date") >= F.lit(start).cast("date")) & (
         F.col("event_date") < F.lit(end).cast("date")
     )
@@ -185,7 +185,7 @@ def post_match_keys(text: Column, tags: Column) -> Column:
 def brand_sentiment_daily(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """Per watched term and day: kept posts matching it (once each), scored and
     mean score. A post matches on a whole token of its text or a tag, ignoring case."""
-    kept = _kept(posts, "clean_content", "tags")
+    kept = kept_rows(posts, "clean_content", "tags")
     keys = kept.select(
         "post_id", "event_date", "sentiment_score",
         F.explode(post_match_keys(F.col("clean_content"), F.col("tags"))).alias("term"),
@@ -196,7 +196,7 @@ def brand_sentiment_daily(posts: DataFrame, terms: DataFrame) -> DataFrame:
 
 def bot_vs_human_daily(posts: DataFrame) -> DataFrame:
     """Per day and bot flag: kept posts, distinct authors, scored, mean score."""
-    kept = _kept(posts, "is_bot", "author_id")
+    kept = kept_rows(posts, "is_bot", "author_id")
     return kept.groupBy("event_date", "is_bot").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("author_id").alias("authors"),
         *score_stats(),
@@ -205,7 +205,7 @@ def bot_vs_human_daily(posts: DataFrame) -> DataFrame:
 
 def client_app_daily(posts: DataFrame) -> DataFrame:
     """Per day and client application: kept posts, share of the day, mean score."""
-    per_app = _kept(posts, "application_name").groupBy("event_date", "application_name").agg(
+    per_app = kept_rows(posts, "application_name").groupBy("event_date", "application_name").agg(
         F.count(F.lit(1)).alias("posts"), F.avg(score_col()).alias("mean_score")
     )
     day_total = F.sum("posts").over(Window.partitionBy("event_date"))
@@ -218,7 +218,7 @@ def client_app_daily(posts: DataFrame) -> DataFrame:
 def top_engaged_posts_daily(posts: DataFrame, k: int = 5) -> DataFrame:
     """Per day, the ``k`` kept posts with most engagement (reblogs + favourites +
     replies + quotes); ties go to the smaller post id."""
-    kept = _kept(posts, "author_id")
+    kept = kept_rows(posts, "author_id")
     engagement = sum(F.col(c).cast("long") for c in _ORDER_COUNTERS)
     scored = kept.withColumn("engagement", engagement)
     w = Window.partitionBy("event_date").orderBy(
@@ -264,7 +264,7 @@ def repeated_text_posts(posts: DataFrame, min_authors: int = 3) -> DataFrame:
     ``min_authors`` distinct accounts: authors, kept posts, first creation time."""
     from postpulse.functions.text import text_normal_form
 
-    kept = _kept(posts, "clean_content", "author_id")
+    kept = kept_rows(posts, "clean_content", "author_id")
     forms = kept.select(
         text_normal_form("clean_content").alias("text"), "author_id", "created_at"
     ).filter(F.col("text") != "")
@@ -287,7 +287,7 @@ def author_posting_sessions(posts: DataFrame, gap_minutes: int = 30, block_hours
     within ``gap_minutes``, and session numbers are prefix sums over the
     author's blocks. No task sorts all posts of a prolific author.
     """
-    kept = _kept(posts).filter(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
+    kept = kept_rows(posts).filter(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
     gap_us = gap_minutes * 60 * 1_000_000
     t = F.unix_micros("created_at")
     rows = kept.select("author_id", t.alias("_t"), score_col().alias("_score")).withColumn(

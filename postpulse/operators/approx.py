@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
-from postpulse.operators.analytics import _kept, score_col
+from postpulse.operators.analytics import kept_rows, score_col
 
 
 def approx_distinct_authors_daily(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -53,6 +53,6 @@ def sample_posts(posts: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
     """A reproducible sample of kept posts: a post is chosen when a hash of its
     post_id falls below ``fraction``, so the choice depends on the id alone and
     reruns give the same sample. Fact columns, each post once."""
-    kept = _kept(posts)
+    kept = kept_rows(posts)
     unit = (F.xxhash64(F.col("post_id"), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))) / F.lit(2.0**63)
     return kept.filter(unit < F.lit(fraction)).select(*schemas.FACT_POST_COLUMNS)

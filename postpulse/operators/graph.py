@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.config import ensure_checkpoint_dir
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Components of an undirected graph given as ``src``, ``dst`` string columns.
 
@@ -19,6 +21,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     node's component. Min-label propagation: every round each node takes the
     least label among itself and its neighbours, until no label changes.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
@@ -68,6 +71,7 @@ def pagerank(
     back to the driver as two numbers per round.
     Returns ``node``, ``rank``, ``out_weight``, ``in_weight``.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.config import ensure_checkpoint_dir
 from postpulse.functions.ids import id_order
 from postpulse.operators.posts import kept_posts, with_score_column
 from postpulse.sources.sinks import write_dates
@@ -46,6 +47,7 @@ def upsert_posts(spark: SparkSession, incoming: DataFrame, path: str, buckets: i
     so merging the same input again, or date by date in any order, converges
     to the same table.
     """
+    ensure_checkpoint_dir(spark)
     rows = with_score_column(incoming).filter(F.col("post_id").isNotNull())
     rows = rows.select(*schemas.ENRICHED_COLUMNS).withColumn("bucket", post_bucket("post_id", buckets))
     if _table_exists(spark, path):
@@ -163,6 +165,7 @@ def merge_author_history(spark: SparkSession, posts: DataFrame, path: str) -> No
     valid_from. Only open versions are rewritten in place; versions are keyed
     by (author_id, version), so no window spans an author's whole history.
     """
+    ensure_checkpoint_dir(spark)
     if not _table_exists(spark, path):
         author_history(posts).checkpoint(eager=True).write.mode("overwrite").parquet(path)
         return

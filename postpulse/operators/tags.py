@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.analytics import _kept, post_tags
+from postpulse.operators.analytics import kept_rows, post_tags
 from postpulse.operators.graph import connected_components
 
 
 def tag_first_seen(posts: DataFrame) -> DataFrame:
     """Per tag: first day of use, posts on that day, posts overall."""
-    per_day = post_tags(_kept(posts, "tags")).groupBy("tag_name", "event_date").agg(
+    per_day = post_tags(kept_rows(posts, "tags")).groupBy("tag_name", "event_date").agg(
         F.count(F.lit(1)).alias("posts")
     )
     return per_day.groupBy("tag_name").agg(
@@ -45,7 +45,7 @@ def tag_pairs(tags) -> F.Column:
 def tag_cooccurrence(posts: DataFrame) -> DataFrame:
     """Pairs of distinct tags used together: kept posts carrying both and their
     mean score. Names are exact; tag_a < tag_b in code point order."""
-    kept = _kept(posts, "tags")
+    kept = kept_rows(posts, "tags")
     pairs = kept.select("sentiment_score", F.explode(tag_pairs(F.col("tags"))).alias("p"))
     return pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b")).agg(
         F.count(F.lit(1)).alias("posts"), F.avg("sentiment_score").alias("mean_score")
@@ -55,7 +55,7 @@ def tag_cooccurrence(posts: DataFrame) -> DataFrame:
 def tag_sentiment_7day(posts: DataFrame, days: int = 7) -> DataFrame:
     """Per tag and day with posts: posts that day, and posts and mean score over
     the ``days`` calendar days ending that day."""
-    per_day = post_tags(_kept(posts, "tags")).groupBy("tag_name", "event_date").agg(
+    per_day = post_tags(kept_rows(posts, "tags")).groupBy("tag_name", "event_date").agg(
         F.count(F.lit(1)).alias("posts_day"),
         F.sum("sentiment_score").alias("_sum"),
         F.count("sentiment_score").alias("_n"),
@@ -81,7 +81,7 @@ def tag_components(posts: DataFrame) -> DataFrame:
     post's tags), so no pairwise edges are built; components then come from
     iterative label propagation on those distinct edges.
     """
-    kept = _kept(posts, "tags")
+    kept = kept_rows(posts, "tags")
     tags = F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))
     stars = kept.select(F.array_min(tags).alias("hub"), F.explode(tags).alias("tag"))
     edges = stars.select(F.col("tag").alias("src"), F.col("hub").alias("dst")).distinct()

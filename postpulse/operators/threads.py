@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.config import ensure_checkpoint_dir
+
 from postpulse.functions.ids import id_order
 
 
@@ -38,6 +40,7 @@ def thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
     greater) and depth the links needed to reach it. ``orphan`` is true when
     the root itself replies to something.
     """
+    ensure_checkpoint_dir(posts.sparkSession)
     links = reply_links(posts).cache()
     state = links.select(
         "post_id",

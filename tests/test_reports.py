@@ -75,7 +75,7 @@ def test_sample_is_reproducible_and_sized(spark, data_root):
     a = models.sample_posts_by_day(spark, root)
     b = models.sample_posts_by_day(spark, root)
     assert sorted(r.post_id for r in a.collect()) == sorted(r.post_id for r in b.collect())
-    kept = analytics._kept(spark.read.parquet(f"{root}/enriched_posts.parquet"))
+    kept = analytics.kept_rows(spark.read.parquet(f"{root}/enriched_posts.parquet"))
     n_day = {r.event_date: r["count"] for r in kept.groupBy("event_date").count().collect()}
     s_day = {r.event_date: r["count"] for r in a.groupBy("event_date").count().collect()}
     for d, n in n_day.items():
@@ -86,7 +86,7 @@ def test_sample_is_reproducible_and_sized(spark, data_root):
 def test_sentiment_classifier_beats_majority(spark, data_root, scratch):
     root = str(data_root / "sf0.01")
     pred = models.learn_sentiment_classifier(spark, root, out=scratch)
-    kept = analytics._kept(spark.read.parquet(f"{root}/enriched_posts.parquet"))
+    kept = analytics.kept_rows(spark.read.parquet(f"{root}/enriched_posts.parquet"))
     truth = kept.filter(F.col("sentiment_score").isNotNull()).select(
         "post_id", sentiment_label(F.col("sentiment_score")).alias("truth"))
     j = pred.join(truth, "post_id").toPandas()
@@ -197,7 +197,7 @@ def test_quality_report(spark, root):
 def test_topic_clusters_cover_kept_posts(spark, data_root):
     root = str(data_root / "sf0.01")
     got = models.topic_clusters(spark, root)
-    kept = analytics._kept(spark.read.parquet(f"{root}/enriched_posts.parquet"))
+    kept = analytics.kept_rows(spark.read.parquet(f"{root}/enriched_posts.parquet"))
     assert got.agg(F.sum("posts")).first()[0] == kept.count()
     assert got.filter(F.size("top_terms") == 0).count() == 0
 
