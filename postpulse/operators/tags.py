@@ -90,3 +90,36 @@ def tag_components(posts: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("node").alias("tag_name"), "component", "component_size"
     )
+
+
+def tag_lift_daily(posts: DataFrame, days: int = 7) -> DataFrame:
+    """Per tag and day with posts: the tag's share of the day's kept posts, its
+    share over the ``days`` previous calendar days, and the lift (share over
+    trailing share; null when the trailing share is zero or there is no prior
+    day). A lift well above 1 flags a tag that is emerging.
+
+    Daily counts are aggregated first; the trailing sums are range windows per
+    tag over its days and over the daily totals, both bounded by the number of
+    days, never by posts.
+    """
+    kept = kept_rows(posts, "tags")
+    per_tag = post_tags(kept).groupBy("tag_name", "event_date").agg(F.count(F.lit(1)).alias("posts"))
+    totals = kept.groupBy("event_date").agg(F.count(F.lit(1)).alias("day_posts"))
+    trailing_totals = totals.select(
+        "event_date", "day_posts",
+        F.sum("day_posts").over(
+            Window.orderBy(F.unix_date("event_date")).rangeBetween(-days, -1)
+        ).alias("trailing_day_posts"),
+    )
+    w = Window.partitionBy("tag_name").orderBy(F.unix_date("event_date")).rangeBetween(-days, -1)
+    trailing = F.coalesce(F.sum("posts").over(w), F.lit(0))
+    share = F.col("posts") / F.col("day_posts")
+    trailing_share = F.when(F.col("trailing_day_posts") > 0, F.col("_trailing") / F.col("trailing_day_posts"))
+    return (
+        per_tag.withColumn("_trailing", trailing)
+        .join(trailing_totals, "event_date")
+        .select(
+            "tag_name", "event_date", "posts", share.alias("share"), trailing_share.alias("trailing_share"),
+        )
+        .withColumn("lift", F.when(F.col("trailing_share") > 0, F.col("share") / F.col("trailing_share")))
+    )

@@ -141,6 +141,11 @@ def tag_sentiment_7day(spark: SparkSession, root: str) -> DataFrame:
     return tags.tag_sentiment_7day(_scored(spark, root))
 
 
+def tag_lift_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of each tag against its trailing seven-day share."""
+    return tags.tag_lift_daily(_scored(spark, root))
+
+
 def tag_components(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of hashtags connected by co-use."""
     return tags.tag_components(_scored(spark, root))
