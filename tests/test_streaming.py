@@ -145,3 +145,43 @@ def test_late_post_after_restart_lands_once_in_its_own_date(spark, scratch):
     raw = spark.read.parquet(out)
     assert raw.count() == 3
     assert [r.event_date.isoformat() for r in raw.filter(F.col("offset") == 2).collect()] == ["2024-03-11"]
+
+
+def test_stray_file_in_stream_sink_is_not_read(spark, data_root, scratch):
+    root = str(data_root / "sf0.001")
+    layer = runs.silver_refine(spark, root, out=scratch)
+    n = layer.count()
+    # A made-up stray file dropped into the sink's folder outside its commit log.
+    stray = spark.createDataFrame([("x",)], "post_id string")
+    stray.coalesce(1).write.parquet(f"{scratch}/stray-write")
+    import glob
+    import shutil
+    part = glob.glob(f"{scratch}/stray-write/*.parquet")[0]
+    shutil.copy(part, f"{scratch}/silver/event_date=2024-03-01/stray.parquet")
+    from postpulse.sources.tables import read_layer
+    assert read_layer(spark, f"{scratch}/silver", schemas.SILVER).count() == n
+
+
+def test_enrichment_writes_nothing_for_empty_input(spark, data_root, scratch):
+    root = str(data_root / "sf0.001")
+    empty = spark.createDataFrame([], schemas.SILVER)
+    lexicon = spark.read.parquet(f"{root}/sentiment_lexicon.parquet")
+    import os
+    assert ingest.enrich_posts(empty, lexicon, f"{scratch}/enriched") == 0
+    assert not os.path.exists(f"{scratch}/enriched")
+    silver_rows = spark.read.parquet(f"{root}/enriched_posts.parquet").drop("sentiment_score")
+    written = ingest.enrich_posts(silver_rows, lexicon, f"{scratch}/enriched")
+    again = ingest.enrich_posts(silver_rows, lexicon, f"{scratch}/enriched")
+    assert written == again == silver_rows.count() == spark.read.parquet(f"{scratch}/enriched").count()
+
+
+def test_continuous_ingest_processes_available_input(spark, data_root, scratch):
+    root = str(data_root / "sf0.001")
+    from postpulse.streaming.sources import read_message_stream
+    messages = read_message_stream(spark, {"folder": root, "table": "post_messages"})
+    q = jobs.start_bronze(messages, f"{scratch}/bronze", f"{scratch}/ck")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert spark.read.parquet(f"{scratch}/bronze").count() == spark.read.parquet(f"{root}/post_messages.parquet").count()
