@@ -321,3 +321,26 @@ def author_posting_sessions(posts: DataFrame, gap_minutes: int = 30, block_hours
         F.sum("_n").alias("posts"),
         (F.sum("_sum") / F.sum("_scored")).alias("mean_score"),
     ).select("author_id", "session_start", "session_end", "posts", "mean_score")
+
+
+def author_sentiment_drift(posts: DataFrame) -> DataFrame:
+    """Per author and week (weeks start on Monday): kept posts, scored, mean
+    score, and the change of the mean against the author's previous week with a
+    mean, to spot accounts whose tone shifts.
+
+    Weekly means are aggregated first; the comparison is a ``lag`` over each
+    author's weeks, bounded by the number of weeks, not by posts.
+    """
+    kept = kept_rows(posts).filter(F.col("author_id").isNotNull())
+    weekly = kept.groupBy("author_id", F.date_trunc("week", "event_date").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("posts"), *score_stats()
+    )
+    scored_weeks = Window.partitionBy("author_id").orderBy("week_start")
+    previous = F.lag("mean_score").over(scored_weeks)
+    with_prev = weekly.filter(F.col("mean_score").isNotNull()).select(
+        "author_id", "week_start", previous.alias("previous_mean")
+    )
+    return weekly.join(with_prev, ["author_id", "week_start"], "left").select(
+        "author_id", "week_start", "posts", "scored", "mean_score", "previous_mean",
+        (F.col("mean_score") - F.col("previous_mean")).alias("change"),
+    )

@@ -96,6 +96,11 @@ def author_posting_sessions(spark: SparkSession, root: str) -> DataFrame:
     return analytics.author_posting_sessions(_scored(spark, root))
 
 
+def author_sentiment_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean sentiment per author and its change from the previous week."""
+    return analytics.author_sentiment_drift(_scored(spark, root))
+
+
 def current_authors(spark: SparkSession, root: str) -> DataFrame:
     """One row per author with their latest profile."""
     return posts.current_authors(_scored(spark, root))
