@@ -62,10 +62,11 @@ def _count_char(text: Column, ch: str) -> Column:
 
 
 def token_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Distinct texts (``_text_key``, ``text``) -> ``_text_key`` and
-    ``entries``: the text's tokens in order, each with its lexicon kind and
-    valence. Emoticons match the token exactly; other kinds match it after
-    trimming outer punctuation and lower-casing. Texts without tokens give no row.
+    """Distinct texts (``_text_key``, ``text``) -> ``_text_key``, ``entries``
+    (the text's tokens in order, each with its lexicon kind and valence) and
+    the text's counts of '!' and '?'. Emoticons match the token exactly; other
+    kinds match it after trimming outer punctuation and lower-casing. Texts
+    without tokens give no row.
     """
     lex = lexicon.select("token", "kind", "valence").filter(F.col("token").isNotNull())
     emoticons = lex.filter(F.col("kind") == EMOTICON).select(
@@ -74,9 +75,12 @@ def token_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     others = lex.filter(F.col("kind") != EMOTICON).select(
         F.col("token").alias("norm"), F.col("kind").alias("_kind"), F.col("valence").alias("_valence")
     )
-    tokens = texts.select(TEXT_KEY, F.posexplode(whitespace_tokens("text")).alias("pos", "raw")).withColumn(
-        "norm", F.lower(outer_trim_token(F.col("raw")))
-    )
+    tokens = texts.select(
+        TEXT_KEY,
+        _count_char(F.col("text"), "!").alias("_bangs"),
+        _count_char(F.col("text"), "?").alias("_questions"),
+        F.posexplode(whitespace_tokens("text")).alias("pos", "raw"),
+    ).withColumn("norm", F.lower(outer_trim_token(F.col("raw"))))
     looked = join_side_table(join_side_table(tokens, emoticons, "raw", "left"), others, "norm", "left")
     is_emo = F.col("_emo_valence").isNotNull()
     kind = F.when(is_emo, F.lit(EMOTICON)).otherwise(F.col("_kind"))
@@ -86,10 +90,14 @@ def token_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"), F.col("raw"), kind.alias("kind"),
         valence.alias("valence"), caps.alias("caps"),
     )
-    return looked.groupBy(TEXT_KEY).agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    return looked.groupBy(TEXT_KEY).agg(
+        F.array_sort(F.collect_list(entry)).alias("entries"),
+        F.first("_bangs").alias("bangs"),
+        F.first("_questions").alias("questions"),
+    )
 
 
-def _rule_pass(entries: Column, text: Column, p: RuleParams) -> Column:
+def _rule_pass(entries: Column, bangs: Column, questions: Column, p: RuleParams) -> Column:
     """The compound score from ordered entries in one left-to-right pass.
 
     The accumulator keeps the three previous tokens, whether the first
@@ -140,10 +148,10 @@ def _rule_pass(entries: Column, text: Column, p: RuleParams) -> Column:
         before = acc["ab"] + mixed * acc["bb"]
         after = acc["aa"] + mixed * acc["ba"]
         total = F.when(acc["after"], before * p.before_contrast + after * acc["cw"]).otherwise(before)
-        bangs = F.least(_count_char(text, "!"), F.lit(p.max_exclamations)) * p.exclamation_weight
-        q = _count_char(text, "?")
+        bang_boost = F.least(bangs, F.lit(p.max_exclamations)) * p.exclamation_weight
+        q = questions
         quest = F.when(q > 3, F.lit(p.many_questions)).when(q > 1, q * p.question_weight).otherwise(0.0)
-        emphasis = bangs + quest
+        emphasis = bang_boost + quest
         s = F.when(total > 0, total + emphasis).when(total < 0, total - emphasis).otherwise(total)
         compound = F.round(s / F.sqrt(s * s + F.lit(p.alpha)), 4)
         return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound))
@@ -161,14 +169,14 @@ def text_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "clean_con
     texts = posts.select(text_key(text).alias(TEXT_KEY), text.alias("text")).groupBy(TEXT_KEY).agg(
         F.first("text").alias("text")
     )
-    entries = token_entries(texts, lexicon).join(texts, TEXT_KEY)
+    entries = token_entries(texts, lexicon)
     e = F.col("entries")
     words = F.filter(e, lambda x: x["kind"].isin(WORD, EMOTICON))
     s = F.aggregate(words, F.lit(0.0), lambda a, x: a + x["valence"])
     matched = F.size(words)
     return entries.select(
         TEXT_KEY,
-        F.coalesce(_rule_pass(e, F.col("text"), params), F.lit(0.0)).alias("rule_score"),
+        F.coalesce(_rule_pass(e, F.col("bangs"), F.col("questions"), params), F.lit(0.0)).alias("rule_score"),
         s.alias("valence_sum"),
         matched.alias("matched"),
         F.when(matched > 0, F.round(s / F.sqrt(s * s + F.lit(params.alpha)), 4)).otherwise(F.lit(0.0)).alias("lexicon_score"),
