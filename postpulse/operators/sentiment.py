@@ -75,11 +75,15 @@ def token_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     others = lex.filter(F.col("kind") != EMOTICON).select(
         F.col("token").alias("norm"), F.col("kind").alias("_kind"), F.col("valence").alias("_valence")
     )
-    tokens = texts.select(
-        TEXT_KEY,
+    # Counts are computed before the explode: expressions next to a generator
+    # are evaluated per generated row, and would carry the whole text per token.
+    counted = texts.select(
+        TEXT_KEY, "text",
         _count_char(F.col("text"), "!").alias("_bangs"),
         _count_char(F.col("text"), "?").alias("_questions"),
-        F.posexplode(whitespace_tokens("text")).alias("pos", "raw"),
+    )
+    tokens = counted.select(
+        TEXT_KEY, "_bangs", "_questions", F.posexplode(whitespace_tokens("text")).alias("pos", "raw"),
     ).withColumn("norm", F.lower(outer_trim_token(F.col("raw"))))
     looked = join_side_table(join_side_table(tokens, emoticons, "raw", "left"), others, "norm", "left")
     is_emo = F.col("_emo_valence").isNotNull()
