@@ -83,7 +83,8 @@ def tag_components(posts: DataFrame) -> DataFrame:
     """
     kept = kept_rows(posts, "tags")
     tags = F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))
-    stars = kept.select(F.array_min(tags).alias("hub"), F.explode(tags).alias("tag"))
+    hubs = kept.select(tags.alias("tags"), F.array_min(tags).alias("hub"))
+    stars = hubs.select("hub", F.explode("tags").alias("tag"))
     edges = stars.select(F.col("tag").alias("src"), F.col("hub").alias("dst")).distinct()
     labels = connected_components(edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
