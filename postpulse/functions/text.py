@@ -53,9 +53,8 @@ def decode_entities(text: Column | str) -> Column:
         return F.when(F.substring(n, 1, 1) == "#", _code_point_text(numeric)).otherwise(named)
 
     decoded = F.transform(names, decode_one)
-    joined = F.transform(
-        pieces, lambda p, i: F.concat(p, F.coalesce(F.get(decoded, i), F.lit("")))
-    )
+    # zip_with evaluates both arrays once; the last piece pairs with a null.
+    joined = F.zip_with(pieces, decoded, lambda p, d: F.concat(p, F.coalesce(d, F.lit(""))))
     return F.array_join(joined, "")
 
 
