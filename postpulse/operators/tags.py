@@ -99,19 +99,19 @@ def tag_lift_daily(posts: DataFrame, days: int = 7) -> DataFrame:
     trailing share; null when the trailing share is zero or there is no prior
     day). A lift well above 1 flags a tag that is emerging.
 
-    Daily counts are aggregated first; the trailing sums are range windows per
-    tag over its days and over the daily totals, both bounded by the number of
-    days, never by posts.
+    Daily counts are aggregated first; a tag's trailing sum is a range window
+    over its own days, and the trailing daily totals spread each day's total to
+    the following dates, so every step is bounded by days, never by posts.
     """
     kept = kept_rows(posts, "tags")
     per_tag = post_tags(kept).groupBy("tag_name", "event_date").agg(F.count(F.lit(1)).alias("posts"))
     totals = kept.groupBy("event_date").agg(F.count(F.lit(1)).alias("day_posts"))
-    trailing_totals = totals.select(
-        "event_date", "day_posts",
-        F.sum("day_posts").over(
-            Window.orderBy(F.unix_date("event_date")).rangeBetween(-days, -1)
-        ).alias("trailing_day_posts"),
-    )
+    # Each day's total counts toward the ``days`` following dates.
+    spread = totals.select(
+        F.explode(F.sequence(F.date_add("event_date", 1), F.date_add("event_date", days))).alias("event_date"),
+        "day_posts",
+    ).groupBy("event_date").agg(F.sum("day_posts").alias("trailing_day_posts"))
+    trailing_totals = totals.join(spread, "event_date", "left")
     w = Window.partitionBy("tag_name").orderBy(F.unix_date("event_date")).rangeBetween(-days, -1)
     trailing = F.coalesce(F.sum("posts").over(w), F.lit(0))
     share = F.col("posts") / F.col("day_posts")
