@@ -185,3 +185,24 @@ def test_continuous_ingest_processes_available_input(spark, data_root, scratch):
     finally:
         q.stop()
     assert spark.read.parquet(f"{scratch}/bronze").count() == spark.read.parquet(f"{root}/post_messages.parquet").count()
+
+
+def test_dedupe_stream_state_survives_restart(spark, scratch):
+    # Made-up deliveries: post 7 at t0, then after a restart its redelivery 30 minutes later and post 8.
+    folder, out, ck = f"{scratch}/log", f"{scratch}/deduped", f"{scratch}/ck"
+    t0 = dt.datetime(2024, 3, 20, 12, 0)
+
+    def run():
+        raw = jobs.bronze.bronze_rows(
+            spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true").parquet(folder))
+        jobs.start_append(jobs.dedupe_stream(raw), out, ck).awaitTermination()
+
+    first = [_message(0, t0, "7", "2024-03-20T11:59:00Z")]
+    spark.createDataFrame(first, schemas.MESSAGE).coalesce(1).write.parquet(f"{folder}/part1")
+    run()
+    later = [_message(1, t0 + dt.timedelta(minutes=30), "7", "2024-03-20T11:59:00Z"),
+             _message(2, t0 + dt.timedelta(minutes=31), "8", "2024-03-20T12:30:00Z")]
+    spark.createDataFrame(later, schemas.MESSAGE).coalesce(1).write.parquet(f"{folder}/part2")
+    run()
+    got = sorted((r.post_id, r.delivered_at) for r in spark.read.parquet(out).collect())
+    assert got == [("7", t0), ("8", t0 + dt.timedelta(minutes=31))]
