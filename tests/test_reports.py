@@ -12,7 +12,8 @@ from postpulse.functions.labels import sentiment_label
 from postpulse.operators import analytics
 from postpulse.plans import models, reports, scores
 from tests import brute
-from tests.frames import assert_same
+from postpulse.operators.reference_sql import reference_sql
+from tests.frames import assert_same, duck
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -21,8 +22,8 @@ def root(request, data_root):
 
 
 def _kept(root):
-    con = __import__("tests.frames", fromlist=["duck"]).duck(root)
-    from postpulse.operators.reference_sql import reference_sql
+    """Kept rows with every column, from the reference SQL's kept-row rule."""
+    con = duck(root)
     sql = reference_sql("upsert_gold_posts").replace(
         "SELECT post_id, author_id, event_date, created_at, application_name, sentiment_score,\n       reblogs_count, favourites_count, replies_count, quotes_count, visibility, language\nFROM kept",
         "SELECT * FROM kept")
