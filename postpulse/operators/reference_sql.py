@@ -2,8 +2,8 @@
 
 They run over the same tables registered as views under their own names and
 serve as independent checks of the Spark operators. Shared fragments
-(``_kept.sql``, ``_current_authors.sql``) are spliced in where a statement
-names them as ``{kept}`` or ``{current_authors}``.
+(``_kept.sql``, ``_current_authors.sql``, ``_statuses.sql``) are spliced in
+where a statement names them as ``{kept}``, ``{current_authors}`` or ``{statuses}``.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-FRAGMENTS = ("kept", "current_authors")
+FRAGMENTS = ("kept", "current_authors", "statuses")
 
 
 def names() -> list[str]:
