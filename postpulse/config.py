@@ -7,7 +7,6 @@ in ``spark.checkpoint.dir``; callers may also pass explicit paths.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,18 +30,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (also used for
     ``DataFrame.checkpoint``).
 
-    On a cluster the session must name one: a job that persists state has no
-    safe default there, so this raises. Only a ``local`` master, where every
-    task runs on this machine, gets a fresh folder of its own when none is set.
+    The session must name one: a job that persists state has no safe default,
+    so this raises when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; set it to a shared folder "
-                "(e.g. on HDFS or object storage) or pass explicit output paths"
-            )
-        root = tempfile.mkdtemp(prefix="postpulse-")
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; set it to a shared folder "
+            "(e.g. on HDFS or object storage) or pass explicit output paths"
+        )
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return str(root).rstrip("/")

@@ -14,38 +14,63 @@ from pyspark.sql import functions as F
 
 from postpulse.config import ensure_checkpoint_dir
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Components of an undirected graph given as ``src``, ``dst`` string columns.
 
-    Returns ``node``, ``component``: the least node (code point order) of the
-    node's component. Min-label propagation: every round each node takes the
-    least label among itself and its neighbours, until no label changes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Components of an undirected graph given as ``src``, ``dst`` columns of any
+    orderable type.
+
+    Returns ``node``, ``component``: the least node of the node's component.
+    Alternates the large-star and small-star steps of Kiveris et al. (2014):
+    each node links its greater neighbours, then its lesser ones, to the least
+    node it sees. The edges shrink to one star per component in a number of
+    rounds that grows with the logarithm of the longest path, and the loop ends
+    only when a round changes nothing. Each step joins the edges with one
+    minimum per node, so a hub's edges can be split over tasks. Edges with a
+    null end are ignored; a self-edge makes its node a component of its own.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("component")
-    )
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels, both.src == labels.node).select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_changed"),
-        )
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.filter(F.col("_changed")).limit(1).count()
-        labels = nxt.select("node", "component")
-        if changed == 0:
+    ends = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = _directed(ends.filter("src != dst"), "src", "dst").checkpoint()
+    nodes = ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    before = _fingerprint(links)
+    while before[0]:
+        links = _small_star(_large_star(links)).checkpoint()
+        after = _fingerprint(links)
+        if after == before:
             break
-    return labels
+        before = after
+    stars = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    return nodes.join(stars, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+
+
+def _directed(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Distinct edges as ``high``, ``low``."""
+    return edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("high").alias("other"))
+    )
+    least = both.groupBy("node").agg(F.min("other").alias("least"))
+    return both.filter("other > node").join(least, "node").select(
+        F.col("other").alias("high"), F.least("node", "least").alias("low")
+    ).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    moved = links.join(least, "high").filter("low != least").select(
+        F.col("low").alias("high"), F.col("least").alias("low")
+    )
+    return moved.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and an order-free hash of them."""
+    return tuple(links.agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("high", "low")), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))
+    ).first())
 
 
 def pagerank(
