@@ -30,8 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     ends = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    links = _directed(ends.filter("src != dst"), "src", "dst").checkpoint()
-    nodes = ends.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    ends = _directed(ends, "src", "dst").checkpoint()
+    nodes = ends.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    links = ends.filter("high != low")
     before = _fingerprint(links)
     while before[0]:
         links = _small_star(_large_star(links)).checkpoint()
