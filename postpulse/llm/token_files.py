@@ -1,8 +1,9 @@
 """Token ids in raw binary files with constant-time access by document key.
 
 A folder holds one pair of files per shard and a ``manifest`` table. The ``.ids``
-file is the shard's token ids as little-endian unsigned 32-bit integers, document
-after document in ascending key order, each ending with an end id. The ``.idx``
+file is the shard's token ids as little-endian unsigned integers, of 16 bits if the
+vocabulary allows and else of 32, document after document in ascending key order,
+each ending with an end id. The ``.idx``
 file is a minimal perfect hash index: it maps the n distinct keys of the shard to
 0..n-1 without storing or comparing keys, and keeps for each a fingerprint, which
 turns away keys that aren't there, and the place of its documents.
@@ -19,6 +20,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from postpulse.llm.fragments import FragmentEncoder
 from postpulse.llm.shared import Shared
@@ -76,6 +78,7 @@ class TokenShard:
         with self.files.open_input_file(f"{self.path}.idx") as f:
             data = dict(np.load(io.BytesIO(f.read())))
         self.keys, self.offsets = data["keys"], data["offsets"]
+        self.kind = np.dtype(f"<u{data['width']}")
         self.first, self.count, self.prints = data["first"], data["count"], data["prints"]
         self.hash = MinimalHash([
             np.unpackbits(data[f"level{k}"], count=n).astype(bool) for k, n in enumerate(data["sizes"])
@@ -92,10 +95,12 @@ class TokenShard:
         """Token ids of each document with this key, end id included."""
         first, count = self.places(np.array([key], np.int64))
         with self.files.open_input_file(f"{self.path}.ids") as f:
-            return [
-                np.frombuffer(f.read_at(4 * int(self.offsets[d + 1] - self.offsets[d]), 4 * int(self.offsets[d])), "<u4")
-                for d in range(first[0], first[0] + count[0])
-            ]
+            return [self.read(f, self.offsets[d], self.offsets[d + 1]) for d in range(first[0], first[0] + count[0])]
+
+    def read(self, file: pa.NativeFile, begin: int, end: int) -> np.ndarray:
+        """The ids from position ``begin`` to ``end``, as 32-bit integers."""
+        width = self.kind.itemsize
+        return np.frombuffer(file.read_at(width * int(end - begin), width * int(begin)), self.kind).astype("<u4")
 
 
 def write_tokens(
@@ -115,6 +120,8 @@ def write_tokens(
     """
     spark = docs.sparkSession
     encoder = Shared(spark, definition, lambda d: FragmentEncoder(d, bytes.split))
+    most = max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1)
+    kind = "<u2" if most < 1 << 16 else "<u4"
     rows = docs.select(
         F.col(key).cast("long").alias("key"), F.col(text).cast("binary").alias("text"),
         F.xxhash64(text).alias("tie"), F.rand(7).alias("spread"),
@@ -122,7 +129,7 @@ def write_tokens(
     by = ["key", "tie", "spread"]
     rows = rows.repartitionByRange(shards, *by) if shards else rows.repartitionByRange(*by)
     written = rows.sortWithinPartitions("key", "tie").select("key", "text").mapInArrow(
-        lambda batches: _write_shard(batches, path, encoder.get(), end_id),
+        lambda batches: _write_shard(batches, path, encoder.get(), end_id, kind),
         "part int, name string, first long, last long, docs long, ids long",
     ).collect()
     start, manifest = 0, []
@@ -135,19 +142,21 @@ def write_tokens(
     return sum(row["docs"] for row in written)
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], path: str, encoder: FragmentEncoder, end_id: int) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    batches: Iterator[pa.RecordBatch], path: str, encoder: FragmentEncoder, end_id: int, kind: str
+) -> Iterator[pa.RecordBatch]:
     task = TaskContext.get()
     name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}"
     files, root = fs.FileSystem.from_uri(path)
     files.create_dir(root, recursive=True)
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], kind).tobytes()
     keys, missing, lengths = [], 0, []
     with files.open_output_stream(f"{root}/{name}.ids") as out:
         for batch in batches:
             missing += batch["key"].null_count
             keys.append(batch["key"].drop_null().to_numpy())
             for ids in encoder.encode(x.as_py() for x in batch["text"]):
-                out.write(ids + end)
+                out.write(np.frombuffer(ids, "<u4").astype(kind).tobytes() + end)
                 lengths.append(len(ids) // 4 + 1)
     if not lengths:
         return
@@ -157,7 +166,7 @@ def _write_shard(batches: Iterator[pa.RecordBatch], path: str, encoder: Fragment
     order = np.argsort(index.find(distinct))
     data = io.BytesIO()
     np.savez(
-        data, keys=keys, offsets=np.cumsum([0, *lengths]), first=first[order] + missing, count=count[order],
+        data, width=np.dtype(kind).itemsize, keys=keys, offsets=np.cumsum([0, *lengths]), first=first[order] + missing, count=count[order],
         prints=_mixed(distinct[order], 255).astype(np.uint32), sizes=np.array([len(x) for x in index.levels], np.int64),
         **{f"level{k}": np.packbits(x) for k, x in enumerate(index.levels)},
     )
@@ -172,7 +181,8 @@ def _write_shard(batches: Iterator[pa.RecordBatch], path: str, encoder: Fragment
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the files under ``path``: ``doc_id``; ``start``, the
-    number of ids before it in all shards; ``ids``, its raw ids with the end id.
+    number of ids before it in all shards; ``ids``, its ids with the end id as
+    little-endian unsigned 32-bit integers.
     The documents of each key are found through the shard's index."""
     shards = [(r["name"], r["start"]) for r in spark.read.parquet(f"{path}/manifest").orderBy("part").collect()]
 
@@ -199,11 +209,11 @@ def _read_shard(path: str, name: str, start: int) -> Iterator[pa.RecordBatch]:
     with shard.files.open_input_file(f"{shard.path}.ids") as f:
         for group in np.split(np.arange(len(docs)), np.flatnonzero(np.diff(groups)) + 1):
             low = int(begin[group[0]])
-            data = f.read_at(4 * int(end[group[-1]] - low), 4 * low)
+            data = shard.read(f, low, end[group[-1]])
             yield pa.RecordBatch.from_arrays([
                 pa.array([keys[k] for k in group], pa.int64()),
                 pa.array(start + begin[group]),
-                pa.array([data[4 * int(begin[k] - low):4 * int(end[k] - low)] for k in group], pa.binary()),
+                pa.array([data[begin[k] - low:end[k] - low].tobytes() for k in group], pa.binary()),
             ], ["doc_id", "start", "ids"])
 
 
