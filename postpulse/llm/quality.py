@@ -20,7 +20,7 @@ from postpulse.llm.grams import bounded_sample, hashed_grams
 from postpulse.llm.shared import Shared
 from postpulse.llm.words import spaced_words
 
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2000
 BITS = 15
 SIZES = range(3, 5)
 LEAST_WORDS = 50
@@ -29,7 +29,7 @@ MOST_REPEATED = 0.5
 THRESHOLD = 0.5
 SYMBOLS = b"#*$%&|<>"
 _SPACE_AND_TAILS = b"\t\n\x0b\x0c\r " + bytes(range(0x80, 0xC0))  # all but the first byte of each character
-_STEPS = 150
+_EPOCHS, _BATCH = 15, 50
 
 FEATURES_DDL = "struct<grams:array<int>,values:array<float>>"
 FEATURES = pa.struct([("grams", pa.list_(pa.int32())), ("values", pa.list_(pa.float32()))])
@@ -88,27 +88,32 @@ class QualityModel:
 
 
 def fit(inputs: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> QualityModel:
-    """Logistic regression by gradient descent with momentum; every fifth text is
+    """Logistic regression by stochastic gradient descent with momentum; every fifth text is
     kept aside to calibrate. With one class only, or none, all texts score 1."""
     if len(set(good.tolist())) < 2 or len(good) < 10:
         return QualityModel(np.zeros(1 << BITS, np.float32), 30.0)
+    rng = np.random.default_rng(8)
     aside = np.arange(len(inputs)) % 5 == 4
     used = np.flatnonzero(~aside)
-    grams = np.concatenate([inputs[k][0] for k in used])
-    values = np.concatenate([inputs[k][1] for k in used])
-    row = np.repeat(np.arange(len(used)), [len(inputs[k][0]) for k in used])
-    target = good[used].astype(float)
-    balance = np.where(target == 1, 0.5 / max(1, target.sum()), 0.5 / max(1, (1 - target).sum()))
-    weights, speed, bias = np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0
-    for _ in range(_STEPS):
-        margin = np.bincount(row, values * weights[grams], len(used)) + bias
-        error = balance * (1 / (1 + np.exp(-margin)) - target)
-        speed = 0.9 * speed - 20 * (np.bincount(grams, values * error[row], 1 << BITS) + 1e-5 * weights)
-        weights += speed
-        bias -= 2 * error.sum()
+    share = good[used].mean()
+    weights, speed, bias = np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32), 0.0
+    for epoch in range(_EPOCHS):
+        rate = 2 * (1 - epoch / _EPOCHS)
+        order = rng.permutation(used)
+        for batch in np.array_split(order, max(1, len(order) // _BATCH)):
+            # Few rows at a time keep the memory small; both classes weigh the same.
+            grams = np.concatenate([inputs[k][0] for k in batch])
+            values = np.concatenate([inputs[k][1] for k in batch])
+            row = np.repeat(np.arange(len(batch)), [len(inputs[k][0]) for k in batch])
+            target = good[batch]
+            margin = np.bincount(row, values * weights[grams], len(batch)) + bias
+            error = (1 / (1 + np.exp(-margin)) - target) * np.where(target, 0.5 / max(share, 0.01), 0.5 / max(1 - share, 0.01)) / len(batch)
+            speed = 0.9 * speed - rate * (np.bincount(grams, values * error[row], 1 << BITS).astype(np.float32) + np.float32(1e-5) * weights)
+            weights += speed
+            bias -= 0.1 * rate * error.sum()
     margin = np.array([inputs[k][1] @ weights[inputs[k][0]] for k in np.flatnonzero(aside)])
     slope, shift = _calibrate(margin, good[aside].astype(float), bias)
-    return QualityModel(weights.astype(np.float32), shift, slope)
+    return QualityModel(weights, shift, slope)
 
 
 def _calibrate(margin: np.ndarray, target: np.ndarray, bias: float) -> tuple[float, float]:

@@ -31,7 +31,7 @@ _ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_k
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _KEY_CHARS = bytes(b"01"[chr(c).isascii() and (chr(c).isalnum() or chr(c) in "+/_=-")] for c in range(256))
 _HEX_CHARS = bytes(b"01"[c in b"0123456789abcdef"] for c in range(256))
-_DIGIT = re.compile(rb"[0-9]")
+_DIGIT, _LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z]")
 
 # The network sees this many bytes before a candidate, of it and after it.
 _BEFORE, _INSIDE, _AFTER = 20, 44, 12
@@ -69,8 +69,8 @@ def pattern_findings(text: bytes) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: bytes, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Runs of key-like characters with a digit that no finding in ``known`` touches."""
-    runs = [(a, b) for a, b in _runs(text, _KEY_CHARS, CANDIDATE_CHARS) if _DIGIT.search(text, a, b)]
+    """Runs of key-like characters with a digit and a letter that no finding in ``known`` touches."""
+    runs = [(a, b) for a, b in _runs(text, _KEY_CHARS, CANDIDATE_CHARS) if _DIGIT.search(text, a, b) and _LETTER.search(text, a, b)]
     return [(a, b) for a, b in runs if not any(start < b and a < end for start, _, end in known)] if known else runs
 
 
