@@ -11,7 +11,7 @@ TAG = r"<[^>]+>"
 # closing or self-closing, any case, attributes allowed.
 BLOCK_TAG = r"(?i)</?(?:p|br|div|li|blockquote)(?=[\s/>])[^>]*>"
 # The character entities that normalize_text decodes, and numeric references.
-ENTITY = r"&(amp|lt|gt|quot|apos|nbsp|#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6});"
+ENTITY = r"&(amp|lt|gt|quot|apos|nbsp|#[0-9]+|#[xX][0-9a-fA-F]+);"
 NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " "}
 # Runs of Unicode white space, no-break space included.
 WHITESPACE_RUN = r"(?U)\s+"
@@ -37,7 +37,8 @@ def decode_entities(text: Column | str) -> Column:
     """Decode the listed entities and numeric references in one pass.
 
     The text is split around entity matches and re-joined with each match
-    replaced, so an entity produced by decoding is never decoded again.
+    replaced, so an entity produced by decoding is never decoded again. A number
+    that is no character becomes U+FFFD.
     """
     t = _c(text)
     pieces = F.split(t, ENTITY, -1)
@@ -47,9 +48,12 @@ def decode_entities(text: Column | str) -> Column:
         named = F.lit(None).cast("string")
         for k, v in NAMED_ENTITIES.items():
             named = F.when(n == k, F.lit(v)).otherwise(named)
-        hex_cp = F.conv(F.substring(n, 3, 10), 16, 10).cast("long")
-        dec_cp = F.substring(n, 2, 10).cast("long")
-        numeric = F.when(F.lower(F.substring(n, 1, 2)) == "#x", hex_cp).otherwise(dec_cp)
+        digits = F.regexp_replace(n, "^#[xX]?0*", "")
+        hex_cp = F.conv(F.substring(digits, 1, 7), 16, 10).cast("long")
+        dec_cp = F.substring(digits, 1, 8).try_cast("long")
+        code = F.coalesce(F.when(F.lower(F.substring(n, 1, 2)) == "#x", hex_cp).otherwise(dec_cp), F.lit(0))
+        valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+        numeric = F.when(valid, code).otherwise(0xFFFD)
         return F.when(F.substring(n, 1, 1) == "#", _code_point_text(numeric)).otherwise(named)
 
     decoded = F.transform(names, decode_one)

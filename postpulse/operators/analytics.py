@@ -157,7 +157,9 @@ def slice_posts(
 ) -> DataFrame:
     """Kept posts with start <= event_date < end, optionally carrying ``tag``
     (exact) and by ``author_id``; each post once, with the fact columns."""
-    kept = kept_rows(posts, *schemas.FACT_POST_COLUMNS, "tags")
+    # The latest date wins among copies, so earlier rows can go before they are compared.
+    recent = posts.filter(F.col("event_date") >= F.lit(start).cast("date"))
+    kept = kept_rows(recent, *schemas.FACT_POST_COLUMNS, "tags")
     cond = (F.col("event_date") >= F.lit(start).cast("date")) & (
         F.col("event_date") < F.lit(end).cast("date")
     )

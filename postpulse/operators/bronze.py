@@ -21,9 +21,9 @@ def utf8_text(binary: Column | str) -> Column:
 
 
 def parse_envelope(text: Column | str) -> Column:
-    """The message envelope as a struct; malformed JSON gives null fields."""
+    """The message envelope as a struct; text that isn't one JSON object gives null fields."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(c, schemas.ENVELOPE)
+    return F.from_json(F.when(is_json_object(c), c).otherwise("{}"), schemas.ENVELOPE)
 
 
 def event_time(created_at_text: Column, broker_time: Column) -> Column:
@@ -51,8 +51,9 @@ def bronze_rows(messages: DataFrame) -> DataFrame:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one valid JSON object, with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def quarantine_rows(messages: DataFrame) -> DataFrame:

@@ -136,4 +136,6 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank hasn't converged in {max_rounds} rounds")
     return ranks.join(base.select("node", "in_weight"), "node").select("node", "rank", "out_weight", "in_weight")

@@ -158,52 +158,25 @@ def author_history(posts: DataFrame) -> DataFrame:
 def merge_author_history(spark: SparkSession, posts: DataFrame, path: str) -> None:
     """Merge new rows into the history at ``path``.
 
-    Rows at or before an author's last merged row were merged before and change
-    nothing, so a repeated merge is a no-op. Newer rows form versions after the
-    author's open version: when the first has the open version's profile it
-    extends it; otherwise the open version is closed at the new version's
-    valid_from. Only open versions are rewritten in place; versions are keyed
-    by (author_id, version), so no window spans an author's whole history.
+    Beside the versions, the distinct rows they come from are kept with the few
+    columns that matter. Rows can arrive in any order, also before versions that
+    exist, so the authors' history is computed again from the kept and the new
+    rows; a repeated merge changes nothing. Both tables are partitioned by a hash
+    bucket of the author, and only buckets with new rows are read and replaced.
     """
     ensure_checkpoint_dir(spark)
-    if not _table_exists(spark, path):
-        author_history(posts).checkpoint(eager=True).write.mode("overwrite").parquet(path)
-        return
-    history = spark.read.parquet(path)
-    current = history.filter("is_current").select(
-        "author_id", F.col("version").alias("_cur_version"), _profile().alias("_cur_profile"),
-        F.col("_last").alias("_seen"),
-    )
-    fresh = (
-        posts.filter(F.col("author_id").isNotNull())
-        .join(current.select("author_id", "_seen"), "author_id", "left")
-        .filter(F.col("_seen").isNull() | (_order_key() > F.col("_seen")))
-        .drop("_seen")
-    )
-    new = profile_versions(fresh).join(current, "author_id", "left")
-    cont = (F.col("version") == 1) & _profile().eqNullSafe(F.col("_cur_profile"))
-    offset = F.coalesce(F.col("_cur_version"), F.lit(0))
-    first_new = new.filter(F.col("version") == 1).select(
-        "author_id", cont.alias("_cont"), F.col("_last").alias("_new_last")
-    )
-    shifted = (
-        new.join(first_new.select("author_id", "_cont"), "author_id")
-        .filter(~((F.col("version") == 1) & F.col("_cont")))
-        .withColumn("version", (offset + F.col("version") - F.col("_cont").cast("int")).cast("int"))
-        .select("author_id", "version", *PROFILE, "valid_from", "_first", "_last")
-    )
-    old = history.select("author_id", "version", *PROFILE, "valid_from", "_first", "_last")
-    extended = old.join(first_new, "author_id", "left").join(
-        current.select("author_id", "_cur_version"), "author_id", "left"
-    ).select(
-        "author_id", "version", *PROFILE, "valid_from", "_first",
-        F.when((F.col("version") == F.col("_cur_version")) & F.coalesce(F.col("_cont"), F.lit(False)),
-               F.col("_new_last")).otherwise(F.col("_last")).alias("_last"),
-    )
-    merged = _link_versions(extended.unionByName(shifted))
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    rows = posts.filter(F.col("author_id").isNotNull()).select("author_id", "event_date", "created_at", "post_id", *PROFILE)
+    rows = rows.withColumn("bucket", post_bucket("author_id")).distinct()
+    if _table_exists(spark, f"{path}/rows"):
+        touched = rows.select("bucket").distinct()
+        known = spark.read.schema(rows.schema).parquet(f"{path}/rows").join(F.broadcast(touched), "bucket", "left_semi")
+        rows = rows.unionByName(known).distinct()
+    rows = rows.checkpoint(eager=True)
+    versions = author_history(rows).withColumn("bucket", post_bucket("author_id"))
+    write_dates(versions, f"{path}/versions", "bucket")
+    write_dates(rows, f"{path}/rows", "bucket")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The author history with its public columns."""
-    return spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    return spark.read.parquet(f"{path}/versions").select(*HISTORY_COLUMNS)

@@ -2,9 +2,9 @@
 
 Roots are found by pointer doubling: every round each unresolved post jumps to
 its ancestor's ancestor, so a chain of length L resolves in about log2(L)
-rounds of one join each. Posts whose chain runs into a loop never resolve; they
-are walked step by step with their visited path, which stops at the first
-repeated post.
+rounds of one join each. Posts whose chain runs into a loop never resolve. The
+same jumps take them all onto their loops; each loop is then cut at its least
+post, and doubling resolves the rest.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.config import ensure_checkpoint_dir
-
 from postpulse.functions.ids import id_order
+from postpulse.operators.graph import connected_components
 
 
 def reply_links(posts: DataFrame) -> DataFrame:
@@ -25,46 +25,47 @@ def reply_links(posts: DataFrame) -> DataFrame:
     return joined.select("post_id", "parent_id", F.col("_pid").alias("link"))
 
 
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    """Each round reads the previous state twice; a reliable checkpoint keeps
-    the plan from doubling and bounds recomputation after a lost executor."""
-    return df.checkpoint(eager=True)
-
-
-def thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Each post's conversation root. Input: one row per ``post_id`` with its
-    ``parent_id``. Output: post_id, parent_id, root_id, depth, orphan.
+def _follow(links: DataFrame) -> DataFrame:
+    """``post_id``, ``anc``, ``dist``, ``done``: the post where each chain of links
+    ends and the links to it; ``done`` is false where the chain has no end.
 
-    Links are followed only to posts in the input. A chain that returns to a
-    visited post stops: its root is the least id on the loop (longer ids are
-    greater) and depth the links needed to reach it. ``orphan`` is true when
-    the root itself replies to something.
+    Posts of each distance up to the greatest exist on a chain, so when a round
+    resolves none, no later one would. Each round reads the previous state twice;
+    a reliable checkpoint keeps the plan from doubling.
     """
-    ensure_checkpoint_dir(posts.sparkSession)
-    links = reply_links(posts).cache()
     state = links.select(
         "post_id",
         F.coalesce("link", "post_id").alias("anc"),
         F.when(F.col("link").isNull(), 0).otherwise(1).alias("dist"),
         F.col("link").isNull().alias("done"),
-    )
-    state = state.checkpoint(eager=True)
-    for r in range(1, max_rounds + 1):
-        open_ = state.filter(~F.col("done")).alias("s")
-        if open_.limit(1).count() == 0:
-            break
+    ).checkpoint(eager=True)
+    while not (open_ := state.filter(~F.col("done"))).isEmpty():
         look = state.select(
             F.col("post_id").alias("_a"), F.col("anc").alias("_aa"),
             F.col("dist").alias("_ad"), F.col("done").alias("_adone"),
         )
-        stepped = open_.join(look, F.col("s.anc") == F.col("_a")).select(
+        stepped = open_.join(look, F.col("anc") == F.col("_a")).select(
             "post_id", F.col("_aa").alias("anc"),
             (F.col("dist") + F.col("_ad")).alias("dist"), F.col("_adone").alias("done"),
-        )
-        resolved_now = stepped.filter("done").limit(1).count()
-        state = _cut(state.filter("done").unionByName(stepped), r)
-        if resolved_now == 0:
+        ).checkpoint(eager=True)
+        state = state.filter("done").unionByName(stepped)
+        if stepped.filter("done").isEmpty():
             break
+    return state
+
+
+def thread_roots(posts: DataFrame) -> DataFrame:
+    """Each post's conversation root. Input: one row per ``post_id`` with its
+    ``parent_id``. Output: post_id, parent_id, root_id, depth, orphan.
+
+    Links are followed only to posts in the input. A chain that returns to a
+    visited post stops: its root is the least id on the loop (longer ids are
+    greater) and depth the links needed to reach it. ``orphan`` is true when
+    the root itself replies to something.
+    """
+    ensure_checkpoint_dir(posts.sparkSession)
+    links = reply_links(posts).cache()
+    state = _follow(links)
     done = state.filter("done").select("post_id", F.col("anc").alias("root_id"), "dist")
     looped = _loop_roots(links, state.filter(~F.col("done")).select("post_id"))
     roots = done.unionByName(looped)
@@ -80,33 +81,25 @@ def thread_roots(posts: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def _loop_roots(links: DataFrame, pending: DataFrame, max_steps: int = 100_000) -> DataFrame:
-    """Roots of posts whose chains end in a loop: walk one link per round,
-    keeping the path, until the next post is already on it."""
-    step = links.select(F.col("post_id").alias("_n"), F.col("link").alias("_next"))
-    walk = pending.select("post_id", F.array("post_id").alias("path"), F.col("post_id").alias("cur"))
-    finished = None
-    for r in range(1, max_steps + 1):
-        if walk.limit(1).count() == 0:
-            break
-        moved = walk.join(step, F.col("cur") == F.col("_n")).select(
-            "post_id", "path", F.col("_next").alias("cur")
-        )
-        closes = F.array_contains("path", F.col("cur"))
-        ended = moved.filter(closes)
-        loop = F.slice("path", F.array_position("path", F.col("cur")).cast("int"), F.size("path"))
-        least = F.array_min(F.transform(loop, lambda x: id_order(x)))["id"]
-        out = ended.select(
-            "post_id", least.alias("root_id"),
-            (F.array_position("path", least) - 1).cast("int").alias("dist"),
-        )
-        finished = out if finished is None else finished.unionByName(out)
-        walk = _cut(
-            moved.filter(~closes).select("post_id", F.concat("path", F.array("cur")).alias("path"), "cur"), r
-        )
-    if finished is None:
-        return pending.select("post_id", F.lit(None).cast("string").alias("root_id"), F.lit(0).alias("dist")).limit(0)
-    return finished
+def _loop_roots(links: DataFrame, pending: DataFrame) -> DataFrame:
+    """Roots of the ``pending`` posts, whose chains all end in a loop."""
+    if pending.isEmpty():
+        return pending.select("post_id", F.col("post_id").alias("root_id"), F.lit(0).alias("dist"))
+    inside = links.join(pending, "post_id", "left_semi").select("post_id", "link").checkpoint(eager=True)
+    jumps, before = inside.withColumnRenamed("link", "anc"), -1
+    # The posts that jumps end on become fewer until only loops are left.
+    while (left := jumps.select("anc").distinct().count()) != before:
+        before = left
+        further = jumps.select(F.col("post_id").alias("anc"), F.col("anc").alias("_next"))
+        jumps = jumps.join(further, "anc").select("post_id", F.col("_next").alias("anc")).checkpoint(eager=True)
+    members = jumps.select(F.col("anc").alias("post_id")).distinct()
+    loops = inside.join(members, "post_id", "left_semi")
+    least = connected_components(loops.select(id_order("post_id").alias("src"), id_order("link").alias("dst")))
+    roots = least.select(F.col("component.id").alias("post_id"), F.lit(True).alias("_root")).distinct()
+    opened = inside.join(roots, "post_id", "left").select(
+        "post_id", F.when(F.col("_root").isNull(), F.col("link")).alias("link")
+    )
+    return _follow(opened).select("post_id", F.col("anc").alias("root_id"), "dist")
 
 
 def thread_summary(roots: DataFrame, authors: DataFrame) -> DataFrame:

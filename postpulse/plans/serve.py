@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse import config, schemas
 from postpulse.operators import gold, merge
-from postpulse.sources.sinks import replace_table, write_dates
+from postpulse.sources.sinks import replace_dates, replace_table
 from postpulse.sources.tables import read_table
 
 GOLD_TABLES = ("dim_authors", "dim_date", "dim_tags", "fact_posts", "fact_post_tags")
@@ -59,7 +59,7 @@ def refresh_date_partitions(
     out = out or config.job_dir(spark, "fact-posts")
     wanted = [dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates]
     scored = read_table(spark, root, "enriched_posts").filter(F.col("event_date").isin(wanted))
-    write_dates(gold.fact_posts(scored), out)
+    replace_dates(gold.fact_posts(scored), out, wanted)
     return (
         spark.read.parquet(out).filter(F.col("event_date").isin(wanted)).select(*schemas.FACT_POST_COLUMNS)
     )

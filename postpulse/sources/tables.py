@@ -22,13 +22,14 @@ def read_table_stream(
 ) -> DataFrame:
     """Table ``name`` as a file stream under a declared schema.
 
-    A file stream watches a folder, so the folder is the source and a glob
-    filter selects the table's files; files added later are picked up in order.
+    The table is one file or a folder of part files; a stream needs a folder or a
+    pattern, so the path is written as a pattern that fits its own name only.
+    Files added to a folder later are picked up in order.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
