@@ -23,7 +23,8 @@ def hashed_grams(text: bytes, sizes: range, bits: int) -> np.ndarray:
 
 
 def bounded_sample(rows: DataFrame, size: int, by: Column) -> DataFrame:
-    """About ``size`` rows, twice that at most, chosen evenly by a hash of ``by``:
-    the same rows for the same table. For training only."""
+    """About ``size`` rows, chosen evenly by a hash of ``by``: the same rows for the
+    same table. For training only. Rows of equal ``by`` go together, so callers
+    limit what they collect, after making features where the rows lie."""
     share = min(1.0, size / max(1, rows.count()))
-    return rows.filter(F.pmod(F.xxhash64(by), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * size)
+    return rows.filter(F.pmod(F.xxhash64(by), F.lit(1 << 30)) < int(share * (1 << 30)))

@@ -73,7 +73,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int
 
     known = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
     sample = bounded_sample(known.select(F.col(text).cast("binary").alias("text"), F.col(lang).alias("lang")), rows, F.col("text"))
-    table = sample.select("lang", features("text").alias("f")).select("lang", "f.*").toArrow()
+    table = sample.select("lang", features("text").alias("f")).limit(2 * rows).select("lang", "f.*").toArrow()
     languages = sorted(set(table["lang"].to_pylist()))
     target = [languages.index(x) for x in table["lang"].to_pylist()]
     inputs = [(np.asarray(g.values), np.asarray(n.values, np.float32) / sum(n.values.to_numpy())) for g, n in zip(table["grams"], table["counts"], strict=True)]

@@ -141,9 +141,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return pa.array([{"grams": g, "values": v} for g, v in pairs], FEATURES)
 
     known = labels.select(F.col(key).alias("key"), F.col(quality).alias("quality")).dropna()
-    chosen = F.broadcast(bounded_sample(known, rows, F.col("key")))  # at most 2 * rows keys
+    chosen = F.broadcast(bounded_sample(known, rows, F.col("key")).limit(2 * rows))
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).filter("text is not null")
-    table = texts.join(chosen, "key").limit(2 * rows).select("quality", hashed("text").alias("f")).select("quality", "f.*").toArrow()
+    table = texts.join(chosen, "key").select("quality", hashed("text").alias("f")).limit(2 * rows).select("quality", "f.*").toArrow()
     inputs = [(np.asarray(g.values), np.asarray(v.values)) for g, v in zip(table["grams"], table["values"], strict=True)]
     return fit(inputs, np.array(table["quality"].to_pylist()) == 1)
 

@@ -173,7 +173,7 @@ def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Sec
         return pa.array([labelled_views(x.as_py()) for x in texts], SAMPLES)
 
     known = docs.select(F.col(text).cast("binary").alias("text")).filter("text is not null")
-    table = bounded_sample(known, rows, F.col("text")).select(F.explode(samples("text")).alias("s")).select("s.*").toArrow()
+    table = bounded_sample(known, rows, F.col("text")).select(samples("text").alias("s")).limit(2 * rows).select(F.inline("s")).toArrow()
     return fit(table["view"].to_pylist(), np.array(table["secret"].to_pylist(), bool))
 
 
