@@ -14,13 +14,18 @@ across batches (``latest_by_key``).
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from postpulse import schemas
+from postpulse.functions.time import utc_date
 from postpulse.operators import bronze, posts, sentiment, silver
 from postpulse.operators.analytics import score_col
 from postpulse.sources.tables import read_layer
@@ -60,23 +65,61 @@ def start_silver(
     return _trigger(writer, available_now).start()
 
 
-def dedupe_stream(bronze_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
+def dedupe_stream(
+    bronze_stream: DataFrame, delay: dt.timedelta = dt.timedelta(hours=1), keep_state: dt.timedelta = dt.timedelta(days=7)
+) -> DataFrame:
     """Clean English posts without redeliveries of a post id within ``delay``
-    of broker time, plus ``delivered_at``. State per post id expires once the
-    broker-time watermark passes it; event time plays no part, so late posts
-    are never dropped. Null ids pass through."""
+    of broker time, plus ``delivered_at``.
+
+    A new post is kept however far its broker time lies behind the newest one, as
+    the watermark follows the time of arrival, which is never late. State per post
+    id holds the times of its kept deliveries and expires when none has arrived for
+    ``keep_state``. Deliveries without an id or a broker time pass through.
+    """
     english = silver.filter_language(bronze_stream)
-    with_id = (
-        english.filter(F.col("value.id").isNotNull())
-        .withColumn("_post_id", F.col("value.id"))
-        .withWatermark("timestamp", delay)
-        .dropDuplicatesWithinWatermark(["_post_id"])
-        .drop("_post_id")
+    keyed = F.col("value.id").isNotNull() & F.col("timestamp").isNotNull()
+    first = (
+        english.filter(keyed)
+        .select(
+            F.col("value.id").alias("post_id"), F.unix_micros("timestamp").alias("at"), F.to_json("value").alias("envelope"),
+            F.current_timestamp().alias("arrived"),
+        )
+        .withWatermark("arrived", "0 seconds")
+        .groupBy("post_id")
+        .applyInPandasWithState(
+            _first_deliveries(delay, keep_state), "at long, envelope string", "kept array<long>", "append", "EventTimeTimeout"
+        )
+        .select(F.from_json("envelope", schemas.ENVELOPE).alias("value"), F.timestamp_micros("at").alias("timestamp"))
+        .withColumn("event_date", utc_date(bronze.event_time(F.col("value.created_at"), F.col("timestamp"))))
     )
-    kept = with_id.unionByName(english.filter(F.col("value.id").isNull()))
+    kept = first.unionByName(english.filter(~keyed).select(*first.columns))
     return silver.flatten_posts(kept, extra=["timestamp"]).withColumnRenamed("timestamp", "delivered_at")
 
 
+def _first_deliveries(delay: dt.timedelta, keep_state: dt.timedelta):
+    """The state function of ``dedupe_stream``: keeps the deliveries of one post id
+    that lie more than ``delay`` from every other kept one."""
+    micros, hold = delay // dt.timedelta(microseconds=1), keep_state // dt.timedelta(microseconds=1)
+
+    def choose(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        kept = list(state.get[0]) if state.exists else []
+        for batch in batches:
+            fresh = []
+            for row, at in batch["at"].sort_values().items():
+                if all(abs(at - other) > micros for other in kept):
+                    kept.append(int(at))
+                    fresh.append(row)
+            yield batch.loc[fresh, ["at", "envelope"]]
+        newest = max(kept)
+        state.update(([at for at in kept if at >= newest - hold],))
+        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + hold // 1000)
+
+    return choose
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str, partition_col: str | None = "event_date",
                  available_now: bool = True) -> StreamingQuery:
     """Append a stream to Parquet with its own checkpoint."""

@@ -122,7 +122,7 @@ def _message(offset, ts, post_id, created, language="en"):
     env = {"id": post_id, "created_at": created, "content": "<p>fine day</p>",
            "account": {"id": "1", "acct": "a", "display_name": "A"}, "visibility": "public",
            "language": language, "raw": {"favourites_count": 1, "tags": [{"name": "t", "url": None}]}}
-    return ("posts", 0, offset, ts, post_id.encode(), json.dumps(env).encode())
+    return ("posts", 0, offset, ts, (post_id or "").encode(), json.dumps(env).encode())
 
 
 def test_late_post_after_restart_lands_once_in_its_own_date(spark, scratch):
@@ -206,3 +206,22 @@ def test_dedupe_stream_state_survives_restart(spark, scratch):
     run()
     got = sorted((r.post_id, r.delivered_at) for r in spark.read.parquet(out).collect())
     assert got == [("7", t0), ("8", t0 + dt.timedelta(minutes=31))]
+
+
+def test_dedupe_stream_keeps_new_posts_behind_the_newest(spark, scratch):
+    # Made-up deliveries: after a post of noon, a new one three hours older and redeliveries of both.
+    folder, out, ck = f"{scratch}/log", f"{scratch}/deduped", f"{scratch}/ck"
+    noon, hour = dt.datetime(2024, 3, 20, 12, 0), dt.timedelta(hours=1)
+    parts = [
+        [(noon, "7")],
+        [(noon - 3 * hour, "8"), (noon + hour / 2, "7"), (noon - 2.5 * hour, "8")],
+        [(noon - 2.2 * hour, "8"), (noon + 2 * hour, "7"), (noon, None), (noon, None)],
+    ]
+    for k, part in enumerate(parts):
+        rows = [_message(10 * k + n, at, post, "2024-03-20T08:00:00Z") for n, (at, post) in enumerate(part)]
+        spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.parquet(f"{folder}/part{k}")
+        raw = jobs.bronze.bronze_rows(
+            spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true").parquet(folder))
+        jobs.start_append(jobs.dedupe_stream(raw), out, ck).awaitTermination()
+    got = sorted((r.post_id or "", r.delivered_at) for r in spark.read.parquet(out).collect())
+    assert got == [("", noon), ("", noon), ("7", noon), ("7", noon + 2 * hour), ("8", noon - 3 * hour)]
