@@ -1,8 +1,8 @@
 """Approximate and sampled reports over kept rows.
 
 Sketches are Spark's own mergeable aggregates: HyperLogLog++ for distinct
-counts and the Greenwald-Khanna based ``percentile_approx`` for quantiles; both
-combine per partition before the shuffle and keep bounded state per group.
+counts, the Greenwald-Khanna based ``percentile_approx`` for quantiles and
+``approx_top_k`` for frequent items; all combine per partition before the shuffle and keep bounded state per group.
 """
 
 from __future__ import annotations
@@ -33,19 +33,21 @@ def approx_score_quantiles_daily(posts: DataFrame, accuracy: int = 10_000) -> Da
     )
 
 
-def heavy_tags(posts: DataFrame, min_share: float = 0.01) -> DataFrame:
+def heavy_tags(posts: DataFrame, min_share: float = 0.01, tracked: int = 16_000) -> DataFrame:
     """Tags whose count (once per row they appear in, exact names, nulls
-    skipped) is at least ``min_share`` of all such counts, with their share.
+    skipped) is about ``min_share`` or more of all such counts, with their share.
 
-    Counting is one pass of map-side combined aggregation: the shuffle carries
-    at most one partial count per distinct tag and partition. The total comes
-    back to the driver as one number and becomes the threshold of the filter.
+    One pass with a frequent-items sketch, which keeps ``tracked`` names however
+    many there are: counts are exact up to that many distinct tags and else off by
+    at most 3.5 / ``tracked`` of the total. The bar lies lower by 5%, so that no tag
+    of ``min_share`` is missed.
     """
-    tags = posts.select(F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("tag_name"))
-    counts = tags.groupBy("tag_name").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = counts.agg(F.sum("count_estimate").alias("t")).first()["t"] or 0
-    return counts.filter(F.col("count_estimate") >= F.lit(min_share * total)).select(
-        "tag_name", "count_estimate", (F.col("count_estimate") / F.lit(max(total, 1))).alias("share")
+    tags = posts.select(F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("tag"))
+    most = int(1.1 / min_share) + 1  # no more tags can reach the bar
+    found = tags.agg(F.expr(f"approx_top_k(tag, {most}, {tracked})").alias("top"), F.count("tag").alias("total"))
+    counts = found.select("total", F.inline("top").alias("tag_name", "count_estimate"))
+    return counts.filter(F.col("count_estimate") >= 0.95 * min_share * F.col("total")).select(
+        "tag_name", "count_estimate", (F.col("count_estimate") / F.col("total")).alias("share")
     )
 
 
