@@ -6,16 +6,16 @@ Text", ICWSM 2014): word valences from a lexicon, adjusted by degree words,
 negations, capitals, a contrastive conjunction and exclamation marks, summed and
 normalised into [-1, 1].
 
-Plan, per distinct text (rows are keyed by a SHA-256 digest of their text, so a
-text repeated across many posts is scored once and a hot text never lands
-whole in one task):
-
-1. deduplicate texts by digest (map-side combined);
-2. explode each text into positioned tokens and hash-join them with the
-   lexicon (broadcast when a count proves it small, shuffled otherwise);
-3. regroup the looked-up tokens by digest, sort by position, and apply the
-   rules in one left-to-right ``aggregate`` pass that carries the three
-   previous tokens, so the cost is linear in the text's length;
+Plan (texts are known by a SHA-256 digest, so a text repeated across many posts
+never lands whole in one task):
+
+1. explode each post's text into positioned tokens, with its counts of tokens,
+   capitals and marks, and hash-join them with the lexicon (broadcast when a count
+   proves it small, shuffled otherwise);
+2. regroup only the tokens that the lexicon knows, by digest; a set of them merges
+   equal texts before the shuffle;
+3. sort them by position and apply the rules in one left-to-right ``aggregate``
+   pass that carries the three previous ones, so the cost is linear;
 4. join the scores back to the rows by digest (AQE splits a skewed digest).
 """
 
@@ -34,7 +34,7 @@ from postpulse.operators.joins import join_side_table
 WORD, EMOTICON = "word", "emoticon"
 BOOSTER, DAMPENER, NEGATION, CONTRAST = "booster", "dampener", "negation", "contrast"
 TEXT_KEY = "_text_key"
-ENTRY_TYPE = "struct<pos:int,raw:string,kind:string,valence:double,caps:boolean>"
+ENTRY_TYPE = "struct<pos:int,kind:string,valence:double,caps:boolean>"
 
 
 @dataclass(frozen=True)
@@ -62,11 +62,11 @@ def _count_char(text: Column, ch: str) -> Column:
 
 
 def token_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Distinct texts (``_text_key``, ``text``) -> ``_text_key``, ``entries``
-    (the text's tokens in order, each with its lexicon kind and valence) and
-    the text's counts of '!' and '?'. Emoticons match the token exactly; other
-    kinds match it after trimming outer punctuation and lower-casing. Texts
-    without tokens give no row.
+    """Texts (``_text_key``, ``text``; repeats allowed) -> one row per text that has
+    a token of the lexicon: ``_text_key``, ``entries`` (these tokens in order, each
+    with its position, kind and valence) and the text's counts of '!', '?', tokens
+    and tokens in capitals. Emoticons match the token exactly; other kinds match it
+    after trimming outer punctuation and lower-casing.
     """
     lex = lexicon.select("token", "kind", "valence").filter(F.col("token").isNotNull())
     emoticons = lex.filter(F.col("kind") == EMOTICON).select(
@@ -77,45 +77,44 @@ def token_entries(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
     # Counts are computed before the explode: expressions next to a generator
     # are evaluated per generated row, and would carry the whole text per token.
-    counted = texts.select(
-        TEXT_KEY, "text",
+    in_capitals = lambda t: (t == F.upper(t)) & (t != F.lower(t))
+    counts = ["_bangs", "_questions", "_words", "_capitals"]
+    counted = texts.withColumn("_tokens", whitespace_tokens("text")).select(
+        TEXT_KEY, "_tokens",
         _count_char(F.col("text"), "!").alias("_bangs"),
         _count_char(F.col("text"), "?").alias("_questions"),
+        F.size("_tokens").alias("_words"),
+        F.size(F.filter("_tokens", in_capitals)).alias("_capitals"),
     )
     tokens = counted.select(
-        TEXT_KEY, "_bangs", "_questions", F.posexplode(whitespace_tokens("text")).alias("pos", "raw"),
+        TEXT_KEY, *counts, F.posexplode("_tokens").alias("pos", "raw"),
     ).withColumn("norm", F.lower(outer_trim_token(F.col("raw"))))
     looked = join_side_table(join_side_table(tokens, emoticons, "raw", "left"), others, "norm", "left")
     is_emo = F.col("_emo_valence").isNotNull()
     kind = F.when(is_emo, F.lit(EMOTICON)).otherwise(F.col("_kind"))
     valence = F.when(is_emo, F.col("_emo_valence")).otherwise(F.col("_valence"))
-    caps = (F.col("raw") == F.upper("raw")) & (F.col("raw") != F.lower("raw"))
     entry = F.struct(
-        F.col("pos").cast("int").alias("pos"), F.col("raw"), kind.alias("kind"),
-        valence.alias("valence"), caps.alias("caps"),
+        F.col("pos").cast("int").alias("pos"), kind.alias("kind"),
+        valence.alias("valence"), in_capitals(F.col("raw")).alias("caps"),
     )
-    return looked.groupBy(TEXT_KEY).agg(
-        F.array_sort(F.collect_list(entry)).alias("entries"),
-        F.first("_bangs").alias("bangs"),
-        F.first("_questions").alias("questions"),
+    return looked.filter(kind.isNotNull()).groupBy(TEXT_KEY).agg(
+        F.array_sort(F.collect_set(entry)).alias("entries"), *[F.first(c).alias(c.removeprefix("_")) for c in counts]
     )
 
 
-def _rule_pass(entries: Column, bangs: Column, questions: Column, p: RuleParams) -> Column:
+def _rule_pass(entries: Column, bangs: Column, questions: Column, mixed_case: Column, p: RuleParams) -> Column:
     """The compound score from ordered entries in one left-to-right pass.
 
-    The accumulator keeps the three previous tokens, whether the first
+    The accumulator keeps the three previous entries, whether the first
     contrast word was passed, and the summed word valences before and after it,
-    split into a part without and a part with the capitals boost; whether the
-    boost applies (mixed-case text) is known only at the end, and every rule is
-    linear in it, so the two parts are combined in the final step.
+    split into a part without and a part with the capitals boost, which applies
+    to text of ``mixed_case`` only.
     """
     null_entry = F.lit(None).cast(ENTRY_TYPE)
     init = F.struct(
         null_entry.alias("p1"), null_entry.alias("p2"), null_entry.alias("p3"),
         F.lit(False).alias("after"), F.lit(p.after_contrast).alias("cw"),
         F.lit(0.0).alias("ab"), F.lit(0.0).alias("bb"), F.lit(0.0).alias("aa"), F.lit(0.0).alias("ba"),
-        F.lit(0).alias("n"), F.lit(0).alias("ncaps"),
     )
 
     def step(acc: Column, e: Column) -> Column:
@@ -125,11 +124,12 @@ def _rule_pass(entries: Column, bangs: Column, questions: Column, p: RuleParams)
         a = v0
         b = F.when(e["caps"] & (v0 != 0), sign * p.caps_boost).otherwise(F.lit(0.0))
         mult = F.lit(1.0)
-        for d, prev in enumerate((acc["p1"], acc["p2"], acc["p3"])):
-            degree = F.coalesce(prev["kind"].isin(BOOSTER, DAMPENER), F.lit(False))
-            a = a + F.when(degree, prev["valence"] * sign * p.decay[d]).otherwise(0.0)
-            b = b + F.when(degree & prev["caps"], sign * p.caps_boost * p.decay[d]).otherwise(0.0)
-            negation = F.coalesce(prev["kind"] == F.lit(NEGATION), F.lit(False))
+        for prev in (acc["p1"], acc["p2"], acc["p3"]):
+            decay = F.get(F.array(*map(F.lit, p.decay)), e["pos"] - prev["pos"] - 1)  # null if too far
+            degree = F.coalesce(prev["kind"].isin(BOOSTER, DAMPENER) & decay.isNotNull(), F.lit(False))
+            a = a + F.when(degree, prev["valence"] * sign * decay).otherwise(0.0)
+            b = b + F.when(degree & prev["caps"], sign * p.caps_boost * decay).otherwise(0.0)
+            negation = F.coalesce((prev["kind"] == F.lit(NEGATION)) & decay.isNotNull(), F.lit(False))
             mult = mult * F.when(negation, prev["valence"]).otherwise(1.0)
         a = F.when(is_word, a * mult).otherwise(0.0)
         b = F.when(is_word, b * mult).otherwise(0.0)
@@ -143,12 +143,10 @@ def _rule_pass(entries: Column, bangs: Column, questions: Column, p: RuleParams)
             F.when(acc["after"], acc["bb"]).otherwise(acc["bb"] + b).alias("bb"),
             F.when(acc["after"], acc["aa"] + a).otherwise(acc["aa"]).alias("aa"),
             F.when(acc["after"], acc["ba"] + b).otherwise(acc["ba"]).alias("ba"),
-            (acc["n"] + 1).alias("n"),
-            (acc["ncaps"] + F.when(e["caps"], 1).otherwise(0)).alias("ncaps"),
         )
 
     def finish(acc: Column) -> Column:
-        mixed = F.when((acc["ncaps"] > 0) & (acc["ncaps"] < acc["n"]), F.lit(1.0)).otherwise(F.lit(0.0))
+        mixed = F.when(mixed_case, F.lit(1.0)).otherwise(F.lit(0.0))
         before = acc["ab"] + mixed * acc["bb"]
         after = acc["aa"] + mixed * acc["ba"]
         total = F.when(acc["after"], before * p.before_contrast + after * acc["cw"]).otherwise(before)
@@ -165,22 +163,20 @@ def _rule_pass(entries: Column, bangs: Column, questions: Column, p: RuleParams)
 
 def text_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "clean_content",
                 params: RuleParams = RuleParams()) -> DataFrame:
-    """One row per distinct text of ``text_col``: ``_text_key``; ``rule_score``,
+    """One row per distinct text of ``text_col`` with a token of the lexicon: ``_text_key``; ``rule_score``,
     the compound score; ``valence_sum`` and ``matched``, the summed valences
     and count of word and emoticon tokens; ``lexicon_score``, that sum
     normalised and rounded; ``positive_words``, ``negative_words``, ``negations``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = posts.select(text_key(text).alias(TEXT_KEY), text.alias("text")).groupBy(TEXT_KEY).agg(
-        F.first("text").alias("text")
-    )
-    entries = token_entries(texts, lexicon)
+    entries = token_entries(posts.select(text_key(text).alias(TEXT_KEY), text.alias("text")), lexicon)
+    mixed_case = (F.col("capitals") > 0) & (F.col("capitals") < F.col("words"))
     e = F.col("entries")
     words = F.filter(e, lambda x: x["kind"].isin(WORD, EMOTICON))
     s = F.aggregate(words, F.lit(0.0), lambda a, x: a + x["valence"])
     matched = F.size(words)
     return entries.select(
         TEXT_KEY,
-        F.coalesce(_rule_pass(e, F.col("bangs"), F.col("questions"), params), F.lit(0.0)).alias("rule_score"),
+        F.coalesce(_rule_pass(e, F.col("bangs"), F.col("questions"), mixed_case, params), F.lit(0.0)).alias("rule_score"),
         s.alias("valence_sum"),
         matched.alias("matched"),
         F.when(matched > 0, F.round(s / F.sqrt(s * s + F.lit(params.alpha)), 4)).otherwise(F.lit(0.0)).alias("lexicon_score"),
@@ -192,8 +188,8 @@ def text_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "clean_con
 
 def with_text_scores(posts: DataFrame, lexicon: DataFrame, text_col: str = "clean_content",
                      params: RuleParams = RuleParams()) -> DataFrame:
-    """``posts`` plus every column of ``text_scores`` for its text (blank
-    text: zero scores and counts)."""
+    """``posts`` plus every column of ``text_scores`` for its text (zero
+    scores and counts where there is none)."""
     scores = text_scores(posts, lexicon, text_col, params)
     keyed = posts.withColumn(TEXT_KEY, text_key(F.col(text_col)))
     joined = keyed.join(scores, TEXT_KEY, "left").drop(TEXT_KEY)
