@@ -170,11 +170,15 @@ def slice_posts(
     return kept.filter(cond).select(*schemas.FACT_POST_COLUMNS)
 
 
-def clean_terms(terms: DataFrame, column: str = "term") -> DataFrame:
-    """Watched terms trimmed of outer white space and lower-cased; null and
-    empty terms drop, repeats count once."""
-    t = F.lower(F.regexp_replace(F.col(column), r"(?U)^\s+|\s+$", ""))
-    return terms.select(t.alias("term")).filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+#: Up to this many watched terms are written into the query that looks for them.
+SHORT_TERM_LIST = 10_000
+
+
+def clean_terms(terms: DataFrame, *keep: str) -> DataFrame:
+    """Watched terms trimmed of outer white space and lower-cased, with the columns
+    ``keep``; null and empty terms drop, repeats count once."""
+    t = F.lower(F.regexp_replace(F.col("term"), r"(?U)^\s+|\s+$", ""))
+    return terms.select(t.alias("term"), *keep).filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
 
 
 def post_match_keys(text: Column, tags: Column) -> Column:
@@ -184,16 +188,55 @@ def post_match_keys(text: Column, tags: Column) -> Column:
     return F.array_distinct(F.concat(tokens, lowered_tags))
 
 
+def term_matches(posts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Kept posts with each watched term that they match, once each: ``term``,
+    ``event_date`` and ``sentiment_score``. A post matches on a whole token of its text
+    or a tag, ignoring case.
+
+    With a short list of terms each text is reduced to those it holds before copies
+    of a post are compared, so no text is shuffled."""
+    known = clean_terms(terms)
+    keys = post_match_keys(F.col("clean_content"), F.col("tags"))
+    short = [row[0] for row in known.limit(SHORT_TERM_LIST + 1).collect()]
+    if len(short) <= SHORT_TERM_LIST:
+        keys = F.filter(keys, lambda key: key.isin(short))
+    kept = kept_rows(with_score_column(posts).withColumn("_terms", keys), "_terms")
+    found = kept.select("event_date", "sentiment_score", F.explode("_terms").alias("term"))
+    return join_side_table(found, known, "term")
+
+
 def brand_sentiment_daily(posts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per watched term and day: kept posts matching it (once each), scored and
-    mean score. A post matches on a whole token of its text or a tag, ignoring case."""
-    kept = kept_rows(posts, "clean_content", "tags")
-    keys = kept.select(
-        "post_id", "event_date", "sentiment_score",
-        F.explode(post_match_keys(F.col("clean_content"), F.col("tags"))).alias("term"),
+    """Per watched term and day: kept posts matching it, scored and mean score."""
+    return term_matches(posts, terms).groupBy("term", "event_date").agg(F.count(F.lit(1)).alias("posts"), *score_stats())
+
+
+def brand_sentiment_alerts(posts: DataFrame, terms: DataFrame, days: int = 7, alert_at: float = 3.0) -> DataFrame:
+    """Per watched term and day with scored posts: their number and mean score, the
+    same over the ``days`` days before, and how far the day departs from them (Welch's
+    statistic). From ``alert_at`` on, ``alert`` says 'drop' or 'rise'; ``owners``
+    lists whom to tell.
+
+    A score counts for its own day and as a base for the ``days`` after it; both are
+    combined before the shuffle, so it carries a few rows per term and day."""
+    ahead = F.when(F.col("event_date").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(days)))
+    scores = (
+        term_matches(posts, terms).filter(score_col().isNotNull())
+        .withColumn("_ahead", F.explode(ahead))
+        .select("term", F.date_add("event_date", F.col("_ahead")).alias("event_date"),
+                F.when(F.col("_ahead") == 0, score_col()).alias("_own"), F.when(F.col("_ahead") > 0, score_col()).alias("_base"))
+    )
+    stats = scores.groupBy("term", "event_date").agg(
+        F.count("_own").alias("scored"), F.avg("_own").alias("mean_score"),
+        F.count("_base").alias("base_scored"), F.avg("_base").alias("base_mean"),
+        F.var_samp("_own").alias("_own"), F.var_samp("_base").alias("_base"),
+    ).filter("scored > 0")
+    error = F.sqrt(F.col("_own") / F.col("scored") + F.col("_base") / F.col("base_scored"))
+    z = F.when(error > 0, (F.col("mean_score") - F.col("base_mean")) / error)
+    owners = clean_terms(terms, "owner").groupBy("term").agg(F.array_sort(F.collect_set("owner")).alias("owners"))
+    return join_side_table(stats.withColumn("z_score", z), owners, "term", "left").select(
+        "term", "event_date", "scored", "mean_score", "base_scored", "base_mean", "z_score",
+        F.when(F.col("z_score") <= -alert_at, "drop").when(F.col("z_score") >= alert_at, "rise").alias("alert"), "owners",
     )
-    matched = join_side_table(keys, clean_terms(terms), "term")
-    return matched.groupBy("term", "event_date").agg(F.count(F.lit(1)).alias("posts"), *score_stats())
 
 
 def bot_vs_human_daily(posts: DataFrame) -> DataFrame:

@@ -77,20 +77,17 @@ def quarantine_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def last_delivery(bronze: DataFrame) -> DataFrame:
-    """One raw row per non-null post id: its last delivery by broker timestamp,
-    then partition, then offset. Rows with a null id all pass through.
-
-    Implemented as a hash aggregate with ``max_by``: duplicates collapse map-side
-    before the shuffle, so even a post id holding a large share of all rows
-    never funnels its copies into one task.
+def last_delivery(deliveries: DataFrame, row: Column) -> DataFrame:
+    """``row``, a struct, of the last delivery of each ``post_id`` by broker timestamp,
+    then partition, then offset. Rows with a null id all pass through, each as a
+    group of its own.
+
+    Duplicates combine before the shuffle, so even a post id holding a large share of
+    all rows never funnels its copies into one task. Only ``row`` and the order move,
+    so callers name just what they need.
     """
-    cols = [c for c in bronze.columns]
-    order = F.struct("timestamp", "partition", "offset")
-    with_id = bronze.filter(F.col("value.id").isNotNull())
-    latest = (
-        with_id.groupBy(F.col("value.id").alias("_post_id"))
-        .agg(F.max_by(F.struct(*cols), order).alias("_row"))
-        .select("_row.*")
+    alone = F.when(F.col("post_id").isNull(), F.monotonically_increasing_id())
+    keyed = deliveries.select(
+        "post_id", alone.alias("_alone"), F.struct("timestamp", "partition", "offset").alias("_order"), row.alias("_row")
     )
-    return latest.unionByName(bronze.filter(F.col("value.id").isNull()))
+    return keyed.groupBy("post_id", "_alone").agg(F.max_by("_row", "_order").alias("_row")).select("_row.*")

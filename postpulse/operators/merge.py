@@ -3,30 +3,29 @@ history with validity ranges (type-2 slowly changing dimension).
 
 Plain Parquet has no MERGE statement, so a merge recomputes only what the
 incoming rows touch and replaces exactly those partitions (dynamic partition
-overwrite). The post table is partitioned by a hash bucket of post_id: a merge
-reads the touched buckets (partition pruning), reduces them together with the
-incoming rows, and rewrites those buckets alone. The reduction is cut from its
-source files with a reliable checkpoint before the overwrite, so a table can be
+overwrite): days of the post table, hash buckets of the author history. The
+reduction is cut from its source files with a reliable checkpoint before the overwrite, so a table can be
 rewritten from itself and a lost executor recomputes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.config import ensure_checkpoint_dir
 from postpulse.functions.ids import id_order
-from postpulse.operators.posts import kept_posts, with_score_column
-from postpulse.sources.sinks import write_dates
+from postpulse.operators.analytics import kept_rows
+from postpulse.operators.posts import kept_posts
+from postpulse.sources.sinks import replace_dates, write_dates
 
 BUCKETS = 64
 
 
-def post_bucket(post_id, buckets: int = BUCKETS):
-    """The bucket of a post id: a stable hash modulo ``buckets``."""
-    return F.pmod(F.xxhash64(post_id), F.lit(buckets)).cast("int")
+def author_bucket(buckets: int = BUCKETS) -> Column:
+    """The bucket of an author: a stable hash modulo ``buckets``."""
+    return F.pmod(F.xxhash64("author_id"), F.lit(buckets)).cast("int")
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -39,23 +38,28 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
 
 
-def upsert_posts(spark: SparkSession, incoming: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+def upsert_posts(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     """Merge scored rows into the post table at ``path``: matched post ids are
     updated when the incoming copy wins, new ids inserted; one row per post id.
 
+    The table is partitioned by ``day``, the event date as text. A scan of ids alone
+    finds the days that hold matched posts; only these and the incoming days are
+    read and replaced, so a day's merge leaves most of the history as it is.
     The winner is the same ``kept_posts`` rule whatever the order of merges,
     so merging the same input again, or date by date in any order, converges
     to the same table.
     """
     ensure_checkpoint_dir(spark)
-    rows = with_score_column(incoming).filter(F.col("post_id").isNotNull())
-    rows = rows.select(*schemas.ENRICHED_COLUMNS).withColumn("bucket", post_bucket("post_id", buckets))
+    day = F.coalesce(F.date_format("event_date", "yyyy-MM-dd"), F.lit("unknown"))
+    rows = kept_rows(incoming).withColumn("day", day).checkpoint()
+    touched, known = rows.select("day"), None
     if _table_exists(spark, path):
-        touched = rows.select("bucket").distinct()
-        existing = spark.read.schema(rows.schema).parquet(path).join(F.broadcast(touched), "bucket", "left_semi")
-        rows = rows.unionByName(existing)
-    merged = kept_posts(rows).checkpoint(eager=True)
-    write_dates(merged, path, "bucket")
+        known = spark.read.schema(rows.schema).parquet(path)
+        touched = touched.union(known.join(rows.select("post_id"), "post_id", "left_semi").select("day"))
+    days = [row[0] for row in touched.distinct().collect()]  # as many as the calendar has
+    if known is not None:
+        rows = kept_posts(rows.unionByName(known.filter(F.col("day").isin(days)))).checkpoint()
+    replace_dates(rows, path, days, "day")
 
 
 def read_posts_table(spark: SparkSession, path: str) -> DataFrame:
@@ -166,13 +170,13 @@ def merge_author_history(spark: SparkSession, posts: DataFrame, path: str) -> No
     """
     ensure_checkpoint_dir(spark)
     rows = posts.filter(F.col("author_id").isNotNull()).select("author_id", "event_date", "created_at", "post_id", *PROFILE)
-    rows = rows.withColumn("bucket", post_bucket("author_id")).distinct()
+    rows = rows.withColumn("bucket", author_bucket()).distinct()
     if _table_exists(spark, f"{path}/rows"):
         touched = rows.select("bucket").distinct()
         known = spark.read.schema(rows.schema).parquet(f"{path}/rows").join(F.broadcast(touched), "bucket", "left_semi")
         rows = rows.unionByName(known).distinct()
     rows = rows.checkpoint(eager=True)
-    versions = author_history(rows).withColumn("bucket", post_bucket("author_id"))
+    versions = author_history(rows).withColumn("bucket", author_bucket())
     write_dates(versions, f"{path}/versions", "bucket")
     write_dates(rows, f"{path}/rows", "bucket")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.labels import sentiment_label
 from postpulse.functions.time import utc_date
+from postpulse.operators.analytics import kept_rows
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
@@ -74,3 +75,19 @@ def stamp_scores(scored: DataFrame, version: str, scored_at=None, score_col: str
     return scored.filter(F.col("post_id").isNotNull()).select(
         "post_id", F.lit(version).alias("model_version"), F.col(score_col).alias("score"), at.alias("scored_at")
     )
+
+
+def serve_scores(posts: DataFrame, scores: DataFrame, versions: tuple[str, ...]) -> DataFrame:
+    """One official score per kept post: that of the first of ``versions`` that has
+    one, else the score stored with the post. ``source`` names the version, or
+    'stored'. Of a version's scores for a post only the latest counts, also if it is null."""
+    latest = [
+        F.max(F.when(F.col("model_version") == v, F.struct("scored_at", "score")))["score"].alias(f"_{k}")
+        for k, v in enumerate(versions)
+    ]
+    given = scores.filter(F.col("model_version").isin(*versions)).groupBy("post_id").agg(*latest)
+    joined = kept_rows(posts).join(given, "post_id", "left")
+    choices = [(F.col(f"_{k}"), v) for k, v in enumerate(versions)] + [(F.col("sentiment_score"), "stored")]
+    score = F.coalesce(*[c for c, _ in choices])
+    source = F.coalesce(*[F.when(c.isNotNull(), v) for c, v in choices])
+    return joined.select("post_id", "event_date", score.alias("score"), source.alias("source"), sentiment_label(score).alias("label"))

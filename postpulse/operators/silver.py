@@ -65,13 +65,17 @@ def silver_rows(bronze: DataFrame, language: str = ENGLISH) -> DataFrame:
     return flatten_posts(filter_language(bronze, language))
 
 
-def dedupe_deliveries(bronze: DataFrame, language: str = ENGLISH) -> DataFrame:
-    """Clean posts with each post id kept once, from its last delivery.
+def dedupe_deliveries(bronze: DataFrame, language: str = ENGLISH, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean posts with each post id kept once, from its last delivery, and their
+    ``extra`` raw columns.
 
     The last delivery is chosen before the language filter, so a post whose last
-    copy is not in ``language`` yields no row even if an earlier copy was.
+    copy is not in ``language`` yields no row even if an earlier copy was. Copies in other languages take part in the choice without their text.
     """
-    return silver_rows(last_delivery(bronze), language)
+    flat = flatten_posts(bronze, ["timestamp", "partition", "offset", *extra])
+    post = F.struct(*schemas.SILVER_COLUMNS, *extra)
+    last = last_delivery(flat, F.struct(F.when(F.col("language") == language, post).alias("post")))
+    return last.filter(F.col("post").isNotNull()).select("post.*")
 
 
 def normalized_messages(bronze: DataFrame) -> DataFrame:

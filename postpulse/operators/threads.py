@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from postpulse.config import ensure_checkpoint_dir
 from postpulse.functions.ids import id_order
+from postpulse.operators.analytics import label_counts
 from postpulse.operators.graph import connected_components
+from postpulse.operators.sentiment import with_text_scores
+
+REPLY_COLUMNS = ("in_reply_to_id", "in_reply_to_account_id")
 
 
 def reply_links(posts: DataFrame) -> DataFrame:
@@ -112,3 +116,23 @@ def thread_summary(roots: DataFrame, authors: DataFrame) -> DataFrame:
         F.count_distinct("author_id").alias("participants"),
         F.max("orphan").alias("orphan"),
     )
+
+
+def reply_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per account that was replied to: replies, distinct known repliers, and the mean
+    and labels of the replies' word-valence scores.
+
+    Input: clean posts, one row per post, with ``REPLY_COLUMNS``. Posts without an id
+    and replies to oneself are left out; the post that is answered may be missing.
+    """
+    account = F.col("in_reply_to_account_id")
+    replies = posts.filter(
+        F.col("post_id").isNotNull() & F.col("in_reply_to_id").isNotNull() & account.isNotNull()
+        & ~F.col("author_id").eqNullSafe(account)
+    ).select(account.alias("account_id"), "author_id", "clean_content")
+    scored = with_text_scores(replies, lexicon).withColumn("sentiment_score", F.col("lexicon_score"))
+    positive, _, negative = label_counts()
+    return scored.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("replies"), F.count_distinct("author_id").alias("repliers"),
+        F.avg("sentiment_score").alias("mean_score"), positive, negative,
+    )

@@ -66,6 +66,11 @@ def brand_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.brand_sentiment_daily(_scored(spark, root), read_table(spark, root, "watch_terms"))
 
 
+def brand_sentiment_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the mood about a watched term leaves that of the week before."""
+    return analytics.brand_sentiment_alerts(_scored(spark, root), read_table(spark, root, "watch_terms"))
+
+
 def bot_vs_human_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily volume and sentiment of bot accounts versus the rest."""
     return analytics.bot_vs_human_daily(_scored(spark, root))

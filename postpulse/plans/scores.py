@@ -20,6 +20,13 @@ def scorer_drift_daily(spark: SparkSession, root: str) -> DataFrame:
     return scorers.scorer_drift_daily(read_table(spark, root, "post_scores"))
 
 
+def serve_post_scores(
+    spark: SparkSession, root: str, versions: tuple[str, ...] = ("xfmr-0.3", "lex-1.1", "lex-1.0")
+) -> DataFrame:
+    """One official score per post, from the best scorer version that has one."""
+    return scorers.serve_scores(read_table(spark, root, "enriched_posts"), read_table(spark, root, "post_scores"), versions)
+
+
 def quality_report(spark: SparkSession, root: str, as_of: dt.datetime | str = "2024-04-01T00:00:00Z") -> DataFrame:
     """Key duplicates and freshness of the message log and the scored layer."""
     return quality.quality_report(

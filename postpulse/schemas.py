@@ -42,7 +42,7 @@ RAW_STATUS = _struct(
         ("followers_count", I), ("following_count", I), ("statuses_count", I), ("bot", B),
     )),
     ("tags", T.ArrayType(_struct(("name", S), ("url", S)))),
-    ("in_reply_to_id", S),
+    ("in_reply_to_id", S), ("in_reply_to_account_id", S),
     ("mentions", T.ArrayType(_struct(("id", S), ("acct", S)))),
 )
 

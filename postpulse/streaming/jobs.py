@@ -131,12 +131,24 @@ def start_append(df: DataFrame, path: str, checkpoint: str, partition_col: str |
     return _trigger(writer, available_now).start()
 
 
-def start_update_log(agg: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run an aggregation in update mode; each micro-batch's changed groups are
-    written to ``path/batch_id=N`` (overwritten if the batch is replayed)."""
+def start_update_log(
+    agg: DataFrame, path: str, checkpoint: str, keys: list[str], available_now: bool = True, compact_every: int = 20
+) -> StreamingQuery:
+    """Run an aggregation in update mode as a live table keyed by ``keys``; each
+    micro-batch's changed groups are written to ``path/since=K/batch_id=N``.
+
+    Every ``compact_every`` batches one batch writes the whole table and starts a new
+    ``since``, so readers go through a bounded number of batches. A batch that is
+    replayed after a restart overwrites its own folder and reads only older ones.
+    Earlier ``since`` folders are left for readers that still use them."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        since = batch_id - batch_id % compact_every
+        if batch_id and since == batch_id:
+            before = batch.sparkSession.read.parquet(f"{path}/since={since - compact_every}")
+            updates = before.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+            batch = _newest(updates, keys)
+        batch.write.mode("overwrite").parquet(f"{path}/since={since}/batch_id={batch_id}")
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
@@ -144,10 +156,9 @@ def start_update_log(agg: DataFrame, path: str, checkpoint: str, available_now:
     return _trigger(writer, available_now).start()
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The live table of an update log: per key, the row of the newest batch."""
-    log = spark.read.parquet(path)
-    cols = [c for c in log.columns if c != "batch_id"]
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the newest batch."""
+    cols = [c for c in log.columns if c not in ("batch_id", "since")]
     return (
         log.groupBy(*keys)
         .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
@@ -155,6 +166,13 @@ def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     )
 
 
+def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The live table written by ``start_update_log``."""
+    log = spark.read.parquet(path)
+    newest = log.agg(F.max("since")).first()[0]
+    return _newest(log.filter(F.col("since") == newest) if newest is not None else log, keys)
+
+
 def hourly_sentiment_agg(scored_stream: DataFrame) -> DataFrame:
     """One-hour tumbling windows on creation time: posts, scored, mean score."""
     return (

@@ -48,7 +48,7 @@ def _scored_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run_update_log(spark: SparkSession, agg: DataFrame, base: str, keys: list[str]) -> DataFrame:
-    jobs.start_update_log(agg, f"{base}/updates", f"{base}/_checkpoints/agg").awaitTermination()
+    jobs.start_update_log(agg, f"{base}/updates", f"{base}/_checkpoints/agg", keys).awaitTermination()
     return jobs.latest_by_key(spark, f"{base}/updates", keys)
 
 

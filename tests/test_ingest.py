@@ -1,6 +1,8 @@
 """Raw and clean layers and message-log reports against brute-force Python."""
 
 import json
+import math
+import re
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -58,6 +60,32 @@ def test_dedupe_matches(spark, root):
     assert len(ids) == len(set(ids))
 
 
+def test_reply_sentiment_received(spark, root):
+    """From the deduplicated posts, their raw statuses and the reference word scores."""
+    posts = [r for r in brute.last_deliveries(brute.raw_rows(root)) if (r["env"] or {}).get("language") == "en"]
+    lexicon = brute.read(root, "sentiment_lexicon")
+    emoticons = dict(lexicon[lexicon.kind == "emoticon"][["token", "valence"]].values)
+    known = dict(lexicon[lexicon.kind == "word"][["token", "valence"]].values)
+    received = {}
+    for r in posts:
+        post, raw = brute.silver_row(r), (r["env"] or {}).get("raw") or {}
+        account = raw.get("in_reply_to_account_id")
+        if post["post_id"] is None or raw.get("in_reply_to_id") is None or account is None or str(account) == post["author_id"]:
+            continue
+        found = [
+            emoticons.get(t, known.get(re.sub(r"^[\W_]+|[\W_]+$", "", t).lower())) for t in (post["clean_content"] or "").split()
+        ]
+        total = sum(v for v in found if v is not None)
+        received.setdefault(str(account), []).append((post["author_id"], round(total / math.sqrt(total * total + 15), 4)))
+    want = [
+        (a, len(x), len({w for w, _ in x} - {None}), sum(s for _, s in x) / len(x), sum(s >= 0.05 for _, s in x), sum(s <= -0.05 for _, s in x))
+        for a, x in received.items()
+    ]
+    columns = ["account_id", "replies", "repliers", "mean_score", "positive", "negative"]
+    assert want
+    assert_same(ingest.reply_sentiment_received(spark, root), pd.DataFrame(want, columns=columns))
+
+
 def test_quarantine_reasons(spark, root, scratch):
     got = ingest.quarantine_bad_messages(spark, root, out=scratch)
     want = []

@@ -225,3 +225,16 @@ def test_dedupe_stream_keeps_new_posts_behind_the_newest(spark, scratch):
         jobs.start_append(jobs.dedupe_stream(raw), out, ck).awaitTermination()
     got = sorted((r.post_id or "", r.delivered_at) for r in spark.read.parquet(out).collect())
     assert got == [("", noon), ("", noon), ("7", noon), ("7", noon + 2 * hour), ("8", noon - 3 * hour)]
+
+
+def test_live_table_is_compacted_across_restarts(spark, scratch):
+    """Four runs of a batch each; every second batch writes the whole table."""
+    for day in range(1, 5):
+        rows = [("steady", 1)] * (day == 1) + [("busy", day)]
+        spark.createDataFrame(rows, "name string, n int").write.mode("append").parquet(f"{scratch}/in")
+        counts = spark.readStream.schema("name string, n int").parquet(f"{scratch}/in").groupBy("name").agg(F.sum("n").alias("n"))
+        jobs.start_update_log(counts, f"{scratch}/live", f"{scratch}/_checkpoint", ["name"], compact_every=2).awaitTermination()
+        live = {r["name"]: r["n"] for r in jobs.latest_by_key(spark, f"{scratch}/live", ["name"]).collect()}
+        assert live == {"steady": 1, "busy": sum(range(1, day + 1))}
+    newest = spark.read.parquet(f"{scratch}/live/since=2/batch_id=2")
+    assert {r["name"] for r in newest.collect()} == {"steady", "busy"}
