@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.ids import id_greater, id_order
+from postpulse.operators.bronze import parse_envelope, utf8_text
 from postpulse.operators.joins import join_side_table
 
 STATUS_COLUMNS = ["page_id", "instance", "fetched_at", "position", "status_id", "created_at", "status"]
@@ -20,6 +21,11 @@ def _id_type(v: Column) -> Column:
     return F.schema_of_variant(F.variant_get(v, "$.id", "variant"))
 
 
+def _id_text(v: Column) -> Column:
+    """The id as text when it is a JSON string or number, else null."""
+    return F.when((_id_type(v) == "STRING") | _id_type(v).rlike(NUMERIC_JSON), F.variant_get(v, "$.id", "string"))
+
+
 def read_status_pages(pages: DataFrame) -> DataFrame:
     """One row per status of every body that is a JSON array; other bodies
     (error objects, truncated JSON, empty arrays) give no rows and never fail.
@@ -122,11 +128,19 @@ def status_envelopes(statuses: DataFrame) -> DataFrame:
         field("$.language").alias("language"),
         v.alias("raw"),
     )
-    key = F.when(
-        _id_type(v) == "STRING", F.variant_get(v, "$.id", "string")
-    ).when(_id_type(v).rlike(NUMERIC_JSON), F.variant_get(v, "$.id", "string"))
     return statuses.withColumn("_v", F.try_parse_json("status")).select(
         "instance", "page_id", "position",
-        F.coalesce(key, F.lit("")).alias("key"),
+        F.coalesce(_id_text(v), F.lit("")).alias("key"),
         F.to_json(envelope, {"ignoreNullFields": "false"}).alias("value"),
     )
+
+
+def lost_statuses(statuses: DataFrame, messages: DataFrame) -> DataFrame:
+    """Statuses whose id is in no message, each id once from its latest copy.
+
+    Ids compare as text, whatever the server. A message counts as received only if
+    its value is a JSON object, not by its key. Statuses without an id are left out.
+    """
+    received = messages.select(parse_envelope(utf8_text("value"))["id"].alias("status_id")).filter("status_id IS NOT NULL")
+    known = statuses.withColumn("status_id", _id_text(F.try_parse_json("status"))).filter("status_id IS NOT NULL")
+    return _latest_copy(known.join(received, "status_id", "left_anti"), ["status_id"])

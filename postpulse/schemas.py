@@ -39,7 +39,7 @@ RAW_STATUS = _struct(
     ("reblogs_count", I), ("favourites_count", I), ("replies_count", I), ("quotes_count", I),
     ("application", _struct(("name", S))),
     ("account", _struct(
-        ("followers_count", I), ("following_count", I), ("statuses_count", I), ("bot", B),
+        ("id", S), ("acct", S), ("followers_count", I), ("following_count", I), ("statuses_count", I), ("bot", B),
     )),
     ("tags", T.ArrayType(_struct(("name", S), ("url", S)))),
     ("in_reply_to_id", S), ("in_reply_to_account_id", S),
