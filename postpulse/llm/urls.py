@@ -62,8 +62,21 @@ def matching_rule(host: Column, path: Column, rules: tuple[Rule, ...] = RULES) -
     return found
 
 
-def _address(host: Column, path: Column) -> Column:
-    return F.struct(host.alias("host"), path.alias("path"))
+def query_of(url: Column) -> Column:
+    """The query with its question mark, up to a fragment; empty if there is none."""
+    return F.coalesce(F.regexp_extract(_rest(url), r"^[^?#]*(\?[^#]*)", 1), F.lit(""))
+
+
+def _address(url: Column) -> Column:
+    """What tells pages apart: all but the fragment, and the scheme, as rules hold for all schemes."""
+    return F.struct(host_of(url).alias("host"), path_of(url).alias("path"), query_of(url).alias("query"))
+
+
+def _unescaped(value: Column) -> Column:
+    """An HTML attribute with its character references for the delimiters of a URL replaced."""
+    for char, name in (("/", "sol"), (":", "colon"), ("?", "quest"), ("=", "equals"), ("&", "amp")):
+        value = F.regexp_replace(value, f"(?i)&({name}|#0*{ord(char)}|#x0*{ord(char):x});", char)
+    return value
 
 
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -73,13 +86,13 @@ def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> Da
     refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH, 1), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     own = F.col(url)
     links = pages.select(own.alias("url"), F.explode(F.array(canonical, refresh)).alias("target")).filter("target != ''")
-    own, target = F.col("url"), F.col("target")
+    own, target = F.col("url"), _unescaped(F.col("target"))
     whole = (
         F.when(target.contains("://"), target)
         .when(target.startswith("//"), F.concat(F.lit("http:"), target))
         .when(target.startswith("/"), F.concat(F.lit("http://"), host_of(own), target))
     )
-    links = links.select(_address(host_of(own), path_of(own)).alias("src"), _address(host_of(whole), path_of(whole)).alias("dst"))
+    links = links.select(_address(own).alias("src"), _address(whole).alias("dst"))
     return links.filter("src.host != '' AND dst.host != '' AND src != dst").distinct()
 
 
@@ -91,7 +104,7 @@ def judge_urls(
     A rule's verdict always holds for the addresses it fits. An address without a
     rule is blocked if one of its aliases is blocked by a rule and none is allowed
     by one, and allowed otherwise. Aliases are connected by ``links`` (``src``,
-    ``dst`` structs of host and path), by default ``declared_links``. A null url,
+    ``dst`` structs of host, path and query), by default ``declared_links``. A null url,
     or one without ``://``, has an empty host and path and is allowed.
     ``rules`` is a short list, as each becomes a condition of its own.
     """
@@ -100,12 +113,12 @@ def judge_urls(
     blocked = ruled.groupBy("component").agg(
         F.max(F.col("verdict") == "block").alias("block"), F.max(F.col("verdict") == "allow").alias("allow")
     ).filter("block AND NOT allow")
-    aliases = same.join(blocked, "component").select(F.col("node.host").alias("host"), F.col("node.path").alias("path"), F.lit(True).alias("_alias"))
+    aliases = same.join(blocked, "component").select("node.host", "node.path", F.col("node.query").alias("_query"), F.lit(True).alias("_alias"))
     found = matching_rule(F.col("host"), F.col("path"), rules)
     return (
-        pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-        .join(aliases, ["host", "path"], "left")
+        pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url)), "_query": query_of(F.col(url))})
+        .join(aliases, ["host", "path", "_query"], "left")
         .withColumn("rule", found["rule"])
         .withColumn("verdict", F.coalesce(found["verdict"], F.when(F.col("_alias"), "block"), F.lit("allow")))
-        .drop("_alias")
+        .drop("_alias", "_query")
     )

@@ -96,7 +96,22 @@ def test_url_verdicts_follow_aliases(spark):
     assert found == {
         1: ("a.example.com", "/de/1", "example.com/de/", "block"), 2: ("example.net", "/en/", "example.net/en/", "allow"), 3: ("example.net", "/fr", "net/", "block"),
         4: ("mirror.test", "/a", None, "block"), 5: ("other.test", "/b", None, "block"), 6: ("", "", None, "allow"), 7: ("", "", None, "allow"),
-        8: ("net", "", None, "allow"), 9: ("c.test", "/", None, "allow"), 10: ("c.test", "/moved", None, "allow"), 11: ("d.test", "/x", None, "allow"),
+        8: ("net", "", None, "allow"), 9: ("c.test", "/", None, "allow"), 10: ("c.test", "/moved", None, "allow"), 11: ("d.test", "/x", None, "block"),
         12: ("d.test", "/x", None, "allow"), 13: ("y.org", "/fr/1", "org/fr/", "allow"), 14: ("notexample.com", "/de/", None, "allow"),
     }
     assert urls.judge_urls(pages.limit(0)).count() == 0
+
+
+def verdicts(spark, pages):
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, page struct<url:string,html:string>").select("page_id", "page.*")
+    return [r["verdict"] for r in urls.judge_urls(rows).orderBy("page_id").collect()]
+
+
+def test_pages_behind_one_script_have_their_own_aliases(spark):
+    canonical = '<link rel="canonical" href="{}">'.format
+    pages = [  # made up for the test
+        ("http://s.test/index.php?id=1", canonical("http://bad.net/")), ("http://s.test/index.php?id=2", canonical("http://y.org/fr/")),
+        ("http://s.test/index.php?id=3#?id=1", None), ("http://s.test/index.php", None), ("https://s.test/index.php?id=1#top", None),
+        ("http://t.test/", canonical("http://s.test/index.php?id=4&amp;l=de")), ("http://s.test/index.php?id=4&l=de", canonical("http://bad.net/4")),
+    ]
+    assert verdicts(spark, pages) == ["block", "allow", "allow", "allow", "block", "block", "block"]
