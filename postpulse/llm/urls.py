@@ -33,6 +33,7 @@ RULES = (
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _CANONICAL = r"""(?i)(<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>)"""
+_BASE = r"""(?i)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?i)(<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>)"""
 
 
@@ -79,20 +80,48 @@ def _unescaped(value: Column) -> Column:
     return value
 
 
+def _resolved(target: Column, base: Column) -> Column:
+    """The absolute address of a link on a page at ``base`` (after RFC 3986); null for
+    one like ``mailto:x``, which names no host."""
+    site, path = F.regexp_extract(base, r"(?s)^.*?://[^/?#]*", 0), path_of(base)
+    own_path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*", 0)
+    folder = F.regexp_extract(path, r"(?s)^/(.*/)?", 1)
+    joined = F.when(own_path.startswith("/"), own_path.substr(F.lit(2), F.length(target))).otherwise(F.concat(folder, own_path))
+    # Dots at the end name a folder. Each ".." takes back the part before it.
+    kept = F.aggregate(
+        F.split(F.regexp_replace(joined, r"(^|/)(\.\.?)$", "$1$2/"), "/"), F.array().cast("array<string>"),
+        lambda done, part: F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.concat(done, F.array(part))),
+    )
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(own_path != "", F.concat(site, F.lit("/"), F.array_join(kept, "/"), rest))
+        .when(target.startswith("?"), F.concat(site, path, target))
+        .otherwise(base)
+    )
+
+
+def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Only ``columns``, as a generator's output: the optimizer copies no expression
+    into those that use it, which would multiply at every step."""
+    return rows.select(F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
 def declared_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Addresses (``src``, ``dst``) that a page's canonical link or refresh
-    redirect declares to be the same. Targets are absolute or start with ``/``."""
+    redirect declares to be the same. Relative targets start from the page's
+    ``<base>``, if it has one, or else from its own address."""
     canonical = F.regexp_extract(F.regexp_extract(html, _CANONICAL, 1), r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, _REFRESH, 1), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""", 1)
-    own = F.col(url)
-    links = pages.select(own.alias("url"), F.explode(F.array(canonical, refresh)).alias("target")).filter("target != ''")
-    own, target = F.col("url"), _unescaped(F.col("target"))
-    whole = (
-        F.when(target.contains("://"), target)
-        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
-        .when(target.startswith("/"), F.concat(F.lit("http://"), host_of(own), target))
-    )
-    links = links.select(_address(own).alias("src"), _address(whole).alias("dst"))
+    base = F.regexp_extract(html, _BASE, 1)
+    links = pages.select(F.col(url).alias("url"), base.alias("base"), F.explode(F.array(canonical, refresh)).alias("target")).filter("target != ''")
+    own, base, target = F.col("url"), F.col("base"), F.col("target")
+    links = _computed(links, url=own, base=_unescaped(base), target=_unescaped(target))
+    links = _computed(links, url=own, base=F.coalesce(F.when(base != "", _resolved(base, own)), own), target=target)
+    links = _computed(links, url=own, target=_resolved(target, base))
+    links = _computed(links, src=_address(own), dst=_address(target))
     return links.filter("src.host != '' AND dst.host != '' AND src != dst").distinct()
 
 

@@ -115,3 +115,22 @@ def test_pages_behind_one_script_have_their_own_aliases(spark):
         ("http://t.test/", canonical("http://s.test/index.php?id=4&amp;l=de")), ("http://s.test/index.php?id=4&l=de", canonical("http://bad.net/4")),
     ]
     assert verdicts(spark, pages) == ["block", "allow", "allow", "allow", "block", "block", "block"]
+
+
+def test_targets_start_from_their_page(spark):
+    links = {  # made up for the test
+        "de/start.html": "/a/de/start.html", "../x": "/x", "../../../x/./y/..": "/x/", "?page=2": "/a/b?page=2", "/c/../d?e=../f#g": "/d?e=../f",
+        "./": "/a/", "/login?next=http://foo.net/": "/login?next=http://foo.net/", "c?u=//foo.net": "/a/c?u=//foo.net", "HTTP://H.test:8/%2e": "/%2e",
+        "//h.test:8/z": "/z", "&#x2F;m&#47;n?o&#x3d;1&amp;p": "/m/n?o=1&p", "mailto:me@foo.net": None, "#top": None,
+    }
+    pages = [(f"https://h.test:8/a/b?own={k}", f'<meta http-equiv="refresh" content="0; url={t}">') for k, t in enumerate(links)]
+    pages += [("http://h.test:8", "<link rel=canonical href=e>"), ("http://i.test/", '<base href="//h.test:8/f/g"><link rel=canonical href=h>'), ("no/scheme", "<link rel=canonical href=e>")]
+    found = urls.declared_links(spark.createDataFrame(pages, "url string, html string")).select("src.*", "dst.*").collect()
+    expected = [("h.test:8", "/a/b", f"?own={k}", t) for k, t in enumerate(links.values()) if t] + [("h.test:8", "", "", "/e"), ("i.test", "/", "", "/f/h")]
+    assert sorted((*r[:3], r[4] + r[5]) for r in found) == sorted(expected) and {r[3] for r in found} == {"h.test:8"}
+
+
+def test_relative_aliases_of_blocked_pages_are_blocked(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'.format
+    pages = [("http://example.com/x", refresh("de/start.html")), ("http://clean.test/", refresh("/login?next=http://foo.net/"))]  # made up for the test
+    assert verdicts(spark, pages) == ["block", "allow"]
