@@ -23,7 +23,7 @@ from postpulse.llm.shared import Shared
 TRAINING_ROWS = 12_000
 #: Share of known secrets that the threshold must keep.
 RECALL = 0.95
-CANDIDATE_CHARS = 16
+CANDIDATE_CHARS = 8
 KINDS = ("assign", "access", "hex", "learned")
 
 _ASSIGN = re.compile(rb"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -31,7 +31,6 @@ _ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_k
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _KEY_CHARS = bytes(b"01"[chr(c).isascii() and (chr(c).isalnum() or chr(c) in "+/_=-")] for c in range(256))
 _HEX_CHARS = bytes(b"01"[c in b"0123456789abcdef"] for c in range(256))
-_DIGIT, _LETTER = re.compile(rb"[0-9]"), re.compile(rb"[A-Za-z]")
 
 # The network sees this many bytes before a candidate, of it and after it.
 _BEFORE, _INSIDE, _AFTER = 20, 44, 12
@@ -68,10 +67,19 @@ def pattern_findings(text: bytes) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _untouched(text: bytes, spans: list[tuple[int, int]], known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """The spans that no finding in ``known`` touches."""
+    if not known:
+        return spans
+    used = bytearray(len(text))
+    for start, _, end in known:
+        used[start:end] = b"\1" * (end - start)
+    return [(a, b) for a, b in spans if used.find(1, a, b) < 0]
+
+
 def candidates(text: bytes, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Runs of key-like characters with a digit and a letter that no finding in ``known`` touches."""
-    runs = [(a, b) for a, b in _runs(text, _KEY_CHARS, CANDIDATE_CHARS) if _DIGIT.search(text, a, b) and _LETTER.search(text, a, b)]
-    return [(a, b) for a, b in runs if not any(start < b and a < end for start, _, end in known)] if known else runs
+    """Runs of key-like characters that no finding in ``known`` touches."""
+    return _untouched(text, list(_runs(text, _KEY_CHARS, CANDIDATE_CHARS)), known)
 
 
 def view(text: bytes, start: int, end: int, inside: bytes | None = None) -> bytes:
