@@ -82,12 +82,17 @@ def candidates(text: bytes, known: list[tuple[int, int, int]]) -> list[tuple[int
     return _untouched(text, list(_runs(text, _KEY_CHARS, CANDIDATE_CHARS)), known)
 
 
+def stretches(start: int, end: int) -> list[tuple[int, int]]:
+    """Spans that a view holds whole, half over each other, which cover ``start`` to ``end``."""
+    last = max(start, end - _INSIDE)
+    return [(k, k + _INSIDE) for k in range(start, last, _INSIDE // 2)] + [(last, end)]
+
+
 def view(text: bytes, start: int, end: int, inside: bytes | None = None) -> bytes:
     """What the network sees of a span: its bytes and those around it; with
-    ``inside``, as if that stood there instead. Of a long span the middle is passed over."""
-    inside = text[start:end] if inside is None else inside
-    if len(inside) > _INSIDE:
-        inside = inside[: _INSIDE // 2] + inside[-_INSIDE // 2:]
+    ``inside``, as if that stood there instead. It holds the first bytes of a long
+    span; ``stretches`` divides one to be seen whole."""
+    inside = (text[start:end] if inside is None else inside)[:_INSIDE]
     before, after = text[max(0, start - _BEFORE):start], text[end:end + _AFTER]
     return before.rjust(_BEFORE, b"\0") + inside.ljust(_INSIDE, b"\0") + after.ljust(_AFTER, b"\0")
 
@@ -191,7 +196,9 @@ def find_secrets(model: SecretModel, text: bytes | None) -> list[dict]:
         return []
     found = pattern_findings(text)
     if more := candidates(text, found):
-        scores = model.score([view(text, a, b) for a, b in more])
+        seen = [stretches(a, b) for a, b in more]
+        scores = model.score([view(text, a, b) for spans in seen for a, b in spans])
+        scores = np.maximum.reduceat(scores, np.cumsum([0, *map(len, seen[:-1])]))  # a candidate's highest
         found = sorted(found + [(a, 3, b) for (a, b), s in zip(more, scores, strict=True) if s >= model.threshold])
     out, at, chars = [], 0, 0
     for start, kind, end in found:
