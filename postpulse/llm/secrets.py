@@ -21,6 +21,8 @@ from postpulse.llm.grams import bounded_sample
 from postpulse.llm.shared import Shared
 
 TRAINING_ROWS = 12_000
+#: Secrets of one text that the network learns from, at most.
+TRAINING_SECRETS = 8
 #: Share of known secrets that the threshold must keep.
 RECALL = 0.95
 CANDIDATE_CHARS = 8
@@ -142,8 +144,9 @@ class SecretModel:
 
 def fit(views: list[bytes], secret: np.ndarray, recall: float = RECALL) -> SecretModel:
     """Train on labelled views. A fourth is kept aside; the threshold is the
-    highest that keeps ``recall`` of the secrets there, and 0.5 at least. With one
-    class only, or none, nothing is ever found."""
+    highest that keeps ``recall`` of the secrets there, and 0.5 at least. If no secret
+    is there, it is above all other views kept aside. With one class only, or none,
+    nothing is ever found."""
     rng = np.random.default_rng(3)
     model = SecretModel(
         rng.normal(0, 0.5, (256, _EMBEDDED)), rng.normal(0, 0.2, (_EMBEDDED * _WIDE, _FILTERS)),
@@ -159,34 +162,45 @@ def fit(views: list[bytes], secret: np.ndarray, recall: float = RECALL) -> Secre
     for step in range(600):
         batch = np.concatenate([rng.choice(yes, 32), rng.choice(no, 32)])
         model.learn(codes[batch], secret[batch].astype(float), 0.5 * (1 - step / 600))
-    known = np.sort(model.score([v for v, s, a in zip(views, secret, aside, strict=True) if s and a]))
-    model.threshold = max(0.5, float(known[int((1 - recall) * len(known))])) if len(known) else 0.5
+    scores = model.score([v for v, a in zip(views, aside, strict=True) if a])
+    known, others = np.sort(scores[secret[aside]]), scores[~secret[aside]]
+    least = known[int((1 - recall) * len(known))] if len(known) else np.nextafter(others.max(initial=0), 2)
+    model.threshold = max(0.5, float(least))
     return model
 
 
 def labelled_views(text: bytes) -> list[dict]:
     """Training samples of one text: what the patterns find are secrets, seen where
-    they stand and in the place of ordinary words; those words are not."""
+    they stand and in the place of ordinary words; those words are not. A text with
+    many findings gives ``TRAINING_SECRETS`` of them, from all its parts."""
     found = pattern_findings(text)
-    words = [m for m in re.finditer(rb"[^\s]{8,}", text) if not any(a < m.end() and m.start() < b for a, _, b in found)]
+    words = _untouched(text, [m.span() for m in re.finditer(rb"[^\s]{8,}", text)], found)
     words = words[:: max(1, len(words) // 3)][:3]
-    out = [{"view": view(text, m.start(), m.end()), "secret": False} for m in words]
-    for start, kind, end in found:
+    out = [{"view": view(text, a, b), "secret": False} for a, b in words]
+    for start, kind, end in found[:: -(-len(found) // TRAINING_SECRETS) or 1]:
         start = _ASSIGN.match(text, start).start(2) if kind == 0 else start
         out.append({"view": view(text, start, end), "secret": True})
-        out += [{"view": view(text, m.start(), m.end(), text[start:end]), "secret": True} for m in words]
+        out += [{"view": view(text, a, b, text[start:end]), "secret": True} for a, b in words]
     return out
 
 
 def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> SecretModel:
-    """Learn from the findings in about ``rows`` whole texts, at most twice as many."""
+    """Learn from about ``rows`` whole texts, at most twice as many: half of them are
+    drawn from the texts with findings, however rare, and half from all texts."""
+
+    @F.arrow_udf("boolean")
+    def has_findings(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(pattern_findings(x.as_py())) for x in texts], pa.bool_())
 
     @F.arrow_udf(SAMPLES_DDL)
     def samples(texts: pa.Array) -> pa.Array:
         return pa.array([labelled_views(x.as_py()) for x in texts], SAMPLES)
 
     known = docs.select(F.col(text).cast("binary").alias("text")).filter("text is not null")
-    table = bounded_sample(known, rows, F.col("text")).select(samples("text").alias("s")).limit(2 * rows).select(F.inline("s")).toArrow()
+    found = bounded_sample(known.filter(has_findings("text")), rows // 2, F.col("text"))
+    others = bounded_sample(known, rows // 2, F.col("text")).filter(~has_findings("text"))
+    seen = [part.select(samples("text").alias("s")).limit(rows) for part in (found, others)]
+    table = seen[0].unionByName(seen[1]).select(F.inline("s")).toArrow()
     return fit(table["view"].to_pylist(), np.array(table["secret"].to_pylist(), bool))
 
 
