@@ -38,6 +38,7 @@ class FragmentEncoder:
         self.space = self.letters[0x20]
         self.lower_case = "Lowercase" in json.dumps(json.loads(definition)["normalizer"])
         self.known: dict[bytes, bytes] = {}
+        self.words: dict[bytes, bytes] = {}  # runs of letters only: marks join no letter, but may join each other
         self.marks: dict[bytes, bytes] = {}
 
     def encode(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
@@ -55,6 +56,7 @@ class FragmentEncoder:
         known = self.known
         if len(known) > KEPT_FRAGMENTS:
             known.clear()
+            self.words.clear()
         new = set().union(*group).difference(known)
         other = []
         for fragment in new:
@@ -82,7 +84,7 @@ class FragmentEncoder:
         left to the full tokenizer, as they can join with their neighbours.
         """
         word = fragment.rstrip(_MARKS)
-        if (packed := self.known.get(word)) is None:
+        if (packed := self.words.get(word)) is None:
             text = word.decode("utf-8", "replace")
             if self.lower_case:
                 text = text.lower()
@@ -94,7 +96,7 @@ class FragmentEncoder:
                 text = text.encode().decode("latin-1").translate(self.letters)
             packed = array("I", [t.id for t in self.tokenizer.model.tokenize(text)]).tobytes()
             if len(word) <= KEPT_BYTES:
-                self.known[word] = packed
+                self.words[word] = packed
         if len(word) == len(fragment):
             return packed
         marks = fragment[len(word):]

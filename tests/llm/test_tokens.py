@@ -39,6 +39,21 @@ def test_any_text_has_the_library_ids(byte_level, word_level):
     check()
 
 
+def test_ids_do_not_depend_on_earlier_texts(byte_level, word_level):
+    encoders = [
+        (Tokenizer.from_str(byte_level), FragmentEncoder(byte_level, bpe.CertainCuts(bpe.token_bytes(byte_level)))),
+        (Tokenizer.from_str(word_level), FragmentEncoder(word_level, bytes.split)),
+    ]
+
+    def check(text):
+        for library, own in encoders:
+            assert np.frombuffer(next(own.encode([text.encode()])), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+    for text in ("(x) y", "(x). y", "-", "-,", "a - b", "a -, b", "İ", "İ.", "12 ", "12. ", ") ) ).", "e\u0301", "e\u0301."):
+        check(text)
+    settings(max_examples=600, deadline=None)(given(SPACE_TEXT | st.text(st.sampled_from("ab().,;:!?-\"' 1İ"), max_size=12))(check))()
+
+
 def test_round_trip(documents, texts, byte_level):
     library = Tokenizer.from_str(byte_level)
     done = bpe.decode(bpe.encode(documents, byte_level), byte_level).select("doc_id", "token_ids", "decoded").collect()
