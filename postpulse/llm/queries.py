@@ -1,7 +1,8 @@
 """The operators of this package over a folder of tables.
 
 Each function takes a session and the folder that holds ``documents``,
-``benchmark``, ``labels`` and ``pages``, and returns one row per document or page.
+``benchmark``, ``labels``, ``pages`` and ``embeddings``. Most return one row per
+document or page.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.config import job_dir
-from postpulse.llm import bpe, decontaminate, languages, licenses, quality, secrets, sharding, simhash, token_files, urls
+from postpulse.llm import (
+    bpe, decontaminate, languages, licenses, phrases, pieces, quality, secrets, sharding, simhash, token_files, urls, whitening,
+)
 from postpulse.sources.tables import read_table
 
 SHARDS = 40
@@ -25,6 +28,12 @@ def tokenizer_definition(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def piece_model(name: str, folder: str | None = None) -> bytes:
+    """The file of SentencePiece model ``name``, found like a tokenizer's definition."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], f"{name}.model"), "rb") as f:
+        return f.read()
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 
@@ -116,3 +125,23 @@ def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Licence notices and identifier tags in each document."""
     found = licenses.scan_licenses(_texts(spark, sf_dir)).select("doc_id", "license.*")
     return found.withColumns({"base_labels": _joined("base_labels"), "labels": _joined("labels")})
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read_table(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four leading whitened coordinates of each embedding."""
+    return whitening.whiten(read_table(spark, sf_dir, "embeddings"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Piece ids of each text and the text decoded from them, as digests."""
+    model = piece_model("piece_bpe_32k")
+    done = pieces.decode(pieces.encode(_texts(spark, sf_dir), model), model)
+    return done.select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("piece_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
