@@ -7,12 +7,17 @@ counts, the Greenwald-Khanna based ``percentile_approx`` for quantiles and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.operators.analytics import kept_rows, score_col
 
+#: Base-2 logarithm of the registers in a sketch of a tag's authors.
+REACH_SKETCH_BITS = 12
+
 
 def approx_distinct_authors_daily(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per event_date: estimated distinct non-null authors (HyperLogLog++ with
@@ -58,3 +63,27 @@ def sample_posts(posts: DataFrame, fraction: float = 0.01, seed: int = 17) -> Da
     kept = kept_rows(posts)
     unit = (F.xxhash64(F.col("post_id"), F.lit(seed)).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))) / F.lit(2.0**63)
     return kept.filter(unit < F.lit(fraction)).select(*schemas.FACT_POST_COLUMNS)
+
+
+def write_daily_reach(posts: DataFrame, path: str) -> None:
+    """Store per tag and day the number of posts and a sketch of their authors, replacing
+    the table at ``path``. ``posts`` holds one row per post."""
+    tags = F.explode(F.array_distinct(F.filter("tags", lambda t: t.isNotNull()))).alias("tag_name")
+    posts.select("event_date", "author_id", tags).groupBy("event_date", "tag_name").agg(
+        F.count(F.lit(1)).alias("posts"), F.hll_sketch_agg("author_id", F.lit(REACH_SKETCH_BITS)).alias("authors")
+    ).write.mode("overwrite").parquet(path)
+
+
+def tag_reach(spark: SparkSession, path: str, ranges: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Posts and about how many different authors used each tag in each range of dates,
+    from its first date up to, without, its last. Days' sketches are merged, so an author
+    active on several days counts once, and no post is read. ``path`` is the table of
+    ``write_daily_reach``. Returns ``range_start``, ``range_end``, ``tag_name``, ``posts``,
+    ``authors_estimate`` (standard error 1.6%)."""
+    wanted = F.array(*[F.struct(F.lit(a).alias("range_start"), F.lit(b).alias("range_end")) for a, b in dict.fromkeys(ranges)])
+    inside = F.filter(wanted, lambda r: (F.col("event_date") >= r["range_start"]) & (F.col("event_date") < r["range_end"]))
+    days = spark.read.parquet(path).select("tag_name", "posts", "authors", F.inline(inside))
+    return days.groupBy("range_start", "range_end", "tag_name").agg(
+        F.sum("posts").alias("posts"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("authors")), F.lit(0)).cast("double").alias("authors_estimate"),
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.functions.json import whole_json
 from postpulse.functions.time import parse_created_at, utc_date
 
 
@@ -22,8 +23,7 @@ def utf8_text(binary: Column | str) -> Column:
 
 def parse_envelope(text: Column | str) -> Column:
     """The message envelope as a struct; text that isn't one JSON object gives null fields."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.from_json(F.when(is_json_object(c), c).otherwise("{}"), schemas.ENVELOPE)
+    return F.coalesce(whole_json(text, schemas.ENVELOPE.simpleString()), F.from_json(F.lit("{}"), schemas.ENVELOPE))
 
 
 def event_time(created_at_text: Column, broker_time: Column) -> Column:
@@ -52,8 +52,7 @@ def bronze_rows(messages: DataFrame) -> DataFrame:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object, with nothing after it."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.json_object_keys(text).isNotNull() & F.coalesce(alone, F.lit(False))
+    return whole_json(text, "struct<id:string>").isNotNull()
 
 
 def quarantine_rows(messages: DataFrame) -> DataFrame:
@@ -68,8 +67,7 @@ def quarantine_rows(messages: DataFrame) -> DataFrame:
         .when(~F.is_valid_utf8(raw_text), F.lit("bad_utf8"))
         .otherwise(F.lit("not_json_object"))
     )
-    bad = F.coalesce(~is_json_object(text), F.lit(True))
-    return messages.filter(bad).select(
+    return messages.filter(~is_json_object(text)).select(
         "topic", "partition", "offset", "timestamp",
         utf8_text("key").alias("key"),
         F.col("value").alias("raw_value"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.ids import id_greater, id_order
+from postpulse.functions.json import whole_json
 from postpulse.operators.bronze import parse_envelope, utf8_text
 from postpulse.operators.joins import join_side_table
 
@@ -28,13 +29,13 @@ def _id_text(v: Column) -> Column:
 
 def read_status_pages(pages: DataFrame) -> DataFrame:
     """One row per status of every body that is a JSON array; other bodies
-    (error objects, truncated JSON, empty arrays) give no rows and never fail.
+    (error objects, truncated JSON or an array with text after it, empty arrays) give no rows and never fail.
 
     ``status_id`` is the element's id only when it is a JSON string.
     """
     elements = pages.select(
         "page_id", "instance", "fetched_at",
-        F.posexplode(F.from_json("body", "array<string>")).alias("position", "status"),
+        F.posexplode(whole_json("body", "array<string>")).alias("position", "status"),
     )
     v = F.try_parse_json("status")
     return elements.withColumn("_v", v).select(

@@ -88,10 +88,10 @@ def _profile():
     return F.struct(*[F.col(c) for c in PROFILE])
 
 
-def profile_versions(posts: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """Runs of consecutive rows with one profile per author, numbered from 1
-    (exact duplicate rows count once). Returns author_id, version, the profile,
-    valid_from, and the order keys of the run's first and last rows.
+def _numbered_runs(posts: DataFrame, block_seconds: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Runs of consecutive rows with one profile per author (exact duplicate rows count
+    once): the rows with their block and run in it, those runs, and the blocks, from
+    which ``_version`` numbers runs through.
 
     An author's rows are cut into blocks that are contiguous in row order (event
     date, then ``block_seconds`` of creation time; rows without a time first).
@@ -133,15 +133,43 @@ def profile_versions(posts: DataFrame, block_seconds: int = BLOCK_SECONDS) -> Da
         "_before",
         F.coalesce(F.sum(F.col("_runs") - F.col("_cont")).over(by_author.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     )
-    numbered = local.join(blocks.select("author_id", "_block", "_cont", "_before"), ["author_id", "_block"]).withColumn(
-        "version", (F.col("_before") + F.col("_j") - F.col("_cont")).cast("int")
-    )
-    return numbered.groupBy("author_id", "version").agg(
+    return runs, local, blocks.select("author_id", "_block", "_cont", "_before")
+
+
+def _with_version(runs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Add ``version``, the number from 1 of each run among its author's."""
+    version = (F.col("_before") + F.col("_j") - F.col("_cont")).cast("int")
+    return runs.join(blocks, ["author_id", "_block"]).withColumn("version", version)
+
+
+def profile_versions(posts: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """The versions of each author's profile, numbered from 1. Returns author_id,
+    version, the profile, valid_from, and the order keys of the run's first and last rows."""
+    _, local, blocks = _numbered_runs(posts, block_seconds)
+    return _with_version(local, blocks).groupBy("author_id", "version").agg(
         F.min("_first").alias("_first"), F.max("_last").alias("_last"),
         *[F.min_by(c, "_first").alias(c) for c in PROFILE],
     ).select("author_id", "version", *PROFILE, F.col("_first.event_date").alias("valid_from"), "_first", "_last")
 
 
+def posts_with_author_version(posts: DataFrame, kept: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Each post of ``kept`` once, with the version of its author's profile that held when
+    it was posted: the one whose run of rows in ``posts`` contains the post's, the last
+    in order if there are several. The version and its profile are null where the author is.
+
+    A post finds its version through its row's block and run, so neither an author's
+    history nor their posts are ever sorted in one task.
+    """
+    rows, _, blocks = _numbered_runs(posts, block_seconds)
+    found = _with_version(rows, blocks).groupBy("post_id", "author_id").agg(
+        F.max_by(F.struct("version", *PROFILE), "_k").alias("_at")
+    ).select(F.col("post_id").alias("_post"), F.col("author_id").alias("_author"), "_at")
+    same = F.col("post_id").eqNullSafe(F.col("_post")) & (F.col("author_id") == F.col("_author"))
+    return kept.select("post_id", "event_date", "author_id").join(found, same, "left").select(
+        "post_id", "event_date", "author_id", "_at.version", *[f"_at.{c}" for c in PROFILE]
+    )
+
+
 def _link_versions(versions: DataFrame) -> DataFrame:
     """valid_to (the next version's valid_from) and is_current, by an equi-join
     of each version with version + 1 of the same author."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from postpulse.operators import silver
 from postpulse.operators.joins import join_side_table
 from postpulse.plans.ingest import raw_rows
 from postpulse.plans.serve import build_gold
-from postpulse.sources.sinks import replace_dates, write_dates
+from postpulse.sources.sinks import replace_dates, replace_table, write_dates
 from postpulse.sources.tables import read_layer, read_table
 
 
@@ -52,13 +55,18 @@ def erase_from_layers(spark: SparkSession, path: str, accts: tuple[str, ...]) ->
 
     Only dates with erased rows are written again. Clean rows are made anew from the
     raw rows that stay, so a post goes even where its clean row names no author.
-    Scored rows go first and raw rows last: a run that was interrupted finds the same
-    accounts when it is repeated. Returns per layer and date the rows before, erased
-    and left.
+    The accounts' ids are stored in ``erasing`` before anything goes and forgotten at
+    the end. A run that was interrupted can be repeated: it erases the stored ids too and
+    builds the star schema anew. Returns per layer and date the rows
+    before, erased and left.
     """
     raw = read_layer(spark, f"{path}/raw", schemas.BRONZE)
     scored = read_layer(spark, f"{path}/scored", schemas.ENRICHED)
-    ids = account_ids(raw, raw_accounts(), accts).union(account_ids(scored, scored_accounts(), accts)).distinct().checkpoint()
+    pending = f"{path}/erasing"
+    stored = _stored_ids(spark, pending).checkpoint()
+    interrupted = not stored.isEmpty()
+    known = [account_ids(raw, raw_accounts(), accts), account_ids(scored, scored_accounts(), accts), stored.filter("id IS NOT NULL")]
+    ids = reduce(DataFrame.union, known).distinct().checkpoint()
     raw = mark_erased(raw, raw_accounts(), accts, ids)
     layers = {
         "scored": mark_erased(scored, scored_accounts(), accts, ids),
@@ -70,16 +78,44 @@ def erase_from_layers(spark: SparkSession, path: str, accts: tuple[str, ...]) ->
         .select(F.lit(name).alias("layer"), "*") for name, rows in layers.items()
     ]
     report = counted[0].union(counted[1]).union(counted[2]).withColumn("rows_after", F.col("rows_before") - F.col("erased")).checkpoint()
+    dates = {name: [] for name in layers}
+    for row in report.filter("erased > 0").collect():
+        dates[row["layer"]].append(row["event_date"])
+    stale_gold = interrupted or bool(dates["scored"]) or _names_any(spark, f"{path}/gold/dim_authors", accts, ids)
+    if not stale_gold and not any(dates.values()):
+        return report
+    replace_table(ids.union(spark.createDataFrame([(None,)], "id string")), pending)  # a null shows that a run is under way
     for name, rows in layers.items():
-        dates = [r["event_date"] for r in report.filter((F.col("layer") == name) & (F.col("erased") > 0)).collect()]
-        if dates:
-            kept = rows.filter(F.col("event_date").isin(dates) & ~F.col("erased")).drop("erased")
-            replace_dates(kept.checkpoint(), f"{path}/{name}", dates)
-        if dates and name == "scored":
+        if dates[name]:
+            kept = rows.filter(F.col("event_date").isin(dates[name]) & ~F.col("erased")).drop("erased")
+            replace_dates(kept.checkpoint(), f"{path}/{name}", dates[name])
+        if stale_gold and name == "scored":
             build_gold(spark, read_layer(spark, f"{path}/scored", schemas.ENRICHED), f"{path}/gold")
+    replace_table(ids.limit(0), pending)
     return report
 
 
+def _stored_ids(spark: SparkSession, path: str) -> DataFrame:
+    """The ids that an interrupted run was erasing."""
+    try:
+        return spark.read.schema("id string").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "id string")
+
+
+def _names_any(spark: SparkSession, authors: str, accts: tuple[str, ...], ids: DataFrame) -> bool:
+    """Whether the author dimension names one of the accounts."""
+    try:
+        snapshots = spark.read.parquet(authors)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return not mark_erased(snapshots, scored_accounts(), accts, ids).filter("erased").isEmpty()
+
+
 def erase_accounts(
     spark: SparkSession, root: str, accts: tuple[str, ...] = ("cityalerts", "dailyharbor"), out: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse import config, schemas
 from postpulse.operators import gold, merge
+from postpulse.operators.analytics import kept_rows
 from postpulse.sources.sinks import replace_dates, replace_table
 from postpulse.sources.tables import read_table
 
@@ -70,3 +71,9 @@ def author_history_scd2(spark: SparkSession, root: str, out: str | None = None)
     out = out or config.job_dir(spark, "author-history")
     merge.merge_author_history(spark, read_table(spark, root, "enriched_posts"), out)
     return merge.read_history(spark, out)
+
+
+def posts_with_author_version(spark: SparkSession, root: str) -> DataFrame:
+    """Every post with its author's profile as it was when posted."""
+    posts = read_table(spark, root, "enriched_posts")
+    return merge.posts_with_author_version(posts, kept_rows(posts))

@@ -31,6 +31,10 @@ from postpulse.operators.analytics import score_col
 from postpulse.sources.tables import read_layer
 
 
+#: Folders that a live table takes turns in.
+LIVE_COPIES = 3
+
+
 def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
@@ -73,7 +77,8 @@ def dedupe_stream(
 
     A new post is kept however far its broker time lies behind the newest one, as
     the watermark follows the time of arrival, which is never late. State per post
-    id holds the times of its kept deliveries and expires when none has arrived for
+    id holds the spans of time over which its deliveries followed each other, dropped ones
+    included, so a chain of redeliveries gives one row; it expires when none has arrived for
     ``keep_state``. Deliveries without an id or a broker time pass through.
     """
     english = silver.filter_language(bronze_stream)
@@ -87,7 +92,7 @@ def dedupe_stream(
         .withWatermark("arrived", "0 seconds")
         .groupBy("post_id")
         .applyInPandasWithState(
-            _first_deliveries(delay, keep_state), "at long, envelope string", "kept array<long>", "append", "EventTimeTimeout"
+            _first_deliveries(delay, keep_state), "at long, envelope string", "spans array<long>", "append", "EventTimeTimeout"
         )
         .select(F.from_json("envelope", schemas.ENVELOPE).alias("value"), F.timestamp_micros("at").alias("timestamp"))
         .withColumn("event_date", utc_date(bronze.event_time(F.col("value.created_at"), F.col("timestamp"))))
@@ -98,23 +103,26 @@ def dedupe_stream(
 
 def _first_deliveries(delay: dt.timedelta, keep_state: dt.timedelta):
     """The state function of ``dedupe_stream``: keeps the deliveries of one post id
-    that lie more than ``delay`` from every other kept one."""
+    that lie more than ``delay`` from every other one, kept or not."""
     micros, hold = delay // dt.timedelta(microseconds=1), keep_state // dt.timedelta(microseconds=1)
 
     def choose(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        kept = list(state.get[0]) if state.exists else []
+        flat = list(state.get[0]) if state.exists else []
+        spans = list(zip(flat[::2], flat[1::2], strict=True))
         for batch in batches:
             fresh = []
             for row, at in batch["at"].sort_values().items():
-                if all(abs(at - other) > micros for other in kept):
-                    kept.append(int(at))
+                near = [s for s in spans if s[0] - micros <= at <= s[1] + micros]
+                if not near:
                     fresh.append(row)
+                spans = [s for s in spans if s not in near]
+                spans.append((min([int(at), *(s[0] for s in near)]), max([int(at), *(s[1] for s in near)])))
             yield batch.loc[fresh, ["at", "envelope"]]
-        newest = max(kept)
-        state.update(([at for at in kept if at >= newest - hold],))
+        newest = max(end for _, end in spans)
+        state.update(([at for span in spans if span[1] >= newest - hold for at in span],))
         state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + hold // 1000)
 
     return choose
@@ -135,20 +143,25 @@ def start_update_log(
     agg: DataFrame, path: str, checkpoint: str, keys: list[str], available_now: bool = True, compact_every: int = 20
 ) -> StreamingQuery:
     """Run an aggregation in update mode as a live table keyed by ``keys``; each
-    micro-batch's changed groups are written to ``path/since=K/batch_id=N``.
+    micro-batch's changed groups are written to ``path/copy=K/batch_id=N``.
 
-    Every ``compact_every`` batches one batch writes the whole table and starts a new
-    ``since``, so readers go through a bounded number of batches. A batch that is
-    replayed after a restart overwrites its own folder and reads only older ones.
-    Earlier ``since`` folders are left for readers that still use them."""
+    Every ``compact_every`` batches one batch writes the whole table into the next of
+    ``LIVE_COPIES`` folders, in place of what was there, and those after it go beside it. So
+    storage stays bounded, readers go through few batches, and one that started before has
+    the time of ``compact_every`` batches to finish. A batch that is replayed after a restart
+    overwrites its own folder and reads only the copy before."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        since = batch_id - batch_id % compact_every
-        if batch_id and since == batch_id:
-            before = batch.sparkSession.read.parquet(f"{path}/since={since - compact_every}")
-            updates = before.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
-            batch = _newest(updates, keys)
-        batch.write.mode("overwrite").parquet(f"{path}/since={since}/batch_id={batch_id}")
+        turn, within = divmod(batch_id, compact_every)
+        copy = f"{path}/copy={turn % LIVE_COPIES}"
+        if within or not turn:
+            batch.write.mode("overwrite").parquet(f"{copy}/batch_id={batch_id}")
+            return
+        before = batch.sparkSession.read.parquet(f"{path}/copy={(turn - 1) % LIVE_COPIES}")
+        table = _newest(before.unionByName(batch.withColumn("batch_id", F.lit(batch_id))), keys)
+        table.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("batch_id").parquet(copy)
 
     writer = agg.writeStream.outputMode("update").foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint
@@ -158,7 +171,7 @@ def start_update_log(
 
 def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row of the newest batch."""
-    cols = [c for c in log.columns if c not in ("batch_id", "since")]
+    cols = [c for c in log.columns if c not in ("batch_id", "copy")]
     return (
         log.groupBy(*keys)
         .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r"))
@@ -169,8 +182,8 @@ def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
 def latest_by_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The live table written by ``start_update_log``."""
     log = spark.read.parquet(path)
-    newest = log.agg(F.max("since")).first()[0]
-    return _newest(log.filter(F.col("since") == newest) if newest is not None else log, keys)
+    newest = log.agg(F.max_by("copy", "batch_id")).first()[0]
+    return _newest(log.filter(F.col("copy") == newest) if newest is not None else log, keys)
 
 
 def hourly_sentiment_agg(scored_stream: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
 """Deletion requests: counts per layer and date, and what is left of the accounts."""
 
+import datetime as dt
 from pathlib import Path
 
 import pandas as pd
+import pytest
 
+from postpulse import schemas
+from postpulse.operators import silver
 from postpulse.plans import erase
 from tests import brute
 from tests.frames import assert_same
@@ -45,3 +49,41 @@ def test_erase_accounts(spark, data_root, scratch):
     again = erase.erase_from_layers(spark, scratch, tuple(NAMES)).toPandas()
     assert again.erased.sum() == 0 and again.rows_before.sum() == want.rows_after.sum() and files() == before
     assert not {r.author_id for r in spark.read.parquet(f"{scratch}/gold/dim_authors").collect()} & ids
+
+
+@pytest.mark.parametrize("write", ["scored", "gold", "clean"])
+def test_an_interrupted_run_can_be_repeated(spark, scratch, monkeypatch, write):
+    """The run stops after ``write``; the second one finds the accounts by their stored ids."""
+    day, account = dt.date(2024, 3, 1), lambda i, name: {"id": i, "acct": name}
+    raw = [({"id": str(k), "language": "en", "content": "x", "account": a}, day) for k, a in enumerate([account("1", "other"), account("2", "Gone"), account("2", None)])]
+    spark.createDataFrame([{"value": v, "event_date": d} for v, d in raw], schemas.BRONZE).write.partitionBy("event_date").parquet(f"{scratch}/raw")
+    rows = spark.read.schema(schemas.BRONZE).parquet(f"{scratch}/raw")
+    silver.silver_rows(rows).write.partitionBy("event_date").parquet(f"{scratch}/clean")
+    # Account 3 has the name in a scored row only, and the name's own row is in another table than the id's.
+    scored = [("0", "1", "other"), ("1", "2", "gone"), ("5", "3", "gone"), ("6", "3", "renamed")]
+    spark.createDataFrame(
+        [{"post_id": p, "author_id": i, "author_acct": a, "tags": ["t"], "event_date": day} for p, i, a in scored], schemas.ENRICHED
+    ).write.partitionBy("event_date").parquet(f"{scratch}/scored")
+    build = erase.build_gold
+    build(spark, spark.read.schema(schemas.ENRICHED).parquet(f"{scratch}/scored"), f"{scratch}/gold")
+
+    class Stopped(Exception):
+        pass
+
+    def stop_after(step, name):
+        def run(*args):
+            step(*args)
+            if any(str(a).endswith(f"/{write}") for a in args) or name == write:
+                raise Stopped
+        return run
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(erase, "replace_dates", stop_after(erase.replace_dates, None))
+        patched.setattr(erase, "build_gold", stop_after(build, "gold"))
+        erase.erase_from_layers(spark, scratch, ("gone",))
+    erase.erase_from_layers(spark, scratch, ("gone",))
+    column = {"raw": "value.account.id", "clean": "author_id", "scored": "author_id", "gold/dim_authors": "author_id", "gold/fact_posts": "author_id"}
+    for table, author in column.items():
+        assert {r[0] for r in spark.read.parquet(f"{scratch}/{table}").select(author).collect()} == {"1"}, table
+    assert {r["post_id"] for r in spark.read.parquet(f"{scratch}/gold/fact_post_tags").collect()} == {"0"}
+    assert spark.read.parquet(f"{scratch}/erasing").count() == 0

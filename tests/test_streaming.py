@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -227,14 +228,29 @@ def test_dedupe_stream_keeps_new_posts_behind_the_newest(spark, scratch):
     assert got == [("", noon), ("", noon), ("7", noon), ("7", noon + 2 * hour), ("8", noon - 3 * hour)]
 
 
-def test_live_table_is_compacted_across_restarts(spark, scratch):
-    """Four runs of a batch each; every second batch writes the whole table."""
-    for day in range(1, 5):
-        rows = [("steady", 1)] * (day == 1) + [("busy", day)]
-        spark.createDataFrame(rows, "name string, n int").write.mode("append").parquet(f"{scratch}/in")
-        counts = spark.readStream.schema("name string, n int").parquet(f"{scratch}/in").groupBy("name").agg(F.sum("n").alias("n"))
-        jobs.start_update_log(counts, f"{scratch}/live", f"{scratch}/_checkpoint", ["name"], compact_every=2).awaitTermination()
-        live = {r["name"]: r["n"] for r in jobs.latest_by_key(spark, f"{scratch}/live", ["name"]).collect()}
-        assert live == {"steady": 1, "busy": sum(range(1, day + 1))}
-    newest = spark.read.parquet(f"{scratch}/live/since=2/batch_id=2")
-    assert {r["name"] for r in newest.collect()} == {"steady", "busy"}
+def test_a_chain_of_redeliveries_gives_one_row(spark, scratch):
+    # Made-up deliveries of one post, each within an hour of the one before, then one far behind.
+    noon, folder = dt.datetime(2024, 3, 20, 12, 0), f"{scratch}/log"
+    for k, minutes in enumerate([(0, 50), (100, -40), (260,)]):
+        rows = [_message(10 * k + n, noon + dt.timedelta(minutes=m), "7", "2024-03-20T08:00:00Z") for n, m in enumerate(minutes)]
+        spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.parquet(f"{folder}/part{k}")
+        raw = jobs.bronze.bronze_rows(spark.readStream.schema(schemas.MESSAGE).option("recursiveFileLookup", "true").parquet(folder))
+        jobs.start_append(jobs.dedupe_stream(raw), f"{scratch}/out", f"{scratch}/ck").awaitTermination()
+    times = [r["delivered_at"] for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(times) == [noon, noon + dt.timedelta(minutes=260)]
+
+
+def test_live_table_stays_small_across_restarts(spark, scratch):
+    """Every second batch writes the whole table; older copies are written over."""
+    rows = [[("steady", 1)] * (day == 1) + [("busy", day)] for day in range(1, 15)]
+    live, folders = f"{scratch}/live", []
+    for first, last in ((0, 1), (1, 2), (2, 9), (9, 14)):
+        for day in range(first, last):
+            spark.createDataFrame(rows[day], "name string, n int").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema("name string, n int").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+        counts = stream.groupBy("name").agg(F.sum("n").alias("n"))
+        jobs.start_update_log(counts, live, f"{scratch}/_checkpoint", ["name"], compact_every=2).awaitTermination()
+        found = {r["name"]: r["n"] for r in jobs.latest_by_key(spark, live, ["name"]).collect()}
+        assert found == {"steady": 1, "busy": sum(range(1, last + 1))}
+        folders.append(len(list(Path(live).glob("*/*"))))
+    assert max(folders) <= 2 * jobs.LIVE_COPIES

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schemas
 from postpulse.functions.text import normalize_text
-from postpulse.operators import bronze, graph, merge, quality, threads
+from postpulse.operators import bronze, feed, graph, merge, quality, threads
 from postpulse.sources.sinks import replace_dates
 from postpulse.streaming import runs
 
@@ -60,13 +60,22 @@ def test_numeric_references(spark):
     assert spark.range(1).select(normalize_text(F.lit(text))).first()[0] == "� � &amp; � � A �"
 
 
-def test_text_after_a_json_object(spark):
-    values = ['{"id":"1"}', '{"id":"1"} junk', '{"id":"1"},{"id":"2"}', "[1]", ' {"id":"1"} ', "", None]
-    rows = spark.createDataFrame([(v,) for v in values], "v string").select(
+def test_only_a_whole_json_value_counts(spark):
+    good, bad = ['{"id":"1"}', ' {"id":"1"} '], ['{"id":"1"} junk', '{"id":"1"}] junk', '{"id":"1"}]} junk', '{"id":"1"},2] junk', '{"id":"1"},{"id":"2"}',
+                                               '{"id":"1"},"x":1', '{"id":"1"', "[1]", "5", "null", "", None]
+    rows = spark.createDataFrame([(v,) for v in good + bad], "v string").select(
         "v", bronze.is_json_object(F.col("v")).alias("good"), bronze.parse_envelope("v")["id"].alias("id")
     ).collect()
-    assert [bool(r["good"]) for r in rows] == [True, False, False, False, True, False, False]
-    assert [r["id"] for r in rows] == ["1", None, None, None, "1", None, None]
+    assert [r["v"] for r in rows if r["good"]] == good and [r["id"] for r in rows] == ["1", "1", *[None] * len(bad)]
+
+
+def test_only_whole_page_bodies_give_statuses(spark):
+    bodies = ['[{"id":"1"},{"id":"2"}]', '[{"id":"1"}] junk', '[{"id":"1"}],[]', '[{"id":"1"}', "[]", '{"error":"x"}', "", None]  # made up for the test
+    at = dt.datetime(2024, 3, 1)
+    pages = spark.createDataFrame([(k, "a", at, 200, b) for k, b in enumerate(bodies)], "page_id long, instance string, fetched_at timestamp, http_status int, body string")
+    assert [(r["page_id"], r["status_id"]) for r in feed.read_status_pages(pages).collect()] == [(0, "1"), (0, "2")]
+    stats = quality.ingest_page_stats(pages).first()
+    assert (stats["ok_pages"], stats["empty_pages"], stats["unparseable_pages"], stats["statuses"]) == (2, 1, 5, 2)
 
 
 def test_rows_that_differ_in_where_nulls_are(spark):
