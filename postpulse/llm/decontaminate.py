@@ -38,19 +38,14 @@ class WindowTable:
         self.block = min(2, length)
         self.suffix = min(_SUFFIX_WORDS, length)
         self.shift: dict[tuple, int] = {}
-        self.buckets: dict[tuple, list[tuple[list[bytes], set]]] = {}
+        self.buckets: dict[tuple, dict[tuple, set]] = {}  # by the last words, then by the whole window
 
     def add(self, words: list[bytes], item: str | None) -> None:
         """Add one window of item ``item``; equal windows share an entry."""
         for end in range(self.block, self.length + 1):
             block = tuple(words[end - self.block:end])
             self.shift[block] = min(self.shift.get(block, self.length), self.length - end)
-        bucket = self.buckets.setdefault(tuple(words[-self.suffix:]), [])
-        for known, items in bucket:
-            if known == words:
-                items.add(item)
-                return
-        bucket.append((words, {item}))
+        self.buckets.setdefault(tuple(words[-self.suffix:]), {}).setdefault(tuple(words), set()).add(item)
 
     def find(self, words: list[bytes]) -> Iterator[tuple[int, set]]:
         """Start and item ids of each occurrence in ``words``."""
@@ -59,9 +54,9 @@ class WindowTable:
         while end <= n:
             step = shift(tuple(words[end - block:end]), furthest)
             if step == 0:
-                for known, items in self.buckets.get(tuple(words[end - self.suffix:end]), ()):
-                    if known == words[end - length:end]:
-                        yield end - length, items
+                bucket = self.buckets.get(tuple(words[end - self.suffix:end]))
+                if bucket and (items := bucket.get(tuple(words[end - length:end]))):
+                    yield end - length, items
                 step = 1
             end += step
 

@@ -9,6 +9,7 @@ on labelled findings; its threshold keeps a wanted share of the known secrets.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,8 +22,11 @@ from postpulse.llm.grams import bounded_sample
 from postpulse.llm.shared import Shared
 
 TRAINING_ROWS = 12_000
+STEPS = 2_000
 #: Secrets of one text that the network learns from, at most.
 TRAINING_SECRETS = 8
+#: Ordinary words of one text that it learns from, and places that each secret is put in, at most.
+TRAINING_WORDS, TRAINING_PLACES = 12, 6
 #: Share of known secrets that the threshold must keep.
 RECALL = 0.95
 CANDIDATE_CHARS = 8
@@ -34,6 +38,9 @@ _ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 _KEY_CHARS = bytes(b"01"[chr(c).isascii() and (chr(c).isalnum() or chr(c) in "+/_=-")] for c in range(256))
 _HEX_CHARS = bytes(b"01"[c in b"0123456789abcdef"] for c in range(256))
 
+_LOWER, _UPPER, _DIGITS = b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
+_ALPHABETS = (_LOWER + _UPPER + _DIGITS, _LOWER + _UPPER + _DIGITS + b"+/_-", _UPPER + _DIGITS, _LOWER + _DIGITS)
+
 # The network sees this many bytes before a candidate, of it and after it.
 _BEFORE, _INSIDE, _AFTER = 20, 44, 12
 _LENGTH = _BEFORE + _INSIDE + _AFTER
@@ -80,8 +87,13 @@ def _untouched(text: bytes, spans: list[tuple[int, int]], known: list[tuple[int,
 
 
 def candidates(text: bytes, known: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    """Runs of key-like characters that no finding in ``known`` touches."""
-    return _untouched(text, list(_runs(text, _KEY_CHARS, CANDIDATE_CHARS)), known)
+    """Runs of key-like characters, less what findings in ``known`` cover of them."""
+    if known:
+        rest = bytearray(text)
+        for start, _, end in known:
+            rest[start:end] = b" " * (end - start)
+        text = bytes(rest)
+    return list(_runs(text, _KEY_CHARS, CANDIDATE_CHARS))
 
 
 def stretches(start: int, end: int) -> list[tuple[int, int]]:
@@ -120,10 +132,22 @@ class SecretModel:
         return windows, at, best, best @ self.layer + self.bias
 
     def score(self, views: list[bytes]) -> np.ndarray:
-        """Probability that each view shows a secret."""
+        """Probability that each view shows a secret. What a filter makes of a byte at each
+        of its places is looked up, which gives the same as ``_forward``."""
+        if not views:
+            return np.zeros(0)
         codes = np.frombuffer(b"".join(views), np.uint8).reshape(-1, _LENGTH)
-        parts = [self._forward(codes[k:k + 512])[3] for k in range(0, len(codes), 512)]
-        return 1 / (1 + np.exp(-np.clip(np.concatenate(parts), -30, 30))) if parts else np.zeros(0)
+        filters = self.filters.reshape(_EMBEDDED, _WIDE, _FILTERS)
+        places = [(self.embedding @ filters[:, k]).astype(np.float32) for k in range(_WIDE)]
+        places[0] += self.offsets.astype(np.float32)
+        margins = []
+        for at in range(0, len(codes), 256):
+            part = codes[at:at + 256].T  # the largest response is taken over the first axis
+            active = places[0].take(part[:_LENGTH - _WIDE + 1], axis=0)
+            for k in range(1, _WIDE):
+                active += places[k].take(part[k:_LENGTH - _WIDE + 1 + k], axis=0)
+            margins.append(np.maximum(active.max(axis=0), 0) @ self.layer + self.bias)
+        return 1 / (1 + np.exp(-np.clip(np.concatenate(margins), -30, 30)))
 
     def learn(self, views: np.ndarray, secret: np.ndarray, rate: float) -> None:
         """One step of gradient descent."""
@@ -144,7 +168,7 @@ class SecretModel:
 
 def fit(views: list[bytes], secret: np.ndarray, recall: float = RECALL) -> SecretModel:
     """Train on labelled views. A fourth is kept aside; the threshold is the
-    highest that keeps ``recall`` of the secrets there, and 0.5 at least. If no secret
+    highest that keeps ``recall`` of the secrets there. If no secret
     is there, it is above all other views kept aside. With one class only, or none,
     nothing is ever found."""
     rng = np.random.default_rng(3)
@@ -159,28 +183,36 @@ def fit(views: list[bytes], secret: np.ndarray, recall: float = RECALL) -> Secre
     yes, no = np.flatnonzero(secret & ~aside), np.flatnonzero(~secret & ~aside)
     if not len(yes) or not len(no):
         return model
-    for step in range(600):
+    for step in range(STEPS):
         batch = np.concatenate([rng.choice(yes, 32), rng.choice(no, 32)])
-        model.learn(codes[batch], secret[batch].astype(float), 0.5 * (1 - step / 600))
+        model.learn(codes[batch], secret[batch].astype(float), 0.5 * (1 - step / STEPS))
     scores = model.score([v for v, a in zip(views, aside, strict=True) if a])
     known, others = np.sort(scores[secret[aside]]), scores[~secret[aside]]
     least = known[int((1 - recall) * len(known))] if len(known) else np.nextafter(others.max(initial=0), 2)
-    model.threshold = max(0.5, float(least))
+    model.threshold = float(least)
     return model
 
 
+def _rewritten(secret: bytes, rng: np.random.Generator) -> bytes:
+    """A secret of the same kind in letters of another alphabet, and as long or shorter."""
+    alphabet = _ALPHABETS[rng.integers(len(_ALPHABETS))]
+    length = rng.integers(CANDIDATE_CHARS, max(len(secret), CANDIDATE_CHARS) + 1)
+    return bytes(rng.choice(np.frombuffer(alphabet, np.uint8), length))
+
+
 def labelled_views(text: bytes) -> list[dict]:
     """Training samples of one text: what the patterns find are secrets, seen where
-    they stand and in the place of ordinary words; those words are not. A text with
-    many findings gives ``TRAINING_SECRETS`` of them, from all its parts."""
-    found = pattern_findings(text)
+    they stand and, as they are and rewritten, in the place of ordinary words; words are
+    not. A text with many findings gives ``TRAINING_SECRETS`` of them, from all its parts."""
+    found, rng = pattern_findings(text), np.random.default_rng(zlib.crc32(text))
     words = _untouched(text, [m.span() for m in re.finditer(rb"[^\s]{8,}", text)], found)
-    words = words[:: max(1, len(words) // 3)][:3]
+    words = words[:: max(1, len(words) // TRAINING_WORDS)][:TRAINING_WORDS]
     out = [{"view": view(text, a, b), "secret": False} for a, b in words]
     for start, kind, end in found[:: -(-len(found) // TRAINING_SECRETS) or 1]:
         start = _ASSIGN.match(text, start).start(2) if kind == 0 else start
         out.append({"view": view(text, start, end), "secret": True})
-        out += [{"view": view(text, a, b, text[start:end]), "secret": True} for a, b in words]
+        for k, (a, b) in enumerate(words[:TRAINING_PLACES]):
+            out.append({"view": view(text, a, b, _rewritten(text[start:end], rng) if k % 2 else text[start:end]), "secret": True})
     return out
 
 

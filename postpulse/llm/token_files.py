@@ -1,17 +1,19 @@
 """Token ids in raw binary files with constant-time access by document key.
 
-A folder holds one pair of files per shard and a ``manifest`` table. The ``.ids``
+A folder holds three files per shard and a ``manifest`` table. The ``.ids``
 file is the shard's token ids as little-endian unsigned integers, of 16 bits if the
 vocabulary allows and else of 32, document after document in ascending key order,
 each ending with an end id. The ``.idx``
 file is a minimal perfect hash index: it maps the n distinct keys of the shard to
 0..n-1 without storing or comparing keys, and keeps for each a fingerprint, which
-turns away keys that aren't there, and the place of its documents.
+turns away keys that aren't there, and the place of its documents. The ``.keys`` file
+lists the keys for readers of whole shards.
 """
 
 from __future__ import annotations
 
 import io
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,8 @@ from postpulse.llm.fragments import FragmentEncoder
 from postpulse.llm.shared import Shared
 
 _READ_BYTES = 8 << 20
+#: Shards that a reader by key keeps open.
+OPEN_SHARDS = 32
 
 
 def _mixed(keys: np.ndarray, salt: int) -> np.ndarray:
@@ -77,13 +81,18 @@ class TokenShard:
         self.path = f"{root}/{name}"
         with self.files.open_input_file(f"{self.path}.idx") as f:
             data = dict(np.load(io.BytesIO(f.read())))
-        self.keys, self.offsets = data["keys"], data["offsets"]
+        self.offsets = data["offsets"]
         self.kind = np.dtype(f"<u{data['width']}")
         self.first, self.count, self.prints = data["first"], data["count"], data["prints"]
         self.hash = MinimalHash([
             np.unpackbits(data[f"level{k}"], count=n).astype(bool) for k, n in enumerate(data["sizes"])
         ])
 
+    def keys(self) -> np.ndarray:
+        """The keys of all documents that have one, in order."""
+        with self.files.open_input_file(f"{self.path}.keys") as f:
+            return np.frombuffer(f.read(), "<i8")
+
     def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First document and number of documents of each key; 0 documents if unknown."""
         at = self.hash.find(keys)
@@ -166,12 +175,14 @@ def _write_shard(
     order = np.argsort(index.find(distinct))
     data = io.BytesIO()
     np.savez(
-        data, width=np.dtype(kind).itemsize, keys=keys, offsets=np.cumsum([0, *lengths]), first=first[order] + missing, count=count[order],
+        data, width=np.dtype(kind).itemsize, offsets=np.cumsum([0, *lengths]), first=first[order] + missing, count=count[order],
         prints=_mixed(distinct[order], 255).astype(np.uint32), sizes=np.array([len(x) for x in index.levels], np.int64),
         **{f"level{k}": np.packbits(x) for k, x in enumerate(index.levels)},
     )
     with files.open_output_stream(f"{root}/{name}.idx") as out:
         out.write(data.getvalue())
+    with files.open_output_stream(f"{root}/{name}.keys") as out:
+        out.write(keys.astype("<i8").tobytes())
     ends = (int(keys[0]), int(keys[-1])) if len(keys) else (None, None)
     yield pa.RecordBatch.from_pylist([{
         "part": task.partitionId(), "name": name, "first": ends[0], "last": ends[1],
@@ -196,11 +207,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_shard(path: str, name: str, start: int) -> Iterator[pa.RecordBatch]:
     shard = TokenShard(path, name)
-    distinct = np.unique(shard.keys)
+    own = shard.keys()
+    distinct = np.unique(own)
     first, count = shard.places(distinct)
-    if int(count.sum()) != len(shard.keys):
+    if int(count.sum()) != len(own):
         raise ValueError(f"the index of {name} doesn't cover its keys")
-    unkeyed = len(shard.offsets) - 1 - len(shard.keys)
+    unkeyed = len(shard.offsets) - 1 - len(own)
     keys = [*[None] * unkeyed, *np.repeat(distinct, count).tolist()]
     within = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
     docs = np.concatenate([np.arange(unkeyed), np.repeat(first, count) + within]).astype(np.int64)
@@ -218,13 +230,23 @@ def _read_shard(path: str, name: str, start: int) -> Iterator[pa.RecordBatch]:
 
 
 class TokenFiles:
-    """Keyed access to a whole folder from one process."""
+    """Keyed access to a whole folder from one process. The indexes of the shards used
+    last stay open, so a lookup there reads nothing but the document."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.shards = spark.read.parquet(f"{path}/manifest").orderBy("part").collect()
+        shards = [s for s in spark.read.parquet(f"{path}/manifest").orderBy("part").collect() if s["first"] is not None]
+        self.names, self.first, self.last = ([s[c] for s in shards] for c in ("name", "first", "last"))
+        self.open: dict[str, TokenShard] = {}
 
     def get(self, key: int) -> list[np.ndarray]:
         """Token ids of each document with this key."""
-        near = [s["name"] for s in self.shards if s["first"] is not None and s["first"] <= key <= s["last"]]
-        return [ids for name in near for ids in TokenShard(self.path, name).get(key)]
+        near = self.names[bisect_left(self.last, key):bisect_right(self.first, key)]
+        return [ids for name in near for ids in self._shard(name).get(key)]
+
+    def _shard(self, name: str) -> TokenShard:
+        shard = self.open.pop(name, None) or TokenShard(self.path, name)
+        if len(self.open) >= OPEN_SHARDS:
+            self.open.pop(next(iter(self.open)))
+        self.open[name] = shard
+        return shard

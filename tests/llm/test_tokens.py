@@ -70,7 +70,7 @@ def test_decoding_odd_ids(spark, byte_level):
     assert {r["doc_id"]: r["decoded"] for r in done.collect()} == {1: "", 2: "", 3: "<|endoftext|>a", 4: "a", 5: "a", 6: "\ufffd"}
 
 
-def test_files_hold_all_documents_in_order(spark, documents, texts, word_level, scratch):
+def test_files_hold_all_documents_in_order(spark, documents, texts, word_level, scratch, monkeypatch):
     path, library = f"{scratch}/tokens", Tokenizer.from_str(word_level)
     assert token_files.write_tokens(documents, path, word_level, 2, shards=4) == len(texts)
     rows = token_files.read_tokens(spark, path).orderBy("start").collect()
@@ -83,6 +83,10 @@ def test_files_hold_all_documents_in_order(spark, documents, texts, word_level,
     for doc in (0, 900_001, 900_005):
         assert sorted(x.tolist() for x in files.get(doc)) == sorted(ids(t).tolist() for d, t in texts if d == doc)
     assert files.get(800_000) == [] and files.get(-1) == []
+    assert len(files.open) > 1
+    with monkeypatch.context() as patched:
+        patched.setattr(token_files, "TokenShard", None)  # no index is opened again
+        assert len(files.get(0)) == 1
 
 
 def test_files_of_few_hot_or_missing_keys(spark, no_documents, word_level, scratch):
