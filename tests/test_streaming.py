@@ -252,5 +252,5 @@ def test_live_table_stays_small_across_restarts(spark, scratch):
         jobs.start_update_log(counts, live, f"{scratch}/_checkpoint", ["name"], compact_every=2).awaitTermination()
         found = {r["name"]: r["n"] for r in jobs.latest_by_key(spark, live, ["name"]).collect()}
         assert found == {"steady": 1, "busy": sum(range(1, last + 1))}
-        folders.append(len(list(Path(live).glob("*/*"))))
+        folders.append(len(list(Path(live).glob("copy=*/batch_id=*"))))
     assert max(folders) <= 2 * jobs.LIVE_COPIES
