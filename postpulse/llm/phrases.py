@@ -25,11 +25,11 @@ LEAST = 100
 LONGEST = 5
 TOP = 2000
 #: Text whose suffixes one task sorts at a time.
-ROUTE_BYTES = 24 << 20
+ROUTE_BYTES = 8 << 20
 #: Suffixes that the routes are chosen from: for each route, and in all at most.
 ROUTE_SAMPLES, ALL_SAMPLES = 64, 1_000_000
 #: Words that a task gathers before it sends them on; 21 bits number them.
-BLOCK_WORDS = 1_500_000
+BLOCK_WORDS = 500_000
 
 _END = b"\xff"  # ends a piece of text; never part of UTF-8
 _LETTERS = bytes(
@@ -83,9 +83,9 @@ class SuffixBlock:
     def _sorted(self) -> tuple[list[np.ndarray], np.ndarray, list[str], list[bytes]]:
         """Distinct suffixes in order, as columns of word numbers after the language's, and their counts."""
         langs, names = sorted(self.langs, key=str.encode), sorted(w for w in self.words if w != _END)
-        rank = np.zeros(len(self.words), np.int64)
+        rank = np.zeros(len(self.words), np.int32)
         rank[[self.words[w] for w in names]] = np.arange(1, len(names) + 1)
-        lang_rank = np.zeros(len(langs), np.int64)
+        lang_rank = np.zeros(len(langs), np.int32)
         lang_rank[[self.langs[x] for x in langs]] = np.arange(len(langs))
         gap = np.zeros(self.longest, np.int32)
         ids = rank[np.concatenate([x for part, _, _ in self.parts for x in (part, gap)])]
@@ -112,7 +112,7 @@ class SuffixBlock:
     def _rows(self, columns: list[np.ndarray], counts: np.ndarray, langs: list[str], names: list[bytes]) -> Iterator[dict]:
         codes = [x.encode() for x in langs]
         cuts = [_position(columns, s, codes, names) for s in self.splitters]
-        number = np.zeros(len(names) + 1, np.int64)
+        number = np.zeros(len(names) + 1, np.int32)
         for route, (begin, end) in enumerate(zip([0, *cuts], [*cuts, len(counts)], strict=True)):
             changes = np.flatnonzero(np.diff(columns[0][begin:end])) + begin + 1
             for a, b in zip([begin, *changes], [*changes, end], strict=True):
