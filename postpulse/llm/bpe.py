@@ -102,13 +102,13 @@ def decode(docs: DataFrame, definition: str, ids: str = "token_ids", into: str =
         for x in lists:
             ids = pc.fill_null(x.values, nothing).to_numpy() if x.is_valid else np.zeros(0, np.int32)
             joined = tokens.take(pa.array(np.where((ids >= 0) & (ids < nothing), ids, nothing)))
-            out.append(_bytes_of(joined).decode("utf-8", "replace"))
+            out.append(joined_bytes(joined).decode("utf-8", "replace"))
         return pa.array(out, pa.string())
 
     return docs.withColumn(into, texts(F.col(ids)))
 
 
-def _bytes_of(tokens: pa.LargeBinaryArray) -> bytes:
+def joined_bytes(tokens: pa.LargeBinaryArray) -> bytes:
     """All values of a freshly made array, joined."""
     _, offsets, data = tokens.buffers()
     return data.to_pybytes()[: int(np.frombuffer(offsets, np.int64)[len(tokens)])] if data else b""

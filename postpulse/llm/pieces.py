@@ -16,21 +16,23 @@ from __future__ import annotations
 import codecs
 import re
 from array import array
-from collections.abc import Iterator
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.bpe import joined_bytes
 from postpulse.llm.shared import Shared
 
 SPACE = "▁"  # stands for a space in the vocabulary
-KEPT_FRAGMENTS = 700_000
+KEPT_FRAGMENTS = 400_000
 KEPT_CHARS = 32
+KEPT_PAIRS = 800_000
 
 codecs.register_error("each-byte", lambda error: ("�", error.start + 1))
 
@@ -90,6 +92,7 @@ class PieceEncoder:
             raise ValueError("models with pieces of several words are not supported")
         self.fragments = self._fragment_pattern("".join(pieces), {pair for piece in pieces for pair in pairwise(piece)}).findall
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # those known before, of which the frequent ones come back
         self.pairs: dict[tuple[str, str], bool] = {}
 
     @staticmethod
@@ -108,10 +111,10 @@ class PieceEncoder:
             return end
         known, fragments = self.known, self.fragments(" " + text.replace(SPACE, " "))
         for fragment in set(fragments).difference(known):
-            known[fragment] = self._encode_fragment(fragment.replace(" ", SPACE))
+            known[fragment] = self.before.get(fragment) or self._encode_fragment(fragment.replace(" ", SPACE))
         out = b"".join(map(known.__getitem__, fragments)) + end
         if len(known) > KEPT_FRAGMENTS:
-            known.clear()
+            self.before, self.known = known, {}
         elif len(text) > KEPT_CHARS:
             for fragment in filter(lambda f: len(f) > KEPT_CHARS, fragments):
                 known.pop(fragment, None)
@@ -133,23 +136,26 @@ class PieceEncoder:
 
     def split(self, text: str, begin: int = 0) -> list[str]:
         """The pieces of a text from ``begin`` on, up to the first character that isn't in the vocabulary."""
-        longest, shorter, fits = self.matcher.iter_long, self.shorter, self.fits
+        longest, shorter, pairs, size = self.matcher.iter_long, self.shorter, self.pairs, len(text)
         found: list[str] = []
         failed = None
         at, before = begin, ""
-        while at < len(text):
-            last, piece = next(longest(text, at, min(at + self.most, len(text))), (-2, ""))
+        while at < size:
+            stop = at + self.most
+            last, piece = next(longest(text, at, stop if stop < size else size), (-2, ""))
             if last - len(piece) + 1 != at:
                 break
             while True:
-                stop = at + len(piece) - begin
-                if (failed is None or not failed[stop >> 3] >> (stop & 7) & 1) and fits(before, piece):
-                    break
+                fits = pairs.get((before, piece))
+                if fits or fits is None and self.fits(before, piece):
+                    stop = at + len(piece) - begin
+                    if failed is None or not failed[stop >> 3] >> (stop & 7) & 1:
+                        break
                 piece = shorter[piece]
                 while piece is None:  # no piece leads on from here
                     if not found:
                         raise ValueError("the model's merge order gives no consistent pieces")
-                    failed = failed or bytearray((len(text) - begin >> 3) + 1)
+                    failed = failed or bytearray((size - begin >> 3) + 1)
                     failed[at - begin >> 3] |= 1 << (at - begin & 7)
                     before = found.pop()
                     at -= len(before)
@@ -165,7 +171,7 @@ class PieceEncoder:
         pair = left, right
         known = self.pairs.get(pair)
         if known is None:
-            if len(self.pairs) > KEPT_FRAGMENTS:
+            if len(self.pairs) > KEPT_PAIRS:
                 self.pairs.clear()
             known = self.pairs[pair] = self.merge(left + right) == [x for x in pair if x]
         return known
@@ -173,16 +179,17 @@ class PieceEncoder:
     def merge(self, text: str) -> list[str]:
         """Merges neighbours in a short text, always those of the best piece, the
         first of equals, until none are left."""
-        parts, scores = list(text), self.vocabulary.scores
-        while True:
-            best, at = None, -1
-            for k, (a, b) in enumerate(pairwise(parts)):
-                score = scores.get(a + b)
-                if score is not None and (best is None or score > best):
-                    best, at = score, k
-            if best is None:
-                return parts
+        parts, score, none = list(text), self.vocabulary.scores.get, float("-inf")
+        scores = [score(a + b, none) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > none:
+            at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], none)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], none)
+        return parts
 
 
 def encode(docs: DataFrame, model: bytes, text: str = "text", into: str = "piece_ids") -> DataFrame:
@@ -208,21 +215,24 @@ class PieceDecoder:
 
     def __init__(self, model: bytes):
         vocabulary = PieceVocabulary(model)
-        self.surfaces = vocabulary.surfaces()
-        self.control = vocabulary.control
+        self.surfaces = pa.array([*vocabulary.surfaces(), b""], pa.large_binary())
+        self.control = np.zeros(len(self.surfaces), bool)
+        self.control[list(vocabulary.control)] = True
         self.spaced = {i for piece, i in vocabulary.ids.items() if piece.startswith(SPACE)}
 
-    def decode(self, ids: list[int | None] | None) -> str:
-        ids = [i for i in ids or () if i is not None and 0 <= i < len(self.surfaces)]
-        text = "".join(self._parts(ids))
-        return text[1:] if next((i for i in ids if i not in self.control), None) in self.spaced else text
+    def decode(self, ids: np.ndarray) -> str:
+        ids = ids[(ids >= 0) & (ids < len(self.surfaces) - 1)]
+        control = self.control[ids]
+        if control[:-1].any():  # bytes don't join across a control id
+            texts = [self._text(part[~self.control[part]]) for part in np.split(ids, np.flatnonzero(control))]
+            text = "".join(texts)
+        else:
+            text = self._text(ids)
+        real = np.flatnonzero(~control[:64]) if not control[:64].all() else np.flatnonzero(~control)
+        return text[1:] if len(real) and int(ids[real[0]]) in self.spaced else text
 
-    def _parts(self, ids: list[int]) -> Iterator[str]:
-        """The text between control ids, across which bytes don't join."""
-        begin = 0
-        for at in [*(k for k, i in enumerate(ids) if i in self.control), len(ids)]:
-            yield b"".join(map(self.surfaces.__getitem__, ids[begin:at])).decode("utf-8", "each-byte")
-            begin = at + 1
+    def _text(self, ids: np.ndarray) -> str:
+        return joined_bytes(self.surfaces.take(pa.array(ids))).decode("utf-8", "each-byte")
 
 
 def decode(docs: DataFrame, model: bytes, ids: str = "piece_ids", into: str = "decoded") -> DataFrame:
@@ -237,6 +247,8 @@ def decode(docs: DataFrame, model: bytes, ids: str = "piece_ids", into: str = "d
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        return pa.array([decoder.get().decode(x.as_py()) for x in lists], pa.string())
+        none = np.zeros(0, np.int32)
+        ids = (pc.fill_null(x.values, -1).to_numpy() if x.is_valid else none for x in lists)
+        return pa.array([decoder.get().decode(x) for x in ids], pa.string())
 
     return docs.withColumn(into, texts(F.col(ids)))

@@ -43,8 +43,12 @@ def test_decoding_any_ids(encoder, model):
     pick, decoder, space = random.Random(6), pieces.PieceDecoder(model), encoder.vocabulary.ids[pieces.SPACE]
     for _ in range(3000):
         ids = [pick.choice([pick.randrange(3, 259), pick.randrange(32_000), 1, 2, space]) for _ in range(pick.randint(0, 6))]
-        assert decoder.decode(ids) == encoder.vocabulary.processor.decode(ids), ids
-    assert decoder.decode(None) == decoder.decode([]) == decoder.decode([None, -1, 10**6]) == ""
+        assert decoder.decode(np.array(ids, np.int32)) == encoder.vocabulary.processor.decode(ids), ids
+
+
+def test_decoding_missing_ids(spark, encoder, model):
+    rows = spark.createDataFrame([(1, None), (2, []), (3, [None, -1, 10**6]), (4, [None, encoder.vocabulary.ids["▁the"]])], "k int, piece_ids array<int>")
+    assert {r["k"]: r["decoded"] for r in pieces.decode(rows, model).collect()} == {1: "", 2: "", 3: "", 4: "the"}
 
 
 def test_round_trip(documents, texts, encoder, model):
