@@ -19,6 +19,7 @@ ROW_BYTES = 16
 TOLERANCE = 0.001
 _STEP = 3  # hexadecimal digits: 4,096 probes in a stretch
 _KEY_DIGITS = 27
+_LANE_DIGITS = 2  # a shard's documents are numbered in 256 groups at once
 
 
 def document_bytes(text: str = "text") -> Column:
@@ -26,11 +27,13 @@ def document_bytes(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
 
 
-def _sort_key(text: str) -> Column:
-    """27 hexadecimal digits: a hash of the text, which keeps equal texts
-    together, then random digits, by which even copies of one text can be parted."""
-    spread = F.lpad(F.hex((F.rand(11) * (1 << 48)).cast("long")), 12, "0")
-    return F.lower(F.concat(F.substring(F.lpad(F.hex(F.xxhash64(text)), 16, "0"), 1, 15), spread))
+def _sort_key(docs: DataFrame, text: str) -> Column:
+    """27 hexadecimal digits: a hash of the text, which keeps equal texts together,
+    then one of the whole row, by which even copies of one text can be parted. A row has
+    the same key whenever it is computed."""
+    hashed = [f.name for f in docs.schema.fields if "map<" not in f.dataType.simpleString() and "variant" not in f.dataType.simpleString()]
+    row = F.substring(F.lpad(F.hex(F.xxhash64(F.lit(11), *[docs[f"`{c}`"] for c in hashed])), 16, "0"), 5, 12)
+    return F.lower(F.concat(F.substring(F.lpad(F.hex(F.xxhash64(docs[f"`{text}`"])), 16, "0"), 1, 15), row))
 
 
 def _after(probe: str) -> str:
@@ -68,33 +71,45 @@ def find_splitters(keyed: DataFrame, shards: int, tolerance: float = TOLERANCE)
     return [found.get(n, "g") for n in range(1, shards)]
 
 
-def shard_by_size(docs: DataFrame, shards: int, text: str = "text", tolerance: float = TOLERANCE) -> DataFrame:
-    """Add ``size`` (see ``document_bytes``), ``shard`` from 0 and ``slot``, the
-    gapless place of a document in its shard from 0.
-
-    The sizes of the shards are equal to within ``tolerance`` of their mean or, if
-    that is more, a document. Copies of a text stay in one shard unless they are
-    too many for that. A shard may be empty if there are too few documents.
-    """
-    spark = docs.sparkSession
-    keyed = docs.select(_sort_key(text).alias("key"), document_bytes(text).alias("size"))
-    splitters = find_splitters(keyed.checkpoint(), shards, tolerance)
-    # A row for each possible start of a key, with the few splitters within it.
-    starts = [f"{k:0{_STEP}x}" for k in range(16 ** _STEP)]
+def _splitters_by_start(splitters: list[str]) -> list[tuple[str, int, list[str]]]:
+    """For each possible start of a key: how many splitters lie below it, and the few within it."""
     inner: dict[str, list[str]] = {}
     for s in splitters:
         inner.setdefault(s[:_STEP] if len(s) > _STEP else "", []).append(s)
     below, table, whole = 0, [], sorted(inner.pop("", []))
-    for start in starts:
+    for start in (f"{k:0{_STEP}x}" for k in range(16 ** _STEP)):
         while whole and whole[0] <= start:
             whole.pop(0)
             below += 1
         table.append((start, below, sorted(inner.get(start, []))))
         below += len(inner.get(start, []))
-    lookup = F.broadcast(spark.createDataFrame(table, "_start string, _below int, _inner array<string>"))
-    placed = docs.withColumns({"_key": _sort_key(text), "size": document_bytes(text)})
-    placed = placed.withColumn("_start", F.substring("_key", 1, _STEP)).join(lookup, "_start").withColumn(
-        "shard", F.col("_below") + F.size(F.filter("_inner", lambda s: s <= F.col("_key")))
-    )
-    slot = F.row_number().over(Window.partitionBy("shard").orderBy("_key")) - 1
-    return placed.withColumn("slot", slot.cast("long")).drop("_key", "_start", "_below", "_inner")
+    return table
+
+
+def shard_by_size(docs: DataFrame, shards: int, text: str = "text", tolerance: float = TOLERANCE) -> DataFrame:
+    """Add ``size`` (see ``document_bytes``), ``shard`` from 0 and ``slot``, the
+    gapless place of a document in its shard from 0; columns of these names are replaced.
+
+    The sizes of the shards are equal to within ``tolerance`` of their mean or, if
+    that is more, a document. Copies of a text stay in one shard unless they are
+    too many for that; rows that are equal in all columns always do. A shard may be
+    empty if there are too few documents.
+
+    The documents of a shard are numbered in many groups at once, each after those before
+    it, so a few large shards need no large tasks.
+    """
+    keyed = docs.select(_sort_key(docs, text).alias("key"), document_bytes(text).alias("size"))
+    splitters = find_splitters(keyed.checkpoint(), shards, tolerance)
+    lookup = F.broadcast(docs.sparkSession.createDataFrame(_splitters_by_start(splitters), "start string, below int, inner array<string>"))
+
+    def placed(*columns: Column) -> DataFrame:
+        found = docs.select(_sort_key(docs, text).alias("key"), *columns).withColumn("start", F.substring("key", 1, _STEP)).join(lookup, "start")
+        shard = F.col("below") + F.size(F.filter("inner", lambda s: s <= F.col("key")))
+        return found.withColumns({"shard": shard, "lane": F.substring("key", _KEY_DIGITS - _LANE_DIGITS + 1, _LANE_DIGITS)}).drop("start", "below", "inner")
+
+    before = F.sum("rows").over(Window.partitionBy("shard").orderBy("lane")) - F.col("rows")
+    lanes = placed().groupBy("shard", "lane").agg(F.count(F.lit(1)).alias("rows")).select("shard", "lane", before.alias("before"))
+    kept = [docs[f"`{c}`"] for c in docs.columns if c not in ("size", "shard", "slot")]
+    within = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("key")) - 1
+    rows = placed(F.struct(*kept).alias("row"), document_bytes(text).alias("size")).withColumn("within", within)
+    return rows.join(lanes, ["shard", "lane"]).select("row.*", "size", "shard", (F.col("before") + F.col("within")).cast("long").alias("slot"))

@@ -77,6 +77,10 @@ def test_shards_are_gapless_and_near_equal(spark, documents, texts):
     assert np.ptp(total) <= 2 * 316 + 0.002 * total.mean()
     for shard in range(7):
         assert sorted(r["slot"] for r in out if r["shard"] == shard) == list(range(sum(r["shard"] == shard for r in out)))
+    named = docs.limit(50).withColumns({c: F.lit(1) for c in ("key", "start", "lane", "row", "rows", "before", "slot")})
+    kept = sharding.shard_by_size(named, 2)
+    assert kept.columns == ["doc_id", "text", "key", "start", "lane", "row", "rows", "before", "size", "shard", "slot"]
+    assert {r["key"] + r["lane"] + r["row"] for r in kept.collect()} == {3}
     small = sharding.shard_by_size(documents, 3).collect()
     assert sorted((r["doc_id"], r["size"]) for r in small) == sorted((d, size(t)) for d, t in texts)
 
