@@ -188,20 +188,28 @@ def post_match_keys(text: Column, tags: Column) -> Column:
     return F.array_distinct(F.concat(tokens, lowered_tags))
 
 
-def term_matches(posts: DataFrame, terms: DataFrame) -> DataFrame:
+def term_owners(terms: DataFrame) -> DataFrame:
+    """Per watched term, the distinct ``owners`` to tell about it."""
+    return clean_terms(terms, "owner").groupBy("term").agg(F.array_sort(F.collect_set("owner")).alias("owners"))
+
+
+def term_matches(posts: DataFrame, terms: DataFrame, with_words: bool = False) -> DataFrame:
     """Kept posts with each watched term that they match, once each: ``term``,
-    ``event_date`` and ``sentiment_score``. A post matches on a whole token of its text
-    or a tag, ignoring case.
+    ``event_date`` and ``sentiment_score``, and on request ``words``, all that the post
+    could match on. A post matches on a whole token of its text or a tag, ignoring case.
 
     With a short list of terms each text is reduced to those it holds before copies
-    of a post are compared, so no text is shuffled."""
+    of a post are compared, so no text is shuffled but the words of matching posts."""
     known = clean_terms(terms)
-    keys = post_match_keys(F.col("clean_content"), F.col("tags"))
+    keys = words = post_match_keys(F.col("clean_content"), F.col("tags"))
     short = [row[0] for row in known.limit(SHORT_TERM_LIST + 1).collect()]
     if len(short) <= SHORT_TERM_LIST:
         keys = F.filter(keys, lambda key: key.isin(short))
-    kept = kept_rows(with_score_column(posts).withColumn("_terms", keys), "_terms")
-    found = kept.select("event_date", "sentiment_score", F.explode("_terms").alias("term"))
+    marked, columns = with_score_column(posts).withColumn("_terms", keys), ["_terms"]
+    if with_words:
+        marked, columns = marked.withColumn("words", F.when(F.size("_terms") > 0, words)), ["_terms", "words"]
+    kept = kept_rows(marked, *columns)
+    found = kept.select("event_date", "sentiment_score", *columns[1:], F.explode("_terms").alias("term"))
     return join_side_table(found, known, "term")
 
 
@@ -232,13 +240,38 @@ def brand_sentiment_alerts(posts: DataFrame, terms: DataFrame, days: int = 7, al
     ).filter("scored > 0")
     error = F.sqrt(F.col("_own") / F.col("scored") + F.col("_base") / F.col("base_scored"))
     z = F.when(error > 0, (F.col("mean_score") - F.col("base_mean")) / error)
-    owners = clean_terms(terms, "owner").groupBy("term").agg(F.array_sort(F.collect_set("owner")).alias("owners"))
-    return join_side_table(stats.withColumn("z_score", z), owners, "term", "left").select(
+    return join_side_table(stats.withColumn("z_score", z), term_owners(terms), "term", "left").select(
         "term", "event_date", "scored", "mean_score", "base_scored", "base_mean", "z_score",
         F.when(F.col("z_score") <= -alert_at, "drop").when(F.col("z_score") >= alert_at, "rise").alias("alert"), "owners",
     )
 
 
+def brand_mood_drivers(posts: DataFrame, terms: DataFrame, k: int = 5) -> DataFrame:
+    """Per watched term, day and direction, the ``k`` words and tags that move the mood
+    most: ``effect`` is the mean score of the day's posts about the term minus the mean of
+    those without the word. Words that all of them hold have none and are left out.
+
+    One aggregation counts every word of a day and, under a null word, the day itself; the
+    mean without a word is what remains of the day's sum."""
+    found = term_matches(posts, terms, with_words=True).filter(score_col().isNotNull())
+    words = F.concat(F.array(F.lit(None).cast("string")), F.filter("words", lambda w: w != ""))
+    counts = (
+        found.select("term", "event_date", "sentiment_score", F.explode(words).alias("word"))
+        .groupBy("term", "event_date", "word").agg(F.count(F.lit(1)).alias("posts"), F.sum("sentiment_score").alias("score"))
+    )
+    days = counts.filter(F.col("word").isNull()).select("term", "event_date", F.col("posts").alias("all_posts"), F.col("score").alias("all_score"))
+    rest = (F.col("all_score") - F.col("score")) / (F.col("all_posts") - F.col("posts"))
+    effects = (
+        counts.filter(F.col("word").isNotNull()).join(days, ["term", "event_date"]).filter("posts < all_posts")
+        .withColumn("effect", F.round(F.col("all_score") / F.col("all_posts") - rest, 9)).filter("effect != 0")
+        .withColumn("direction", F.when(F.col("effect") > 0, "up").otherwise("down"))
+    )
+    strongest = Window.partitionBy("term", "event_date", "direction").orderBy(F.desc(F.abs("effect")), "word")
+    return effects.withColumn("rank", F.row_number().over(strongest)).filter(F.col("rank") <= k).select(
+        "term", "event_date", "direction", "rank", "word", "posts", "effect"
+    )
+
+
 def bot_vs_human_daily(posts: DataFrame) -> DataFrame:
     """Per day and bot flag: kept posts, distinct authors, scored, mean score."""
     kept = kept_rows(posts, "is_bot", "author_id")

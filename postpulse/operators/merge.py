@@ -19,6 +19,7 @@ from postpulse.functions.ids import id_order
 from postpulse.operators.analytics import kept_rows
 from postpulse.operators.posts import kept_posts
 from postpulse.sources.sinks import replace_dates, write_dates
+from postpulse.sources.tables import table_exists
 
 BUCKETS = 64
 
@@ -28,16 +29,6 @@ def author_bucket(buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64("author_id"), F.lit(buckets)).cast("int")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds table data (a visible file or partition folder)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
-
-
 def upsert_posts(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     """Merge scored rows into the post table at ``path``: matched post ids are
     updated when the incoming copy wins, new ids inserted; one row per post id.
@@ -53,7 +44,7 @@ def upsert_posts(spark: SparkSession, incoming: DataFrame, path: str) -> None:
     day = F.coalesce(F.date_format("event_date", "yyyy-MM-dd"), F.lit("unknown"))
     rows = kept_rows(incoming).withColumn("day", day).checkpoint()
     touched, known = rows.select("day"), None
-    if _table_exists(spark, path):
+    if table_exists(spark, path):
         known = spark.read.schema(rows.schema).parquet(path)
         touched = touched.union(known.join(rows.select("post_id"), "post_id", "left_semi").select("day"))
     days = [row[0] for row in touched.distinct().collect()]  # as many as the calendar has
@@ -199,7 +190,7 @@ def merge_author_history(spark: SparkSession, posts: DataFrame, path: str) -> No
     ensure_checkpoint_dir(spark)
     rows = posts.filter(F.col("author_id").isNotNull()).select("author_id", "event_date", "created_at", "post_id", *PROFILE)
     rows = rows.withColumn("bucket", author_bucket()).distinct()
-    if _table_exists(spark, f"{path}/rows"):
+    if table_exists(spark, f"{path}/rows"):
         touched = rows.select("bucket").distinct()
         known = spark.read.schema(rows.schema).parquet(f"{path}/rows").join(F.broadcast(touched), "bucket", "left_semi")
         rows = rows.unionByName(known).distinct()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.labels import sentiment_label
 from postpulse.functions.time import utc_date
 from postpulse.operators.analytics import kept_rows
+from postpulse.operators.sentiment import with_text_scores
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
@@ -91,3 +92,20 @@ def serve_scores(posts: DataFrame, scores: DataFrame, versions: tuple[str, ...])
     score = F.coalesce(*[c for c, _ in choices])
     source = F.coalesce(*[F.when(c.isNotNull(), v) for c, v in choices])
     return joined.select("post_id", "event_date", score.alias("score"), source.alias("source"), sentiment_label(score).alias("label"))
+
+
+def word_scores(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Kept rows with ``lexicon_score``, the word valence of their text. Texts are scored
+    before copies of a post are compared, so only their scores are shuffled for that."""
+    return kept_rows(with_text_scores(posts, lexicon), "lexicon_score")
+
+
+def daily_changes(served: DataFrame, new: DataFrame) -> DataFrame:
+    """How each day's figures move from the ``served`` scores (see ``serve_scores``) to
+    ``new`` ones (``post_id``, ``score``), of which every post has one. A post without an
+    old label counts as changed."""
+    both = served.join(new.select("post_id", F.col("score").alias("new_score")), "post_id")
+    return both.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("posts"), F.count("score").alias("old_scored"), F.avg("score").alias("old_mean"),
+        F.avg("new_score").alias("new_mean"), F.count_if(~F.col("label").eqNullSafe(sentiment_label(F.col("new_score")))).alias("label_changes"),
+    )

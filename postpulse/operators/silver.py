@@ -65,17 +65,23 @@ def silver_rows(bronze: DataFrame, language: str = ENGLISH) -> DataFrame:
     return flatten_posts(filter_language(bronze, language))
 
 
+def last_posts(bronze: DataFrame, language: str = ENGLISH, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The last delivery of each post id as ``post_id`` and ``post``, a struct of the
+    silver columns and ``extra`` ones; ``post`` is null if that delivery isn't in ``language``.
+    Copies in other languages take part in the choice without their text."""
+    flat = flatten_posts(bronze, ["timestamp", "partition", "offset", *extra])
+    post = F.when(F.col("language") == language, F.struct(*schemas.SILVER_COLUMNS, *extra))
+    return last_delivery(flat, F.struct("post_id", post.alias("post")))
+
+
 def dedupe_deliveries(bronze: DataFrame, language: str = ENGLISH, extra: tuple[str, ...] = ()) -> DataFrame:
     """Clean posts with each post id kept once, from its last delivery, and their
     ``extra`` raw columns.
 
     The last delivery is chosen before the language filter, so a post whose last
-    copy is not in ``language`` yields no row even if an earlier copy was. Copies in other languages take part in the choice without their text.
+    copy is not in ``language`` yields no row even if an earlier copy was.
     """
-    flat = flatten_posts(bronze, ["timestamp", "partition", "offset", *extra])
-    post = F.struct(*schemas.SILVER_COLUMNS, *extra)
-    last = last_delivery(flat, F.struct(F.when(F.col("language") == language, post).alias("post")))
-    return last.filter(F.col("post").isNotNull()).select("post.*")
+    return last_posts(bronze, language, extra).filter(F.col("post").isNotNull()).select("post.*")
 
 
 def normalized_messages(bronze: DataFrame) -> DataFrame:

@@ -66,6 +66,11 @@ def brand_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.brand_sentiment_daily(_scored(spark, root), read_table(spark, root, "watch_terms"))
 
 
+def brand_mood_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """The words and tags that pull a day's mood about a watched term up or down most."""
+    return analytics.brand_mood_drivers(_scored(spark, root), read_table(spark, root, "watch_terms"))
+
+
 def brand_sentiment_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Days on which the mood about a watched term leaves that of the week before."""
     return analytics.brand_sentiment_alerts(_scored(spark, root), read_table(spark, root, "watch_terms"))

@@ -4,9 +4,12 @@ Checkpoints and outputs live under the shared root unless ``out`` is given."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import config, schemas
+from postpulse.operators import replies
 from postpulse.sources.tables import read_layer, read_table, read_table_stream
 from postpulse.streaming import jobs
 from postpulse.streaming.sources import read_message_stream
@@ -88,3 +91,13 @@ def stream_silver_to_enriched(spark: SparkSession, root: str, out: str | None =
         f"{base}/enriched", f"{base}/_checkpoints/score",
     ).awaitTermination()
     return jobs.read_scored_batches(spark, f"{base}/enriched")
+
+
+def stream_unanswered_posts(
+    spark: SparkSession, root: str, wait: dt.timedelta = dt.timedelta(hours=6), out: str | None = None
+) -> DataFrame:
+    """Posts about watched terms that nobody answered within ``wait``, for the terms' owners."""
+    base = out or config.job_dir(spark, "unanswered")
+    terms = read_table(spark, root, "watch_terms")
+    raw = jobs.read_bronze_stream(spark, _land_bronze(spark, root, base))
+    return replies.unanswered_posts(_run_update_log(spark, replies.reply_times(raw, terms), base, replies.REPLY_KEYS), terms, wait)
