@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.grams import bounded_sample, hashed_grams
+from postpulse.llm.grams import hashed_grams, in_order, sample_by_group
 from postpulse.llm.shared import Shared
 
 TRAINING_ROWS = 3000
+#: Texts to learn each language from, if it has so many.
+LANGUAGE_ROWS = 100
 UNDETERMINED = "und"
 BITS = 14
 SIZES = range(2, 5)
@@ -49,31 +51,37 @@ class LanguageModel:
         """Language, its probability, and whether that is enough to accept it."""
         if not self.languages or not text or not any(map(str.isalpha, text.decode("utf-8", "replace"))):
             return {"lang": UNDETERMINED, "score": 0.0, "accepted": False}
-        counts = np.bincount(hashed_grams(b" " + text.lower() + b" ", SIZES, BITS), minlength=1 << BITS)
+        counts = np.bincount(_grams(text), minlength=1 << BITS)
         chances = _softmax(self.logits(counts) / self.temperature)
         best = int(chances.argmax())
         return {"lang": self.languages[best], "score": float(chances[best]), "accepted": bool(chances[best] >= self.least_score)}
 
 
+def _grams(text: bytes) -> np.ndarray:
+    return hashed_grams(np.frombuffer(b" " + text.lower() + b" ", np.uint8), SIZES, BITS)
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from about ``rows`` whole texts with a known language, at most twice
-    as many. Null texts and languages are left out. Every fifth text is kept aside
+    """Learn from about ``rows`` whole texts with a known language, at most three times
+    as many, with ``LANGUAGE_ROWS`` or more of every language, however rare. Null texts and languages are left out. Every fifth text is kept aside
     to set the temperature of the probabilities and the score from which a
     language is accepted. Without labelled texts the model names no language."""
 
     @F.arrow_udf(FEATURES_DDL)
     def features(texts: pa.Array) -> pa.Array:
-        pairs = (np.unique(hashed_grams(b" " + x.as_py().lower() + b" ", SIZES, BITS), return_counts=True) for x in texts)
+        pairs = (np.unique(_grams(x.as_py()), return_counts=True) for x in texts)
         return pa.array([{"grams": g, "counts": n} for g, n in pairs], FEATURES)
 
     known = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    sample = bounded_sample(known.select(F.col(text).cast("binary").alias("text"), F.col(lang).alias("lang")), rows, F.col("text"))
-    table = sample.select("lang", features("text").alias("f")).limit(2 * rows).select("lang", "f.*").toArrow()
+    known = known.select(F.col(text).cast("binary").alias("text"), F.col(lang).alias("lang"))
+    sample = sample_by_group(known, rows, "lang", LANGUAGE_ROWS, F.col("text"))
+    found = sample.select("lang", F.xxhash64("text", "lang").alias("order"), features("text").alias("f")).limit(3 * rows)
+    table = in_order(found.select("lang", "order", "f.*").toArrow())
     languages = sorted(set(table["lang"].to_pylist()))
     target = [languages.index(x) for x in table["lang"].to_pylist()]
     inputs = [(np.asarray(g.values), np.asarray(n.values, np.float32) / sum(n.values.to_numpy())) for g, n in zip(table["grams"], table["counts"], strict=True)]

@@ -1,7 +1,7 @@
 """Quality rules: text statistics and a classifier of hashed n-grams.
 
 Fixed rules reject texts that are short or repeat themselves. The others are
-judged by a logistic regression over hashed word and byte n-grams, trained on
+judged by a logistic regression over hashed word and character n-grams, trained on
 labelled documents, with probabilities calibrated on documents kept aside.
 """
 
@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.grams import bounded_sample, hashed_grams
+from postpulse.llm.grams import bounded_sample, characters, hashed_grams, in_order
 from postpulse.llm.shared import Shared
 from postpulse.llm.words import spaced_words
 
 TRAINING_ROWS = 2000
+#: With fewer labelled texts there is nothing to learn from.
+LEAST_TRAINING_ROWS = 10
 BITS = 15
 SIZES = range(3, 5)
 LEAST_WORDS = 50
@@ -66,11 +68,11 @@ def text_counts(text: bytes | None, words: list[bytes]) -> dict[str, int]:
 
 
 def features(text: bytes, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of a text's words, word pairs and byte n-grams, with damped counts of length one."""
+    """Buckets of a text's words, word pairs and character n-grams, with damped counts of length one."""
     single = np.fromiter(map(zlib.crc32, words), np.uint32, len(words))
     pairs = single[:-1] * np.uint32(31) + single[1:]
     hashed = np.concatenate([single, pairs]) * np.uint32(0x9E3779B1) >> np.uint32(32 - BITS)
-    counts = np.bincount(np.concatenate([hashed, hashed_grams(text, SIZES, BITS)]), minlength=1 << BITS)
+    counts = np.bincount(np.concatenate([hashed, hashed_grams(characters(text), SIZES, BITS)]), minlength=1 << BITS)
     grams = np.flatnonzero(counts)
     values = np.log1p(counts[grams]).astype(np.float32)
     return grams.astype(np.int32), values / max(1e-9, float(np.sqrt(values @ values)))
@@ -89,8 +91,9 @@ class QualityModel:
 
 def fit(inputs: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> QualityModel:
     """Logistic regression by stochastic gradient descent with momentum; every fifth text is
-    kept aside to calibrate. With one class only, or none, all texts score 1."""
-    if len(set(good.tolist())) < 2 or len(good) < 10:
+    kept aside to calibrate. With one class only, or fewer than ``LEAST_TRAINING_ROWS``
+    texts, all texts score 1."""
+    if len(set(good.tolist())) < 2 or len(good) < LEAST_TRAINING_ROWS:
         return QualityModel(np.zeros(1 << BITS, np.float32), 30.0)
     rng = np.random.default_rng(8)
     aside = np.arange(len(inputs)) % 5 == 4
@@ -133,7 +136,8 @@ def _calibrate(margin: np.ndarray, target: np.ndarray, bias: float) -> tuple[flo
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", quality: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel:
     """Learn from the whole texts of about ``rows`` labelled documents, at most
     twice as many. ``quality`` is 1 for good and 0 for bad; null labels and texts
-    are left out."""
+    are left out. If fewer than ``LEAST_TRAINING_ROWS`` remain, or all of one kind, the
+    model accepts every text, and only the fixed rules reject any."""
 
     @F.arrow_udf(FEATURES_DDL)
     def hashed(texts: pa.Array) -> pa.Array:
@@ -143,7 +147,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     known = labels.select(F.col(key).alias("key"), F.col(quality).alias("quality")).dropna()
     chosen = F.broadcast(bounded_sample(known, rows, F.col("key")).limit(2 * rows))
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text")).filter("text is not null")
-    table = texts.join(chosen, "key").select("quality", hashed("text").alias("f")).limit(2 * rows).select("quality", "f.*").toArrow()
+    found = texts.join(chosen, "key").select("quality", F.xxhash64("key", "text").alias("order"), hashed("text").alias("f")).limit(2 * rows)
+    table = in_order(found.select("quality", "order", "f.*").toArrow())
     inputs = [(np.asarray(g.values), np.asarray(v.values)) for g, v in zip(table["grams"], table["values"], strict=True)]
     return fit(inputs, np.array(table["quality"].to_pylist()) == 1)
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.grams import bounded_sample
+from postpulse.llm.grams import bounded_sample, in_order
 from postpulse.llm.shared import Shared
 
 TRAINING_ROWS = 12_000
@@ -231,8 +231,8 @@ def train(docs: DataFrame, text: str = "text", rows: int = TRAINING_ROWS) -> Sec
     known = docs.select(F.col(text).cast("binary").alias("text")).filter("text is not null")
     found = bounded_sample(known.filter(has_findings("text")), rows // 2, F.col("text"))
     others = bounded_sample(known, rows // 2, F.col("text")).filter(~has_findings("text"))
-    seen = [part.select(samples("text").alias("s")).limit(rows) for part in (found, others)]
-    table = seen[0].unionByName(seen[1]).select(F.inline("s")).toArrow()
+    seen = [part.select(F.xxhash64("text").alias("order"), samples("text").alias("s")).limit(rows) for part in (found, others)]
+    table = in_order(seen[0].unionByName(seen[1]).select("order", F.inline("s")).toArrow())
     return fit(table["view"].to_pylist(), np.array(table["secret"].to_pylist(), bool))
 
 

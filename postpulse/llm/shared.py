@@ -6,11 +6,19 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _built: dict[str, Any] = {}
 
 
+def unused_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores after it until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
 class Shared:
     """Broadcast ``data`` of a bounded size and, in each Python worker, the
     object that ``build(data)`` makes of it.

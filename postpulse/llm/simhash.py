@@ -210,20 +210,19 @@ def add_component(docs: DataFrame, key: str = "doc_id", max_bits: int = MAX_BITS
     for exactly one row of each group, the first by key. Keys may repeat or be
     null; a null key counts last. The rows are first stored in the shared folder,
     so fingerprints are computed once; links are sought among distinct
-    fingerprints, so copies cost nothing however many there are.
+    fingerprints, so copies cost nothing however many there are. Columns already called
+    ``component_id`` or ``representative`` are replaced.
     """
     spark, path = docs.sparkSession, job_dir(docs.sparkSession, "fingerprints")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    kept = F.struct(*[docs[f"`{c}`"] for c in docs.columns if c not in ("component_id", "representative")])
+    docs.select("fingerprint", F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), kept.alias("kept")).write.parquet(path)
     rows = spark.read.parquet(path)
-    first = F.min(F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"), F.col("_row").alias("row")))
+    first = F.min(F.struct(F.col("key").isNull().alias("no_key"), "key", "row"))
     prints = rows.groupBy("fingerprint").agg(first.alias("first")).checkpoint()
     parts = connected_components(link_fingerprints(prints, max_bits)).withColumnRenamed("node", "fingerprint")
     grouped = prints.join(parts, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    firsts = grouped.groupBy("component").agg(F.min("first").alias("_first"))
+    firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     by_print = grouped.select("fingerprint", "component").join(firsts, "component").drop("component")
-    return (
-        rows.join(by_print, "fingerprint")
-        .withColumn("component_id", F.col("_first.key"))
-        .withColumn("representative", F.col("_first.row") == F.col("_row"))
-        .drop("_first", "_row")
+    return rows.join(by_print, "fingerprint").select(
+        "kept.*", F.col("first.key").alias("component_id"), (F.col("first.row") == F.col("row")).alias("representative")
     )

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.llm.shared import unused_name
 from postpulse.operators.graph import connected_components
 
 
@@ -142,12 +143,13 @@ def judge_urls(
     blocked = ruled.groupBy("component").agg(
         F.max(F.col("verdict") == "block").alias("block"), F.max(F.col("verdict") == "allow").alias("allow")
     ).filter("block AND NOT allow")
-    aliases = same.join(blocked, "component").select("node.host", "node.path", F.col("node.query").alias("_query"), F.lit(True).alias("_alias"))
+    query, alias = unused_name(pages, "query"), unused_name(pages, "alias")
+    aliases = same.join(blocked, "component").select("node.host", "node.path", F.col("node.query").alias(query), F.lit(True).alias(alias))
     found = matching_rule(F.col("host"), F.col("path"), rules)
     return (
-        pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url)), "_query": query_of(F.col(url))})
-        .join(aliases, ["host", "path", "_query"], "left")
+        pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url)), query: query_of(F.col(url))})
+        .join(aliases, ["host", "path", query], "left")
         .withColumn("rule", found["rule"])
-        .withColumn("verdict", F.coalesce(found["verdict"], F.when(F.col("_alias"), "block"), F.lit("allow")))
-        .drop("_alias", "_query")
+        .withColumn("verdict", F.coalesce(found["verdict"], F.when(F.col(alias), "block"), F.lit("allow")))
+        .drop(alias, query)
     )

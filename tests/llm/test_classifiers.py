@@ -25,6 +25,13 @@ def test_language_of_held_out_documents(tables, documents):
         assert (r["lang"] == "und") == (not any(map(str.isalpha, r["text"] or ""))) and 0 <= r["score"] <= 1
 
 
+def test_rare_languages_are_learned(spark):
+    """One text in 400 is in the second language (made up for the test)."""
+    rows = [("aa", f"mana tolo kiri number {k}") for k in range(8000)] + [("bb", f"xyzz wqrst ptkx number {k}") for k in range(20)]
+    model = languages.train(spark.createDataFrame(rows, "lang string, text string"), rows=100)
+    assert model.predict(b"wqrst xyzz")["lang"] == "bb" and model.predict(b"kiri mana")["lang"] == "aa"
+
+
 def test_nothing_to_learn_a_language_from(no_documents, documents):
     model = languages.train(no_documents)
     assert languages.identify_language(documents, model).filter("language.lang != 'und'").count() == 0
