@@ -14,25 +14,29 @@ from pyspark.sql import functions as F
 from postpulse.config import job_dir
 from postpulse.llm import bpe, decontaminate, quality, secrets, simhash
 from postpulse.llm.queries import tokenizer_definition
+from postpulse.llm.shared import unused_name
 from postpulse.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules or the classifier reject, and those without text."""
     model = quality.train(docs, read_table(spark, sf_dir, "labels"))
-    return quality.judge_quality(docs, model, into="_quality").filter("_quality.kept").drop("_quality")
+    into = unused_name(docs, "quality_check")
+    return quality.judge_quality(docs, model, into=into).filter(F.col(into)["kept"]).drop(into)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one of least id."""
-    marked = simhash.add_component(simhash.add_fingerprint(docs))
-    return marked.filter("representative").select(docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    marked = simhash.add_component(simhash.add_fingerprint(rows).drop("text"))
+    return marked.filter("representative").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is text of benchmark items."""
-    found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"), into="_found")
-    return found.filter(~decontaminate.is_contaminated("_found")).drop("_found")
+    into = unused_name(docs, "contamination")
+    found = decontaminate.find_contamination(docs, read_table(spark, sf_dir, "benchmark"), into=into)
+    return found.filter(~decontaminate.is_contaminated(into)).drop(into)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
