@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
 
 # Side tables at or below this many rows may be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
+# The same for their size, as characters of all values.
+BROADCAST_CHAR_LIMIT = 64 << 20
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
