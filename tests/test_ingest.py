@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse import schemas
+from postpulse.operators import graph
 from postpulse.plans import ingest
 from tests import brute
 from tests.frames import assert_same
@@ -228,3 +229,12 @@ def test_backfill_silver_dates_is_repeatable(spark, data_root, scratch):
     )
     assert_same(again, want)
     assert n1 == again.count()
+
+
+def test_pagerank_broadcasts_nothing(spark):
+    """Every round would send the ranks through the driver."""
+    nodes = spark.createDataFrame([(str(n),) for n in range(50)], "node string")
+    edges = spark.createDataFrame([(str(n), str(n * 7 % 50), 1) for n in range(1, 50)], "src string, dst string, weight long")
+    ranked = graph.pagerank(nodes, edges)
+    assert abs(sum(r["rank"] for r in ranked.collect()) - 1) < 1e-9
+    assert "Broadcast" not in ranked._jdf.queryExecution().executedPlan().toString()
