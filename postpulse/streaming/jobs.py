@@ -33,6 +33,11 @@ from postpulse.sources.tables import read_layer
 
 #: Folders that a live table takes turns in.
 LIVE_COPIES = 3
+#: Groups that ``dedupe_stream`` deals post ids into. A checkpoint holds its state by
+#: these groups, so a changed number needs a new checkpoint.
+STATE_GROUPS = 4096
+#: Tasks, and so files, that a micro-batch of ``dedupe_stream`` deals each date to at most.
+FILES_PER_DATE = 8
 
 
 def _trigger(writer, available_now: bool):
@@ -79,7 +84,8 @@ def dedupe_stream(
     the watermark follows the time of arrival, which is never late. State per post
     id holds the spans of time over which its deliveries followed each other, dropped ones
     included, so a chain of redeliveries gives one row; it expires when none has arrived for
-    ``keep_state``. Deliveries without an id or a broker time pass through.
+    ``keep_state``. Ids share ``STATE_GROUPS`` groups, as a call of Python for every id would
+    take far longer than its work. Deliveries without an id or a broker time pass through.
     """
     english = silver.filter_language(bronze_stream)
     keyed = F.col("value.id").isNotNull() & F.col("timestamp").isNotNull()
@@ -90,40 +96,48 @@ def dedupe_stream(
             F.current_timestamp().alias("arrived"),
         )
         .withWatermark("arrived", "0 seconds")
-        .groupBy("post_id")
+        .withColumn("state_group", F.pmod(F.xxhash64("post_id"), F.lit(STATE_GROUPS)))
+        .groupBy("state_group")
         .applyInPandasWithState(
-            _first_deliveries(delay, keep_state), "at long, envelope string", "spans array<long>", "append", "EventTimeTimeout"
+            _first_deliveries(delay, keep_state), "at long, envelope string", "posts map<string,array<long>>", "append", "EventTimeTimeout"
         )
         .select(F.from_json("envelope", schemas.ENVELOPE).alias("value"), F.timestamp_micros("at").alias("timestamp"))
         .withColumn("event_date", utc_date(bronze.event_time(F.col("value.created_at"), F.col("timestamp"))))
     )
     kept = first.unionByName(english.filter(~keyed).select(*first.columns))
-    return silver.flatten_posts(kept, extra=["timestamp"]).withColumnRenamed("timestamp", "delivered_at")
+    clean = silver.flatten_posts(kept, extra=["timestamp"]).withColumnRenamed("timestamp", "delivered_at")
+    part = F.pmod(F.xxhash64("post_id", "delivered_at", "clean_content"), F.lit(FILES_PER_DATE))
+    return clean.repartition("event_date", part)
 
 
 def _first_deliveries(delay: dt.timedelta, keep_state: dt.timedelta):
-    """The state function of ``dedupe_stream``: keeps the deliveries of one post id
-    that lie more than ``delay`` from every other one, kept or not."""
+    """The state function of ``dedupe_stream``: keeps the deliveries of each post id in
+    a group that lie more than ``delay`` from every other one, kept or not. The state
+    maps an id to the time of its last arrival, then the start and end of each span."""
     micros, hold = delay // dt.timedelta(microseconds=1), keep_state // dt.timedelta(microseconds=1)
 
     def choose(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        flat = list(state.get[0]) if state.exists else []
-        spans = list(zip(flat[::2], flat[1::2], strict=True))
+        now = state.getCurrentProcessingTimeMs()
+        posts = {post: known for post, known in state.get[0].items() if known[0] + hold // 1000 >= now} if state.exists else {}
         for batch in batches:
             fresh = []
-            for row, at in batch["at"].sort_values().items():
+            ids, times = batch["post_id"].tolist(), batch["at"].tolist()
+            for row in sorted(range(len(ids)), key=times.__getitem__):
+                at, known = times[row], posts.get(ids[row], ())
+                spans = list(zip(known[1::2], known[2::2], strict=True))
                 near = [s for s in spans if s[0] - micros <= at <= s[1] + micros]
                 if not near:
                     fresh.append(row)
                 spans = [s for s in spans if s not in near]
-                spans.append((min([int(at), *(s[0] for s in near)]), max([int(at), *(s[1] for s in near)])))
-            yield batch.loc[fresh, ["at", "envelope"]]
-        newest = max(end for _, end in spans)
-        state.update(([at for span in spans if span[1] >= newest - hold for at in span],))
-        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + hold // 1000)
+                spans.append((min([at, *(s[0] for s in near)]), max([at, *(s[1] for s in near)])))
+                newest = max(end for _, end in spans)
+                posts[ids[row]] = [now, *(at for span in spans if span[1] >= newest - hold for at in span)]
+            yield batch.iloc[fresh][["at", "envelope"]]
+        state.update((posts,))
+        state.setTimeoutTimestamp(now + hold // 1000)
 
     return choose
 

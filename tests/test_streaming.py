@@ -254,3 +254,25 @@ def test_live_table_stays_small_across_restarts(spark, scratch):
         assert found == {"steady": 1, "busy": sum(range(1, last + 1))}
         folders.append(len(list(Path(live).glob("copy=*/batch_id=*"))))
     assert max(folders) <= 2 * jobs.LIVE_COPIES
+
+
+def test_dedupe_stream_shares_state_and_files(spark, scratch):
+    # Made-up deliveries: 6,000 posts of one day, all delivered twice within the hour.
+    t0 = dt.datetime(2024, 3, 20, 12, 0)
+    rows = [_message(n, t0 + dt.timedelta(minutes=n // 6000), str(n % 6000), "2024-03-20T11:59:00Z") for n in range(12_000)]
+    spark.createDataFrame(rows, schemas.MESSAGE).write.parquet(f"{scratch}/log")
+    raw = jobs.bronze.bronze_rows(spark.readStream.schema(schemas.MESSAGE).parquet(f"{scratch}/log"))
+    with_more_tasks = {"spark.sql.shuffle.partitions": "20"}
+    before = {k: spark.conf.get(k) for k in with_more_tasks}
+    try:
+        for k, v in with_more_tasks.items():
+            spark.conf.set(k, v)
+        query = jobs.start_append(jobs.dedupe_stream(raw), f"{scratch}/out", f"{scratch}/ck")
+        query.awaitTermination()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    got = [(r["post_id"], r["delivered_at"]) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(got) == sorted((str(n), t0) for n in range(6000))
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= jobs.STATE_GROUPS
+    assert len(list(Path(f"{scratch}/out").glob("event_date=*/*.parquet"))) <= jobs.FILES_PER_DATE
