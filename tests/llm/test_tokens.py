@@ -102,3 +102,13 @@ def test_files_of_few_hot_or_missing_keys(spark, no_documents, word_level, scrat
 def test_minimal_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(2).integers(-(2**62), 2**62, 20_000))
     assert sorted(token_files.MinimalHash.of(keys).find(keys)) == list(range(len(keys)))
+
+
+def test_an_encoder_forgets_fragments_beyond_its_limit(byte_level):
+    library = Tokenizer.from_str(byte_level)
+    encoder = FragmentEncoder(byte_level, bytes.split, kept=50)
+    for start in range(0, 400, 20):
+        text = b" ".join(b"word%d" % n for n in range(start, start + 20))
+        ids = [i for word in text.split() for i in library.encode(word.decode(), add_special_tokens=False).ids]
+        assert np.frombuffer(b"".join(encoder.encode([text])), "<u4").tolist() == ids
+        assert len(encoder.known) <= 50 + 20
